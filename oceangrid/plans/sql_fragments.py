@@ -56,10 +56,11 @@ def season_sql(m: str = "month") -> str:
 # Numeric member order: runs of digits as integers, then the label text.
 def member_key_sql(m: str) -> str:
     return (f"list_transform(regexp_extract_all({m}, '[0-9]+'), "
-            f"x -> CAST(x AS DECIMAL(38,0)))")
+            f"lambda x: CAST(x AS DECIMAL(38,0)))")
 
 
 def members_joined_sql(m: str) -> str:
     """Aggregate: distinct members joined by commas in numeric member order."""
     return (f"array_to_string(list_transform(list_sort(list_distinct(list("
-            f"{{'n': {member_key_sql(m)}, 'm': {m}}}))), x -> x.m), ',')")
+            f"CASE WHEN ({m}) IS NOT NULL THEN {{'n': {member_key_sql(m)}, 'm': {m}}} END"
+            f"))), lambda x: x.m), ',')")
