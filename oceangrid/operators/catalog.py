@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from oceangrid.functions.labels import collect_members_in_order, member_order_key
-from oceangrid.sources.fields import facet_filter
+from oceangrid.sources.fields import facet_filter, newest_versions
 
 CATALOG_COLUMNS = ["path", "source_id", "experiment_id", "member_id", "table_id", "variable_id",
                    "grid_label", "version", "time_range", "frequency", "realm", "file_type"]
@@ -92,8 +92,7 @@ def latest_version(catalog: DataFrame, group: Sequence[str]) -> DataFrame:
     semi join, so no group ever has to fit in one window partition.
     """
     rows = catalog.distinct()
-    latest = rows.groupBy(*group).agg(F.max("version").alias("version"))
-    return rows.join(latest, [*group, "version"], "left_semi")
+    return rows.join(newest_versions(rows, group), [*group, "version"], "left_semi")
 
 
 def time_coverage(catalog: DataFrame) -> DataFrame:
@@ -183,14 +182,14 @@ def runs_with_all(raw: DataFrame, names: Sequence[str], patterns: Sequence[str]
     Files are exploded to one row per variable, and each requirement becomes a
     bool_or aggregate per run, which combines partially before the shuffle.
     """
-    rows = raw.dropDuplicates(["path"])
+    rows = raw.distinct()
     if model_pattern:
         rows = rows.where(F.col("model").rlike(model_pattern))
     exploded = rows.select("name", "model", "path", F.explode_outer(variable_list()).alias("v"))
     met = requirement_met(F.col("v"), names, patterns)
     aggs = [F.bool_or(F.coalesce(c, F.lit(False))).alias(f"_r{n}") for n, c in enumerate(met)]
-    per_run = exploded.groupBy("name").agg(
-        F.first("model").alias("model"), F.count_distinct("path").alias("n_files"), *aggs)
+    # a run's files share its model, so the model is a grouping key, not a text aggregate
+    per_run = exploded.groupBy("name", "model").agg(F.count_distinct("path").alias("n_files"), *aggs)
     cond = F.lit(True)
     for n in range(len(met)):
         cond = cond & F.col(f"_r{n}")
@@ -199,14 +198,14 @@ def runs_with_all(raw: DataFrame, names: Sequence[str], patterns: Sequence[str]
 
 def files_with_all(raw: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Files whose variable list holds every requested name."""
-    rows = raw.dropDuplicates(["path"])
+    rows = raw.distinct()
     need = F.array(*[F.lit(v) for v in variables]) if variables else F.array().cast("array<string>")
     return rows.where(F.size(F.array_except(need, variable_list())) == 0)
 
 
 def files_with_any(raw: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Files holding any requested variable, with the names matched."""
-    rows = raw.dropDuplicates(["path"])
+    rows = raw.distinct()
     need = F.array(*[F.lit(v) for v in variables])
     return (rows.where(F.arrays_overlap(variable_list(), need))
             .withColumn("matched", F.array_join(F.array_sort(F.array_distinct(

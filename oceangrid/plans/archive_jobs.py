@@ -194,7 +194,7 @@ def scan_concat_time(rows: DataFrame, years: Sequence[int], variables: Sequence[
     """Yearly slices of one member as one time series; absent years add nothing."""
     picked = rows.where(F.col("year").isin(sorted(set(years))))
     picked = with_nan_as_null(picked.select("year", "month", "k", "j", "i", *variables), variables)
-    return (picked.dropDuplicates(["year", "month", "k", "j", "i"])
+    return (picked.distinct()
             .withColumn("t_idx", cal.t_idx())
             .select("year", "month", "t_idx", "k", "j", "i", *variables))
 

@@ -132,8 +132,8 @@ STEP_KEYS = ["year", "month", "k", "j", "i"]
 
 def verify_equal(rows: DataFrame, version_a: str, version_b: str) -> DataFrame:
     """Exact per-variable comparison of two versions of a run's rows."""
-    a = rows.where(F.col("version") == version_a).dropDuplicates(FIELD_ROW_KEYS)
-    b = rows.where(F.col("version") == version_b).dropDuplicates(FIELD_ROW_KEYS)
+    a = rows.where(F.col("version") == version_a).distinct()
+    b = rows.where(F.col("version") == version_b).distinct()
     return au.compare_versions(a, b, STEP_KEYS, FIELD_VARIABLES)
 
 
@@ -179,8 +179,8 @@ c AS (SELECT count(*) FILTER (WHERE NOT in_b) AS only_a, count(*) FILTER (WHERE
 
 def mean_difference_job(spark: SparkSession, tables_dir: str, variable: str = "thetao") -> DataFrame:
     """Signed mean difference of a variable between two members, paired by position."""
-    a = field_rows(spark, tables_dir, filters=EXAMPLE_RUN, variables=[variable]).dropDuplicates(FIELD_ROW_KEYS)
-    b = field_rows(spark, tables_dir, filters=OTHER_RUN, variables=[variable]).dropDuplicates(FIELD_ROW_KEYS)
+    a = field_rows(spark, tables_dir, filters=EXAMPLE_RUN, variables=[variable]).distinct()
+    b = field_rows(spark, tables_dir, filters=OTHER_RUN, variables=[variable]).distinct()
     return au.signed_mean_difference(a, b, STEP_KEYS, variable)
 
 
@@ -208,7 +208,7 @@ def cross_source_check(rows: DataFrame) -> DataFrame:
     keep = keep.join(two.select(*RUN_KEYS), RUN_KEYS, "left_semi")
     cell = [*RUN_KEYS, *STEP_KEYS]
     ranked = rows.join(keep, [*RUN_KEYS, "version"]).repartition(*cell) \
-        .dropDuplicates([*cell, "version"])
+        .distinct()
     long = ranked.unpivot([*cell, "_rank"], list(FIELD_VARIABLES), "variable", "x")
     a = long.where(F.col("_rank") == 1).drop("_rank")
     b = long.where(F.col("_rank") == 2).drop("_rank")

@@ -429,16 +429,16 @@ FROM file_catalog GROUP BY ALL
 def runs_for_matrices_report(raw: DataFrame, names, patterns, model_pattern: str) -> DataFrame:
     """Qualifying raw runs with description, frequencies and the matching variables."""
     ok = cat.runs_with_all(raw, names, patterns, model_pattern).select("name")
-    rows = raw.dropDuplicates(["path"]).join(ok, "name", "left_semi")
+    rows = raw.distinct().join(ok, "name", "left_semi")
     exploded = rows.select("name", "model", "description", "frequency",
                            F.explode_outer(cat.variable_list()).alias("v"))
     met = cat.requirement_met(F.col("v"), names, patterns)
     any_met = F.lit(False)
     for c in met:
         any_met = any_met | F.coalesce(c, F.lit(False))
-    return (exploded.groupBy("name")
-            .agg(F.first("model").alias("model"), F.first("description").alias("description"),
-                 F.array_join(F.array_sort(F.collect_set("frequency")), ",").alias("frequency"),
+    # model and description are the same on all of a run's files
+    return (exploded.groupBy("name", "model", "description")
+            .agg(F.array_join(F.array_sort(F.collect_set("frequency")), ",").alias("frequency"),
                  F.array_join(F.array_sort(F.collect_set(F.when(any_met, F.col("v")))), ",")
                  .alias("variable")))
 

@@ -29,11 +29,11 @@ def scan_latest(spark: SparkSession, tables_dir: str, filters: dict) -> DataFram
     selected runs are read; an empty selection is an error.
     """
     raw = read_table(spark, tables_dir, "field_monthly").where(facet_filter(filters))
-    latest = raw.agg(F.max("version").alias("v")).first()["v"]
+    latest = raw.select("version").distinct().agg(F.max("version").alias("v")).first()["v"]
     if latest is None:
         raise ValueError(f"no field rows match the selection {filters}")
     rows = with_nan_as_null(raw.where(F.col("version") == latest), FIELD_VARIABLES)
-    return rows.dropDuplicates(FIELD_ROW_KEYS)
+    return rows.distinct()
 
 
 def scan_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def write_product_job(spark: SparkSession, tables_dir: str, window: str = "2010-
                       rewrite_member: str = "r1i1p1f1") -> DataFrame:
     """Write every run's field rows as products, rewrite one member's products,
     and read the whole folder back: the rewrite must leave the rest untouched."""
-    rows = field_rows(spark, tables_dir).dropDuplicates(FIELD_ROW_KEYS)
+    rows = field_rows(spark, tables_dir).distinct()
     long = unpivot_variables(rows, [*RUN_KEYS, "year", "month", "k", "j", "i"], FIELD_VARIABLES) \
         .withColumn("window", F.lit(window))
     target = scratch_dir(spark, "field-products")
@@ -82,8 +82,7 @@ def mld_series_export(spark: SparkSession, tables_dir: str, source_id: str, tile
     by tile keeps every task's share bounded however long the series is.
     """
     raw = read_table(spark, tables_dir, "surface_monthly").where(F.col("source_id") == source_id)
-    rows = with_nan_as_null(raw, ["mlotst"]).dropDuplicates(
-        ["experiment_id", "member_id", "year", "month", "j", "i"])
+    rows = with_nan_as_null(raw, ["mlotst"]).distinct()
     out = (rows.withColumn("t_idx", cal.t_idx())
            .withColumn("tile_j", F.floor(F.col("j") / tile_j).cast("int"))
            .withColumn("tile_i", F.floor(F.col("i") / tile_i).cast("int")))

@@ -229,7 +229,7 @@ FROM fr f JOIN grid_cells g ON f.source_id = g.source_id AND f.k = g.k AND f.j =
 def _one_step(spark, tables_dir, run, year, month, variables):
     rows = field_rows(spark, tables_dir, filters=run, first_year=year, n_years=1,
                       variables=variables).where(F.col("month") == month)
-    return rows.dropDuplicates(FIELD_ROW_KEYS)
+    return rows.distinct()
 
 
 def align_by_position_job(spark: SparkSession, tables_dir: str, run: dict | None = None,
@@ -418,7 +418,7 @@ def select_index(rows: DataFrame, n: int) -> DataFrame:
         "_pos", F.row_number().over(Window.orderBy("year", "month")) - 1)
     chosen = steps.where(F.col("_pos") == n).select("year", "month")
     picked = rows.join(F.broadcast(chosen), ["year", "month"], "left_semi")
-    return picked.dropDuplicates(["k", "j", "i"]).select("k", "j", "i", *FIELD_VARIABLES)
+    return picked.select("k", "j", "i", *FIELD_VARIABLES).distinct()
 
 
 SELECT_INDEX_SQL = f"""

@@ -52,8 +52,8 @@ def time_slice_job(spark: SparkSession, tables_dir: str, first_year: int = 2010,
     """Distinct field rows of all versions inside a window of whole years."""
     rows = field_rows(spark, tables_dir, first_year=first_year, n_years=n_years,
                       latest_only=False)
-    return rows.dropDuplicates(FIELD_ROW_KEYS).select(
-        *RUN_KEYS, "version", "year", "month", "k", "j", "i", *FIELD_VARIABLES)
+    return rows.select(
+        *RUN_KEYS, "version", "year", "month", "k", "j", "i", *FIELD_VARIABLES).distinct()
 
 
 TIME_SLICE_SQL = f"""
@@ -276,7 +276,7 @@ def last_n_years_job(spark: SparkSession, tables_dir: str, experiment_id: str =
     if source_id is not None:
         filters["source_id"] = source_id
     rows = field_rows(spark, tables_dir, filters=filters,
-                      variables=["umo"]).dropDuplicates(FIELD_ROW_KEYS)
+                      variables=["umo"]).distinct()
     return last_n_years(rows, n_years).select("member_id", "first_year", "last_year", "n_rows")
 
 

@@ -18,6 +18,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, read_table
@@ -44,9 +45,21 @@ def year_window(first_year: int | None, n_years: int | None, year_col: str = "ye
 def latest_version_rows(rows: DataFrame, versions_of: DataFrame,
                         run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """Keep the rows of `rows` whose version is the greatest (as text) version
-    that `versions_of` holds for the same run."""
-    latest = versions_of.groupBy(*run_keys).agg(F.max("version").alias("version"))
-    return rows.join(latest, on=[*run_keys, "version"], how="left_semi")
+    that `versions_of` holds for the same run.
+
+    The distinct (run, version) pairs are found first with a hash aggregate
+    that combines in every task; that small table (a few versions per run) is
+    then ranked in a window. A maximum over text would instead need a sort-
+    based aggregate over the whole scan.
+    """
+    return rows.join(newest_versions(versions_of, run_keys), on=[*run_keys, "version"], how="left_semi")
+
+
+def newest_versions(versions_of: DataFrame, run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+    """One row per run with its greatest version (text order)."""
+    pairs = versions_of.select(*run_keys, "version").distinct()
+    rank = F.row_number().over(Window.partitionBy(*run_keys).orderBy(F.col("version").desc()))
+    return pairs.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def field_rows(spark: SparkSession, tables_dir: str, *,
@@ -75,13 +88,16 @@ def distinct_per_cell(rows: DataFrame, cell_keys: Sequence[str],
     """Drop repeated rows, partitioned on `cell_keys` so that a following
     aggregate grouped by `cell_keys` needs no further shuffle.
 
-    Rows equal in `row_keys` are copies; `cell_keys` must be a subset of
-    `row_keys` and fine-grained (one cell holds only its time steps).
+    Rows equal in `row_keys` are exact copies, so a distinct over all columns
+    removes the same rows; unlike keeping the first of each key, it needs no
+    aggregation buffer for text columns and so stays a hash aggregate instead
+    of falling back to a sort. `cell_keys` must be a subset of `row_keys` and
+    fine-grained (one cell holds only its own time steps).
     """
     missing = set(cell_keys) - set(row_keys)
     if missing:
         raise ValueError(f"cell keys {sorted(missing)} are not part of the row keys")
-    return rows.repartition(*cell_keys).dropDuplicates(list(row_keys))
+    return rows.repartition(*cell_keys).distinct()
 
 
 FIELD_ROW_KEYS = [*RUN_KEYS, "version", "year", "month", "k", "j", "i"]
