@@ -197,9 +197,12 @@ FROM a JOIN b USING (year, month, k, j, i) WHERE a.thetao IS NOT NULL AND b.thet
 def cross_source_check(rows: DataFrame) -> DataFrame:
     """Per run with two or more versions: the newest against the one before it.
 
-    Version ranks come from the small (run, version) table. Both sides are
-    partitioned on the full step key by their de-duplication, which is also
-    the join key, so pairing them needs no further shuffle.
+    Version ranks come from the small (run, version) table. The rows of both
+    versions are partitioned once on (run, step, cell) by their
+    de-duplication, which is also the join key of the two sides, so pairing
+    them needs no further shuffle; the pairs stay wide (one column per
+    variable) and are reduced per run with partial aggregation before the
+    small result is turned into one row per variable.
     """
     versions = rows.select(*RUN_KEYS, "version").distinct().withColumn(
         "_rank", F.row_number().over(Window.partitionBy(*RUN_KEYS).orderBy(F.col("version").desc())))
@@ -207,15 +210,24 @@ def cross_source_check(rows: DataFrame) -> DataFrame:
     two = keep.groupBy(*RUN_KEYS).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 2)
     keep = keep.join(two.select(*RUN_KEYS), RUN_KEYS, "left_semi")
     cell = [*RUN_KEYS, *STEP_KEYS]
-    ranked = rows.join(keep, [*RUN_KEYS, "version"]).repartition(*cell) \
-        .distinct()
-    long = ranked.unpivot([*cell, "_rank"], list(FIELD_VARIABLES), "variable", "x")
-    a = long.where(F.col("_rank") == 1).drop("_rank")
-    b = long.where(F.col("_rank") == 2).drop("_rank")
-    diffs = au.signed_mean_difference(a, b, STEP_KEYS, "x", group=[*RUN_KEYS, "variable"])
+    ranked = rows.join(keep, [*RUN_KEYS, "version"]).drop("version", "calendar") \
+        .repartition(*cell).distinct()
+    a = ranked.where(F.col("_rank") == 1).select(*cell, *[F.col(v).alias(f"a_{v}") for v in FIELD_VARIABLES])
+    b = ranked.where(F.col("_rank") == 2).select(*cell, *[F.col(v).alias(f"b_{v}") for v in FIELD_VARIABLES])
+    pairs = a.join(b, cell)
+    aggs = []
+    for v in FIELD_VARIABLES:
+        both = F.col(f"a_{v}").isNotNull() & F.col(f"b_{v}").isNotNull()
+        diff = F.col(f"a_{v}").cast("double") - F.col(f"b_{v}").cast("double")
+        aggs += [F.count_if(both).alias(f"n_{v}"), F.avg(F.when(both, diff)).alias(f"d_{v}")]
+    per_run = pairs.groupBy(*RUN_KEYS).agg(*aggs)
+    long = per_run.select(*RUN_KEYS, F.explode(F.array(*[
+        F.struct(F.lit(v).alias("variable"), F.col(f"n_{v}").alias("n_pairs"),
+                 F.col(f"d_{v}").alias("mean_difference")) for v in FIELD_VARIABLES])).alias("r")) \
+        .select(*RUN_KEYS, "r.*")
     frame = two.select(*RUN_KEYS, F.explode(F.array(*[F.lit(v) for v in FIELD_VARIABLES]))
                        .alias("variable"))
-    return (frame.join(diffs, [*RUN_KEYS, "variable"], "left")
+    return (frame.join(long, [*RUN_KEYS, "variable"], "left")
             .select(*RUN_KEYS, "variable", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
                     "mean_difference"))
 

@@ -34,7 +34,7 @@ MEAN_STATE_COLUMNS = [*RUN_KEYS, "variable", "reduction", "k", "j", "i", "value"
 
 def clean_field_rows(spark: SparkSession, tables_dir: str, runs: DataFrame | None,
                      filters: dict | None = None, window: DataFrame | tuple | None = None,
-                     variables: Sequence[str] = FIELD_VARIABLES) -> DataFrame:
+                     variables: Sequence[str] = FIELD_VARIABLES, dedup: bool = True) -> DataFrame:
     """Field rows of the selected runs: newest version per run, NaN as NULL,
     inside the window, copies removed on a cell partitioning.
 
@@ -55,11 +55,11 @@ def clean_field_rows(spark: SparkSession, tables_dir: str, runs: DataFrame | Non
                 .drop("first_year", "last_year"))
     rows = latest_version_rows(rows, raw.select(*RUN_KEYS, "version"))
     rows = with_nan_as_null(rows, variables)
-    return distinct_per_cell(rows, FIELD_CELL_KEYS, FIELD_ROW_KEYS)
+    return distinct_per_cell(rows, FIELD_CELL_KEYS, FIELD_ROW_KEYS) if dedup else rows
 
 
 def clean_surface_rows(spark: SparkSession, tables_dir: str, runs: DataFrame | None,
-                       filters: dict | None = None, window=None) -> DataFrame:
+                       filters: dict | None = None, window=None, dedup: bool = True) -> DataFrame:
     raw = read_table(spark, tables_dir, "surface_monthly").where(facet_filter(filters))
     if runs is not None:
         raw = raw.join(runs.select(*RUN_KEYS).distinct(), RUN_KEYS, "left_semi")
@@ -71,7 +71,7 @@ def clean_surface_rows(spark: SparkSession, tables_dir: str, runs: DataFrame | N
                .where(F.col("year").between(F.col("first_year"), F.col("last_year")))
                .drop("first_year", "last_year"))
     rows = with_nan_as_null(raw, ["mlotst"])
-    return distinct_per_cell(rows, SURFACE_CELL_KEYS, SURFACE_ROW_KEYS)
+    return distinct_per_cell(rows, SURFACE_CELL_KEYS, SURFACE_ROW_KEYS) if dedup else rows
 
 
 def field_means_long(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
@@ -215,10 +215,12 @@ def multimodel_mean_state_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ------------------------------------------------------------------ climatology
 
-def _climatology_long(rows: DataFrame, run_keys: Sequence[str], cell_keys: Sequence[str],
-                      variables: Sequence[str], lumpby: str, calendar_col: str | None,
-                      what: str) -> DataFrame:
-    axis = tm.time_axis(rows, run_keys, calendar_col)
+def _climatology_long(rows: DataFrame, axis_rows: DataFrame, run_keys: Sequence[str],
+                      cell_keys: Sequence[str], variables: Sequence[str], lumpby: str,
+                      calendar_col: str | None, what: str) -> DataFrame:
+    """Climatology of de-duplicated `rows`; the time axis comes from `axis_rows`,
+    the same rows before de-duplication, so it needs no second field shuffle."""
+    axis = tm.time_axis(axis_rows, run_keys, calendar_col)
     tm.require_weights_ok(tm.check_weights(tm.group_weights(axis, run_keys, lumpby),
                                            run_keys, lumpby), what)
     rows = tm.with_month_weight(rows, calendar_col)
@@ -246,10 +248,12 @@ def cyclo_state(spark: SparkSession, tables_dir: str, source_id: str | None, exp
     if source_id:
         filters["source_id"] = source_id
     window = (first_year, n_years)
-    fields = _climatology_long(clean_field_rows(spark, tables_dir, None, filters, window),
+    f_raw = clean_field_rows(spark, tables_dir, None, filters, window, dedup=False)
+    fields = _climatology_long(distinct_per_cell(f_raw, FIELD_CELL_KEYS, FIELD_ROW_KEYS), f_raw,
                                RUN_KEYS, FIELD_CELL_KEYS, FIELD_VARIABLES, lumpby, "calendar",
                                "field variables")
-    surface = _climatology_long(clean_surface_rows(spark, tables_dir, None, filters, window),
+    s_raw = clean_surface_rows(spark, tables_dir, None, filters, window, dedup=False)
+    surface = _climatology_long(distinct_per_cell(s_raw, SURFACE_CELL_KEYS, SURFACE_ROW_KEYS), s_raw,
                                 RUN_KEYS, SURFACE_CELL_KEYS, ["mlotst"], lumpby, None,
                                 "mixed-layer depth").withColumn("k", F.lit(None).cast("int"))
     cols = [*RUN_KEYS, "variable", "period", "k", "j", "i", "value", "mean_days_in_month"]
@@ -309,7 +313,7 @@ def eddy_cyclo_state(spark: SparkSession, tables_dir: str, experiment_id: str, f
     months must occur with weights summing to one."""
     rows = eddy_rows(spark, tables_dir, experiment_id, first_year, n_years, source_id)
     keys = ["source_id", "experiment_id", "member_id"]
-    long = _climatology_long(rows, keys, [*keys, "k", "j", "i"], EDDY_VARIABLES, "month", None,
+    long = _climatology_long(rows, rows, keys, [*keys, "k", "j", "i"], EDDY_VARIABLES, "month", None,
                              "eddy transports")
     out = long.withColumn("window", F.lit(cal.window_label(first_year, n_years)))
     target = target or scratch_dir(spark, "eddy-cyclo-state")

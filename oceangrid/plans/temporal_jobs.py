@@ -185,8 +185,11 @@ SELECT {RUN}, j, i, avg(m) AS value FROM ym GROUP BY ALL
 # ------------------------------------------------------------------- climatologies
 
 def _period_job(spark, tables_dir, variable, period, first_year=None, n_years=None):
-    rows = _clean_fields(spark, tables_dir, [variable], first_year, n_years)
-    axis = tm.time_axis(rows, RUN_KEYS)
+    raw = field_rows(spark, tables_dir, variables=[variable], first_year=first_year, n_years=n_years)
+    rows = distinct_per_cell(raw, FIELD_CELL_KEYS, FIELD_ROW_KEYS)
+    # the axis comes from the rows before de-duplication (same steps), so it is
+    # a distinct that combines in every task rather than a second field shuffle
+    axis = tm.time_axis(raw, RUN_KEYS)
     rows = tm.with_month_weight(rows)
     return tm.period_means(rows, axis, RUN_KEYS, FIELD_CELL_KEYS, [variable], period)
 
