@@ -129,6 +129,28 @@ def archive_by_decade_job(spark: SparkSession, tables_dir: str, first_decade: in
                        "year", "month", "k", "j", "i", "value")
 
 
+def archive_skipped_decades_job(spark: SparkSession, tables_dir: str, first_decade: int = 2000,
+                                end_decade: int = 2030) -> DataFrame:
+    """Requested member decades that the archive job skips because a year is missing."""
+    rows = eddy_rows(spark, tables_dir)
+    done = ar.complete_decades(rows)
+    members = rows.select("source_id", "experiment_id", "member").distinct()
+    requested = members.withColumn("decade", F.explode(F.sequence(
+        F.lit(first_decade), F.lit(end_decade - 1), F.lit(10))))
+    return requested.join(done, ["source_id", "experiment_id", "member", "decade"], "left_anti") \
+        .select("source_id", "experiment_id", "member", F.col("decade").cast("int"))
+
+
+ARCHIVE_SKIPPED_DECADES_SQL = f"""
+WITH m AS (SELECT DISTINCT source_id, experiment_id, member FROM eddy_yearly),
+r AS (SELECT m.*, d.decade FROM m, (VALUES (2000), (2010), (2020)) d(decade)),
+c AS ({COMPLETE_DECADES_SQL})
+SELECT source_id, experiment_id, member, CAST(decade AS INTEGER) AS decade FROM r
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.source_id = r.source_id AND c.experiment_id = r.experiment_id
+                  AND c.member = r.member AND c.decade = r.decade)
+"""
+
+
 _ARCHIVED = f"""
 y AS (SELECT DISTINCT source_id, experiment_id, member, year, year - year % 10 AS decade FROM eddy_yearly),
 d AS (SELECT DISTINCT source_id, experiment_id, member, decade FROM y),

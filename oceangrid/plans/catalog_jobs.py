@@ -67,6 +67,19 @@ def catalog_open_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.select(*cat.CATALOG_COLUMNS)
 
 
+def catalog_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The malformed catalog rows that opening the catalog set aside, read back
+    from the quarantine table."""
+    _, status = open_catalog(spark, f"{tables_dir.rstrip('/')}/file_catalog.parquet")
+    return spark.read.parquet(status["quarantine"]).select(*cat.CATALOG_COLUMNS)
+
+
+CATALOG_QUARANTINE_SQL = f"""
+SELECT {COLS} FROM file_catalog
+WHERE NOT (coalesce(length(path) > 0, false) AND coalesce(regexp_full_match(version, 'v[0-9]+'), false)
+  AND coalesce(time_range = 'na' OR regexp_full_match(time_range, '[0-9]{{6}}-[0-9]{{6}}'), false))
+"""
+
 CATALOG_OPEN_SQL = f"""
 SELECT DISTINCT {COLS} FROM file_catalog
 WHERE coalesce(length(path) > 0, false) AND coalesce(regexp_full_match(version, 'v[0-9]+'), false)
@@ -436,11 +449,16 @@ def runs_for_matrices_report(raw: DataFrame, names, patterns, model_pattern: str
     any_met = F.lit(False)
     for c in met:
         any_met = any_met | F.coalesce(c, F.lit(False))
-    # model and description are the same on all of a run's files
-    return (exploded.groupBy("name", "model", "description")
+    # a run's files share its model and (where given) its description, so the
+    # description comes from a distinct of its non-NULL values, joined back
+    described = (rows.where(F.col("description").isNotNull())
+                 .select("name", "description").distinct())
+    return (exploded.groupBy("name", "model")
             .agg(F.array_join(F.array_sort(F.collect_set("frequency")), ",").alias("frequency"),
                  F.array_join(F.array_sort(F.collect_set(F.when(any_met, F.col("v")))), ",")
-                 .alias("variable")))
+                 .alias("variable"))
+            .join(described, "name", "left")
+            .select("name", "model", "description", "frequency", "variable"))
 
 
 def runs_for_matrices_report_job(spark: SparkSession, tables_dir: str,

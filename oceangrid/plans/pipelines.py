@@ -143,6 +143,14 @@ def mean_state(spark: SparkSession, tables_dir: str, first_year: int, n_years: i
     return written.select(*MEAN_STATE_COLUMNS), status
 
 
+def mean_state_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per eligible member and variable of the 2010-2019 mean state: rows
+    written, values present, and 'absent' where no value exists."""
+    _, status = mean_state(spark, tables_dir, 2010, 10)
+    return status.select(*RUN_KEYS, "variable", F.col("n_rows").cast("bigint"),
+                         F.col("n_values").cast("bigint"), "status")
+
+
 def mean_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean state of 2010-2019 for every eligible member of every model and experiment."""
     out, _ = mean_state(spark, tables_dir, 2010, 10)
@@ -468,3 +476,19 @@ m AS (SELECT member_id, ev.variable, month, k, j, i, coalesce(sum({_EDDY_X} * w)
 SELECT member_id, variable, month, k, j, i, num / wt AS value, md AS mean_days_in_month
 FROM m JOIN ax USING (member_id, month)
 """
+
+MEAN_STATE_STATUS_SQL = f"""
+WITH ms AS (SELECT source_id, experiment_id, member_id, list(DISTINCT variable_id) AS vs FROM file_catalog
+            GROUP BY ALL),
+el AS (SELECT source_id, experiment_id, member_id FROM ms
+       WHERE {" AND ".join(f"list_contains(vs, '{v}')" for v in _ALL_SET)}),
+ex AS (SELECT el.*, v.variable FROM el, (VALUES {", ".join(f"('{v}')" for v in [*FIELD_VALUES, "mlotst",
+                                                                                  "areacello", "volcello"])}) v(variable)),
+res AS ({MEAN_STATE_SQL}),
+c AS (SELECT source_id, experiment_id, member_id, variable, count(*) AS n_rows, count(value) AS n_values
+      FROM res GROUP BY ALL)
+SELECT ex.source_id, ex.experiment_id, ex.member_id, ex.variable, CAST(coalesce(c.n_rows, 0) AS BIGINT) AS n_rows,
+       CAST(coalesce(c.n_values, 0) AS BIGINT) AS n_values,
+       CASE WHEN coalesce(c.n_values, 0) > 0 THEN 'written' ELSE 'absent' END AS status
+FROM ex LEFT JOIN c USING (source_id, experiment_id, member_id, variable)
+"""
