@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oceangrid.operators.products import write_products
 from oceangrid.functions.labels import (label_from_member, member_id_from_label,
                                         member_number_from_id, member_number_from_label)
 
@@ -72,16 +73,6 @@ def unpivot_variables(rows: DataFrame, ids: Sequence[str], variables: Sequence[s
     return long.withColumn(value_name, F.when(F.isnan(v), F.lit(None)).otherwise(v).cast("float"))
 
 
-def written_partitions(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame | None:
-    """Partition values already committed under `target`, or None if nothing is there."""
-    try:
-        return spark.read.parquet(target).select(*keys).distinct()
-    except Exception as exc:  # an absent or empty folder has nothing to skip
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def archive_by_decade(spark: SparkSession, rows: DataFrame, variables: Sequence[str],
                       first_decade: int, end_decade: int, target: str) -> dict:
     """Write one product per experiment, member, variable and decade for the
@@ -91,21 +82,21 @@ def archive_by_decade(spark: SparkSession, rows: DataFrame, variables: Sequence[
     skipped, so a rerun writes only what is missing; dynamic partition
     overwrite leaves every other member's products untouched.
     """
+    # one row per member and decade: small, so it is broadcast to the raw rows
     done = complete_decades(rows, ["source_id", "experiment_id", "member"]).where(
         (F.col("decade") >= first_decade) & (F.col("decade") < end_decade))
     sel = (rows.withColumn("decade", decade_of("year"))
-           .join(done.select("source_id", "experiment_id", "member", "decade"),
+           .join(F.broadcast(done.select("source_id", "experiment_id", "member", "decade")),
                  ["source_id", "experiment_id", "member", "decade"], "left_semi")
            .where(F.col("year").between(decade_first_year("experiment_id", "decade"),
                                         decade_last_year("experiment_id", "decade"))))
     long = unpivot_variables(sel, ["experiment_id", "member", "decade", "year", "month", "k", "j", "i"],
                              variables)
-    existing = written_partitions(spark, target, ARCHIVE_KEYS)
-    if existing is not None:
-        long = long.join(existing, ARCHIVE_KEYS, "left_anti")
-    (long.repartition(*ARCHIVE_KEYS)
-     .sortWithinPartitions(*ARCHIVE_KEYS, "year", "month", "k", "j", "i")
-     .write.mode("overwrite").partitionBy(*ARCHIVE_KEYS).parquet(target))
+    # The yearly input files already hold one member's years, so each scan task
+    # writes its own products directly: no shuffle of the raw rows, and each
+    # task writes at most one file per variable and decade it holds.
+    write_products(spark, long, target, keys=ARCHIVE_KEYS, sort_by=["year", "month", "k", "j", "i"],
+                   files_per_product=None)
     members = rows.select("experiment_id", "member").distinct()
     decades = F.sequence(F.lit(first_decade), F.lit(end_decade - 1), F.lit(10)) \
         if end_decade > first_decade else F.array().cast("array<int>")

@@ -33,7 +33,9 @@ def dense_levels(z: DataFrame, run_key: str, time_keys: Sequence[str],
     steps = z.select(run_key, *time_keys).distinct()
     rows_j = z.select(run_key, "j").distinct()
     top = z.groupBy(run_key).agg(F.max("k").alias("_kmax"))
-    grid = (steps.join(rows_j, run_key).join(top, run_key)
+    # rows and level counts per run are small and broadcast; the steps stay
+    # spread over the tasks of their distinct, so the grid is built in parallel
+    grid = (steps.join(F.broadcast(rows_j), run_key).join(F.broadcast(top), run_key)
             .withColumn("k", F.explode(F.sequence(F.lit(0), F.col("_kmax")))).drop("_kmax"))
     filled = grid.join(z, [run_key, *time_keys, "k", "j"], "left")
     return filled.select(run_key, *time_keys, "k", "j",
@@ -64,8 +66,7 @@ def weighted_level_means(rows: DataFrame, keys: Sequence[str], value: str,
     return rows.groupBy(*keys).agg(
         F.avg(x).alias("plain"),
         F.try_divide(F.sum(x * dz), F.sum(F.when(F.col(value).isNotNull(), dz))).alias("weighted"),
-        F.try_divide(F.sum(F.coalesce(x, F.lit(0.0)) * dz), F.sum(dz)).alias("zero_filled"),
-        F.max(F.col(value).isNotNull().cast("int")).alias("_has_field"))
+        F.try_divide(F.sum(F.coalesce(x, F.lit(0.0)) * dz), F.sum(dz)).alias("zero_filled"))
 
 
 def axis_positions(values: DataFrame, column: str, out: str) -> DataFrame:
@@ -85,12 +86,13 @@ def align_by_position(a: DataFrame, b: DataFrame, dims: Sequence[str],
     Each side's axes are ranked separately; unequal axis lengths raise an
     error, as positional pairing would silently misalign them.
     """
-    a_axes = {d: axis_positions(a, d, f"{d}_pos") for d in dims}
-    b_axes = {d: axis_positions(b, d, f"{d}_pos") for d in dims}
-    counts = [(d, a_axes[d].count(), b_axes[d].count()) for d in dims]
-    bad = [(d, n, m) for d, n, m in counts if n != m]
+    shape_a = a.agg(*[F.count_distinct(d).alias(d) for d in dims]).first()
+    shape_b = b.agg(*[F.count_distinct(d).alias(d) for d in dims]).first()
+    bad = [(d, shape_a[d], shape_b[d]) for d in dims if shape_a[d] != shape_b[d]]
     if bad:
         raise ValueError(f"fields differ in shape (dimension, left, right): {bad}")
+    a_axes = {d: axis_positions(a, d, f"{d}_pos") for d in dims}
+    b_axes = {d: axis_positions(b, d, f"{d}_pos") for d in dims}
     pa, pb = a, b
     for d in dims:
         pa = pa.join(F.broadcast(a_axes[d]), d)

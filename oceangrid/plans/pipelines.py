@@ -24,7 +24,7 @@ from oceangrid.plans.sql_fragments import (CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, F
 from oceangrid.session import scratch_dir
 from oceangrid.sources.fields import (FIELD_CELL_KEYS, FIELD_ROW_KEYS, SURFACE_CELL_KEYS,
                                       SURFACE_ROW_KEYS, distinct_per_cell, facet_filter,
-                                      latest_version_rows)
+                                      latest_version_rows, run_table)
 from oceangrid.sources.tables import EDDY_VARIABLES, FIELD_VARIABLES, RUN_KEYS, read_table
 
 MEAN_STATE_COLUMNS = [*RUN_KEYS, "variable", "reduction", "k", "j", "i", "value"]
@@ -44,13 +44,13 @@ def clean_field_rows(spark: SparkSession, tables_dir: str, runs: DataFrame | Non
     """
     raw = read_table(spark, tables_dir, "field_monthly").where(facet_filter(filters))
     if runs is not None:
-        raw = raw.join(runs.select(*RUN_KEYS).distinct(), RUN_KEYS, "left_semi")
+        raw = raw.join(run_table(runs.select(*RUN_KEYS).distinct()), RUN_KEYS, "left_semi")
     rows = raw.select(*FIELD_ROW_KEYS, "calendar", *variables)
     if isinstance(window, tuple):
         y0, n = window
         rows = rows.where(F.col("year").between(y0, y0 + n - 1))
     elif window is not None:
-        rows = (rows.join(window.select(*RUN_KEYS, "first_year", "last_year"), RUN_KEYS)
+        rows = (rows.join(run_table(window.select(*RUN_KEYS, "first_year", "last_year")), RUN_KEYS)
                 .where(F.col("year").between(F.col("first_year"), F.col("last_year")))
                 .drop("first_year", "last_year"))
     rows = latest_version_rows(rows, raw.select(*RUN_KEYS, "version"))
@@ -62,12 +62,12 @@ def clean_surface_rows(spark: SparkSession, tables_dir: str, runs: DataFrame | N
                        filters: dict | None = None, window=None, dedup: bool = True) -> DataFrame:
     raw = read_table(spark, tables_dir, "surface_monthly").where(facet_filter(filters))
     if runs is not None:
-        raw = raw.join(runs.select(*RUN_KEYS).distinct(), RUN_KEYS, "left_semi")
+        raw = raw.join(run_table(runs.select(*RUN_KEYS).distinct()), RUN_KEYS, "left_semi")
     if isinstance(window, tuple):
         y0, n = window
         raw = raw.where(F.col("year").between(y0, y0 + n - 1))
     elif window is not None:
-        raw = (raw.join(window.select(*RUN_KEYS, "first_year", "last_year"), RUN_KEYS)
+        raw = (raw.join(run_table(window.select(*RUN_KEYS, "first_year", "last_year")), RUN_KEYS)
                .where(F.col("year").between(F.col("first_year"), F.col("last_year")))
                .drop("first_year", "last_year"))
     rows = with_nan_as_null(raw, ["mlotst"])
@@ -102,7 +102,7 @@ def static_long(spark: SparkSession, tables_dir: str, members: DataFrame,
     vol = grid.select("source_id", "k", "j", "i", F.lit("volcello").alias("variable"),
                       F.col("volcello").cast("double").alias("value"))
     static = area.unionByName(vol).withColumn("reduction", F.lit("static"))
-    return members.select(*member_keys).distinct().join(static, "source_id")
+    return static.join(run_table(members.select(*member_keys).distinct()), "source_id")
 
 
 def _read_products(spark: SparkSession, target: str) -> DataFrame:
@@ -178,7 +178,7 @@ def control_mean_state(spark: SparkSession, tables_dir: str, n_years: int,
     static = static_long(spark, tables_dir, bounds, RUN_KEYS)
     out = (fields.select(*MEAN_STATE_COLUMNS).unionByName(mld.select(*MEAN_STATE_COLUMNS))
            .unionByName(static.select(*MEAN_STATE_COLUMNS))
-           .join(bounds.select(*RUN_KEYS, F.col("first_year").alias("window_start")), RUN_KEYS)
+           .join(run_table(bounds.select(*RUN_KEYS, F.col("first_year").alias("window_start"))), RUN_KEYS)
            .withColumn("window", F.format_string("last%d", F.lit(n_years))))
     target = target or scratch_dir(spark, "control-mean-state")
     write_products(spark, out, target, sort_by=["reduction", "k", "j", "i"])
@@ -207,7 +207,7 @@ def multimodel_mean_state(spark: SparkSession, tables_dir: str, experiment_id: s
     rows = clean_field_rows(spark, tables_dir, runs, {"experiment_id": experiment_id},
                             (first_year, n_years), variables)
     means = field_means_long(rows, FIELD_CELL_KEYS, variables).join(
-        listed, [*RUN_KEYS, "variable"], "left_semi")
+        run_table(listed), [*RUN_KEYS, "variable"], "left_semi")
     out = means.withColumn("window", F.lit(cal.window_label(first_year, n_years)))
     target = target or scratch_dir(spark, "multimodel-mean-state")
     write_products(spark, out, target, sort_by=["k", "j", "i"])

@@ -66,12 +66,17 @@ def overturning(rows: DataFrame) -> DataFrame:
     for runs whose eddy column is NULL throughout. Reducing along longitude
     first shrinks the data by the number of longitudes before any window.
     """
-    z = sp.zonal_sum(rows, ZKEYS, ["ty_trans_rho", "ty_trans_rho_gm"])
-    has_gm = rows.groupBy("run_name").agg(
-        (F.count("ty_trans_rho_gm") > 0).alias("_has_gm"))
+    # the count of eddy values rides along in the zonal sum, so finding the runs
+    # without an eddy term needs no second scan of the transport table
+    z = rows.groupBy(*ZKEYS).agg(
+        F.coalesce(F.sum(F.col("ty_trans_rho").cast("double")), F.lit(0.0)).alias("ty_trans_rho"),
+        F.coalesce(F.sum(F.col("ty_trans_rho_gm").cast("double")), F.lit(0.0)).alias("ty_trans_rho_gm"),
+        F.count("ty_trans_rho_gm").alias("_n_gm"))
+    has_gm = z.groupBy("run_name").agg((F.sum("_n_gm") > 0).alias("_has_gm"))
+    z = z.drop("_n_gm")
     dense = sp.dense_levels(z, "run_name", TIME, ["ty_trans_rho", "ty_trans_rho_gm"])
     psi = sp.streamfunction(dense, ["run_name", *TIME, "j"], "ty_trans_rho")
-    psi = psi.join(has_gm, "run_name")
+    psi = psi.join(F.broadcast(has_gm), "run_name")
     psi_gm = F.when(F.col("_has_gm"), F.col("ty_trans_rho_gm"))
     return psi.select(*ZKEYS, "psi", psi_gm.alias("psi_gm"),
                       (F.col("psi") + F.coalesce(psi_gm, F.lit(0.0))).alias("psi_tot"))
@@ -136,7 +141,7 @@ def overturning_summaries(psi: DataFrame) -> DataFrame:
     num = F.sum(F.col("psi_tot") * F.col("w"))
     yearly_w = axis.groupBy("run_name", "year").agg(F.sum("w").alias("_wt"))
     yearly = (rows.groupBy("run_name", "year", "k", "j").agg(F.coalesce(num, F.lit(0.0)).alias("_n"))
-              .join(yearly_w, ["run_name", "year"])
+              .join(F.broadcast(yearly_w), ["run_name", "year"])
               .select("run_name", F.lit("yearly").alias("product"), "year",
                       F.lit(None).cast("int").alias("month"), "k", "j",
                       (F.col("_n") / F.col("_wt")).alias("value")))

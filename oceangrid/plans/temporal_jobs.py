@@ -17,7 +17,7 @@ from oceangrid.plans.sql_fragments import (CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, d
                                            nan_null, season_sql)
 from oceangrid.sources.fields import (FIELD_CELL_KEYS, FIELD_ROW_KEYS, SURFACE_CELL_KEYS,
                                       SURFACE_ROW_KEYS, distinct_per_cell, field_rows,
-                                      surface_rows)
+                                      run_table, surface_rows)
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, read_table
 
 RUN = ", ".join(RUN_KEYS)
@@ -293,7 +293,7 @@ def last_n_years(rows: DataFrame, n_years: int, run_keys=RUN_KEYS) -> DataFrame:
     last = (rows.where(F.col("umo").isNotNull()).groupBy(*run_keys)
             .agg(F.max("year").alias("last_year"))
             .withColumn("first_year", F.col("last_year") - F.lit(n_years - 1)))
-    counted = (rows.join(last, list(run_keys))
+    counted = (rows.join(run_table(last), list(run_keys))
                .where(F.col("year").between(F.col("first_year"), F.col("last_year")))
                .groupBy(*run_keys).agg(F.count(F.lit(1)).alias("n_rows")))
     return (last.join(counted, list(run_keys), "left")

@@ -42,6 +42,17 @@ def year_window(first_year: int | None, n_years: int | None, year_col: str = "ye
     return F.col(year_col).between(first_year, first_year + n_years - 1)
 
 
+def run_table(df: DataFrame) -> DataFrame:
+    """Mark a table keyed by run, member or product for broadcasting.
+
+    Such tables have as many rows as the catalog has runs (or products),
+    never as many as the field has cells, so sending them to every task is
+    cheap; joining them by a shuffle instead would move the whole field by
+    run and put a run that holds a third of all rows into one task.
+    """
+    return F.broadcast(df)
+
+
 def latest_version_rows(rows: DataFrame, versions_of: DataFrame,
                         run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """Keep the rows of `rows` whose version is the greatest (as text) version
@@ -52,7 +63,8 @@ def latest_version_rows(rows: DataFrame, versions_of: DataFrame,
     then ranked in a window. A maximum over text would instead need a sort-
     based aggregate over the whole scan.
     """
-    return rows.join(newest_versions(versions_of, run_keys), on=[*run_keys, "version"], how="left_semi")
+    return rows.join(run_table(newest_versions(versions_of, run_keys)), on=[*run_keys, "version"],
+                     how="left_semi")
 
 
 def newest_versions(versions_of: DataFrame, run_keys: Sequence[str] = RUN_KEYS) -> DataFrame:
