@@ -96,7 +96,7 @@ def archive_by_decade(spark: SparkSession, rows: DataFrame, variables: Sequence[
     # writes its own products directly: no shuffle of the raw rows, and each
     # task writes at most one file per variable and decade it holds.
     write_products(spark, long, target, keys=ARCHIVE_KEYS, sort_by=["year", "month", "k", "j", "i"],
-                   files_per_product=None)
+                   shuffle=False)
     members = rows.select("experiment_id", "member").distinct()
     decades = F.sequence(F.lit(first_decade), F.lit(end_decade - 1), F.lit(10)) \
         if end_decade > first_decade else F.array().cast("array<int>")
