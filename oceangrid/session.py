@@ -43,10 +43,21 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     read from the session). Only when the session has none, as in a local run
     or a test, is a fresh local folder made and registered in its place.
     """
+    base = checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registering one if none is set.
+
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
+    A fresh local folder is used only when the session names none, as in a
+    local run or a test.
+    """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="oceangrid-"))
         base = sc.getCheckpointDir()
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return base

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from oceangrid.functions import calendar as cal
 from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.operators import audit as au
-from oceangrid.session import scratch_dir
+from oceangrid.session import checkpoint_dir, scratch_dir
+from oceangrid.sources.fields import newest_versions, run_table
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, SCHEMAS
 
 
@@ -45,6 +46,7 @@ def upsert(spark: SparkSession, changed: DataFrame, target: str, keys: Sequence[
     cut its lineage from the files it is about to overwrite.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    checkpoint_dir(spark)
     try:
         current = spark.read.parquet(target)
         touched = changed.select(*partition_by).distinct()
@@ -132,8 +134,7 @@ def field_running_mean_stream(spark: SparkSession, tables_dir: str, state_dir: s
 
 def running_means(sums: DataFrame) -> DataFrame:
     """The served result: each run's newest version, one row per variable and cell."""
-    newest = sums.groupBy(*RUN_KEYS).agg(F.max("version").alias("version"))
-    cur = sums.join(newest, [*RUN_KEYS, "version"], "left_semi")
+    cur = sums.join(run_table(newest_versions(sums)), [*RUN_KEYS, "version"], "left_semi")
     long = cur.select(*RUN_KEYS, "k", "j", "i", F.explode(F.array(*[
         F.struct(F.lit(v).alias("variable"),
                  F.try_divide(F.col(f"{v}__xw"), F.col(f"{v}__w")).alias("value"),
