@@ -48,6 +48,21 @@ def crosswalk_from_members(pairs: DataFrame) -> DataFrame:
                         "member_id", m.alias("member"))
 
 
+def decade_manifest(members: DataFrame, first_decade: int, end_decade: int) -> DataFrame:
+    """Expected yearly inputs of every member's decades in [first_decade, end_decade).
+
+    The 2010s hold 2010-2014 for historical runs and 2015-2019 otherwise. The
+    manifest is generated on the executors from the member table.
+    """
+    if end_decade <= first_decade:
+        return members.withColumn("decade", F.lit(None).cast("int")).withColumn(
+            "year", F.lit(None).cast("int")).where(F.lit(False))
+    m = members.withColumn("decade", F.explode(F.sequence(F.lit(first_decade), F.lit(end_decade - 1),
+                                                          F.lit(10))))
+    years = F.sequence(decade_first_year("experiment_id", "decade"), decade_last_year("experiment_id", "decade"))
+    return m.withColumn("year", F.explode(years))
+
+
 def complete_decades(rows: DataFrame, keys: Sequence[str] = ("source_id", "experiment_id", "member")
                      ) -> DataFrame:
     """Per member, the decades whose every expected year has rows.

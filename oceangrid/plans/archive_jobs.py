@@ -129,6 +129,33 @@ def archive_by_decade_job(spark: SparkSession, tables_dir: str, first_decade: in
                        "year", "month", "k", "j", "i", "value")
 
 
+def decade_manifest_job(spark: SparkSession, tables_dir: str, first_decade: int = 2000,
+                        end_decade: int = 2030) -> DataFrame:
+    """Expected yearly inputs of every member's decades, and whether each exists."""
+    rows = eddy_rows(spark, tables_dir)
+    members = rows.select("source_id", "experiment_id", "member").distinct()
+    have = rows.select("source_id", "experiment_id", "member", "year").distinct() \
+        .withColumn("exists", F.lit(True))
+    manifest = ar.decade_manifest(members, first_decade, end_decade)
+    return (manifest.join(have, ["source_id", "experiment_id", "member", "year"], "left")
+            .select("source_id", "experiment_id", "member", F.col("decade").cast("int"),
+                    F.col("year").cast("int"), F.coalesce("exists", F.lit(False)).alias("exists")))
+
+
+DECADE_MANIFEST_SQL = """
+WITH m AS (SELECT DISTINCT source_id, experiment_id, member FROM eddy_yearly),
+d AS (SELECT m.*, dd.decade FROM m, (VALUES (2000), (2010), (2020)) dd(decade)),
+y AS (SELECT d.*, CAST(unnest(range(
+        CASE WHEN decade = 2010 AND experiment_id <> 'historical' THEN 2015 ELSE decade END,
+        (CASE WHEN decade = 2010 AND experiment_id = 'historical' THEN 2014 ELSE decade + 9 END) + 1)) AS INTEGER)
+      AS year FROM d),
+h AS (SELECT DISTINCT source_id, experiment_id, member, year FROM eddy_yearly)
+SELECT y.source_id, y.experiment_id, y.member, CAST(y.decade AS INTEGER) AS decade, y.year,
+       h.year IS NOT NULL AS "exists"
+FROM y LEFT JOIN h USING (source_id, experiment_id, member, year)
+"""
+
+
 def archive_skipped_decades_job(spark: SparkSession, tables_dir: str, first_decade: int = 2000,
                                 end_decade: int = 2030) -> DataFrame:
     """Requested member decades that the archive job skips because a year is missing."""
