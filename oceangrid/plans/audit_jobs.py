@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 
 from oceangrid.operators import audit as au
 from oceangrid.plans.sql_fragments import CLEAN_FIELD_CTE, FIELD_VALUES, nan_null
-from oceangrid.sources.fields import FIELD_ROW_KEYS, field_rows, run_table
+from oceangrid.sources.fields import field_rows, run_table
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, read_table
 
 DEFAULT_MODEL = "KELP-ESM1-0"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.operators.ensemble import ensemble_stats, member_time_means
+from oceangrid.operators.products import write_products
 from oceangrid.plans.sql_fragments import nan_null
 from oceangrid.session import scratch_dir
 from oceangrid.sources.tables import read_table
@@ -89,7 +90,7 @@ def ensemble_diagnostics(spark: SparkSession, rows: DataFrame, variable: str,
     """Per-member cyclic-year means written as products, then the four
     statistics across members written and read back."""
     means = member_time_means(rows, "member", CELL, variable)
-    means.write.mode("overwrite").partitionBy("member").parquet(f"{out_dir}/member_means")
+    write_products(spark, means, f"{out_dir}/member_means", keys=["member"], sort_by=CELL, resume=False)
     stacked = stack_member_products(spark, f"{out_dir}/member_means")
     stats = ensemble_stats(stacked, CELL, variable)
     n = rows.select("member").distinct().count()

@@ -13,7 +13,7 @@ from oceangrid.operators.products import write_products
 from oceangrid.plans.sql_fragments import CLEAN_FIELD_CTE, FIELD_VALUES, nan_null
 from oceangrid.session import scratch_dir
 from oceangrid.sources.blocks import blocks_to_cells
-from oceangrid.sources.fields import FIELD_ROW_KEYS, facet_filter, field_rows
+from oceangrid.sources.fields import facet_filter, field_rows
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, read_table
 
 DEFAULT_MODEL = "KELP-ESM1-0"

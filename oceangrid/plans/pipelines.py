@@ -19,8 +19,7 @@ from oceangrid.functions.labels import member_id_from_label, with_nan_as_null
 from oceangrid.operators import catalog as cat
 from oceangrid.operators import temporal as tm
 from oceangrid.operators.products import product_status, write_products
-from oceangrid.plans.sql_fragments import (CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, FIELD_VALUES,
-                                           nan_null, season_sql)
+from oceangrid.plans.sql_fragments import CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, FIELD_VALUES, nan_null
 from oceangrid.session import scratch_dir
 from oceangrid.sources.fields import (FIELD_CELL_KEYS, FIELD_ROW_KEYS, SURFACE_CELL_KEYS,
                                       SURFACE_ROW_KEYS, distinct_per_cell, facet_filter,

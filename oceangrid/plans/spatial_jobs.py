@@ -17,6 +17,7 @@ from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.operators import spatial as sp
 from oceangrid.operators import temporal as tm
 from oceangrid.plans.sql_fragments import CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, nan_null
+from oceangrid.operators.products import write_products
 from oceangrid.session import scratch_dir
 from oceangrid.sources.fields import (FIELD_ROW_KEYS, SURFACE_ROW_KEYS, distinct_per_cell,
                                       field_rows, surface_rows)
@@ -122,8 +123,8 @@ SELECT run_name, year, month, k, j, psi, psi_gm, psi + coalesce(psi_gm, 0.0) AS
 def overturning_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write psi, psi_gm and psi_tot per run (partitioned by run) and read them back."""
     target = out_dir or scratch_dir(spark, "overturning")
-    overturning(transport_rows(spark, tables_dir)).write.mode("overwrite") \
-        .partitionBy("run_name").parquet(target)
+    write_products(spark, overturning(transport_rows(spark, tables_dir)), target, keys=["run_name"],
+                   sort_by=["year", "month", "j", "k"], resume=False)
     back = spark.read.parquet(target)
     return back.select(*ZKEYS, "psi", "psi_gm", "psi_tot")
 
@@ -135,8 +136,11 @@ def overturning_summaries(psi: DataFrame) -> DataFrame:
     read it, and recomputing the streamfunction four times would cost four
     scans of the raw transport.
     """
-    rows = psi.withColumn("w", cal.gregorian_days_in_month("year", "month")) \
-              .withColumn("t_idx", cal.t_idx())
+    # one shuffle by water cell (run, k, j): the yearly and whole-run means and
+    # both rolling windows are grouped by supersets of it and reuse it
+    rows = (psi.repartition("run_name", "k", "j")
+            .withColumn("w", cal.gregorian_days_in_month("year", "month"))
+            .withColumn("t_idx", cal.t_idx()))
     axis = rows.select("run_name", "year", "month", "w").distinct()
     num = F.sum(F.col("psi_tot") * F.col("w"))
     yearly_w = axis.groupBy("run_name", "year").agg(F.sum("w").alias("_wt"))
@@ -166,10 +170,10 @@ def overturning_summaries_job(spark: SparkSession, tables_dir: str,
     products per run from the written table and read them back."""
     base = out_dir or scratch_dir(spark, "overturning-summaries")
     psi_dir, sums_dir = f"{base}/psi", f"{base}/summaries"
-    overturning(transport_rows(spark, tables_dir)).write.mode("overwrite") \
-        .partitionBy("run_name").parquet(psi_dir)
-    overturning_summaries(spark.read.parquet(psi_dir)).write.mode("overwrite") \
-        .partitionBy("product", "run_name").parquet(sums_dir)
+    write_products(spark, overturning(transport_rows(spark, tables_dir)), psi_dir, keys=["run_name"],
+                   sort_by=["year", "month", "j", "k"], resume=False)
+    write_products(spark, overturning_summaries(spark.read.parquet(psi_dir)), sums_dir,
+                   keys=["product", "run_name"], sort_by=["year", "month", "k", "j"], resume=False)
     return spark.read.parquet(sums_dir).select("run_name", "product", "year", "month", "k", "j", "value")
 
 
@@ -470,7 +474,7 @@ def select_nearest_job(spark: SparkSession, tables_dir: str, source_id: str = "K
 
 SELECT_NEAREST_SQL = f"""
 WITH ax AS (SELECT DISTINCT k, lev FROM grid_cells WHERE source_id = 'KELP-ESM1-0'),
-t AS (SELECT unnest([{", ".join(str(x) for x in EXAMPLE_TARGETS)}]) AS target)
+t AS (SELECT CAST(unnest([{", ".join(str(x) for x in EXAMPLE_TARGETS)}]) AS DOUBLE) AS target)
 SELECT target, arg_min(k, [abs(lev - target), -lev]) AS k, arg_min(lev, [abs(lev - target), -lev]) AS lev
 FROM t, ax GROUP BY target
 """
