@@ -377,12 +377,25 @@ SELECT sr.* FROM sr WHERE EXISTS (SELECT 1 FROM c WHERE c.source_id = sr.source_
 """
 
 
-def normalize_grid(grid: DataFrame, depth_factor: float = 1.0) -> DataFrame:
-    """Longitudes into [0, 360), depth in metres, NaN as NULL in area and volume."""
-    lons = ["lon", "lon_v0", "lon_v1", "lon_v2", "lon_v3"]
+# Coordinate names used by other model outputs and their common names here.
+GRID_ALIASES = {"xt_ocean": "lon", "yt_ocean": "lat", "st_ocean": "lev",
+                "longitude": "lon", "latitude": "lat", "olevel": "lev", "nav_lon": "lon",
+                "nav_lat": "lat", "deptht": "lev"}
+
+
+def normalize_grid(grid: DataFrame, depth_factor: float = 1.0,
+                   aliases: dict | None = None) -> DataFrame:
+    """Common column names, longitudes in [0, 360), depth in metres, and NaN as
+    NULL in area and volume. `aliases` maps other coordinate names to the
+    common ones (by default GRID_ALIASES, applied to the columns present)."""
+    names = {k: v for k, v in (aliases or GRID_ALIASES).items()
+             if k in grid.columns and v not in grid.columns}
+    grid = grid.withColumnsRenamed(names)
+    lons = [c for c in ["lon", "lon_v0", "lon_v1", "lon_v2", "lon_v3"] if c in grid.columns]
     out = grid.withColumns({c: F.pmod(F.col(c), F.lit(360.0)) for c in lons})
-    out = out.withColumn("lev", F.col("lev") * F.lit(float(depth_factor)))
-    return with_nan_as_null(out, ["areacello", "volcello"])
+    if "lev" in out.columns:
+        out = out.withColumn("lev", F.col("lev") * F.lit(float(depth_factor)))
+    return with_nan_as_null(out, [c for c in ["areacello", "volcello"] if c in out.columns])
 
 
 def normalize_grid_job(spark: SparkSession, tables_dir: str, depth_factor: float = 1.0) -> DataFrame:

@@ -231,3 +231,11 @@ def test_days_in_month(spark):
     got = [r[0] for r in rows.select(cal.days_in_month()).collect()]
     assert got == [29, 28, 28, 28]
     assert not math.isnan(got[0])
+
+
+def test_normalize_grid_renames_and_wraps(spark):
+    from oceangrid.plans.spatial_jobs import normalize_grid
+    rows = spark.createDataFrame([(0, 0, -280.0, 10.0, 5.0), (0, 1, 370.0, 11.0, 0.5)],
+                                 "j int, i int, xt_ocean double, yt_ocean double, st_ocean double")
+    got = normalize_grid(rows, depth_factor=100.0).orderBy("i").collect()
+    assert [(r["lon"], r["lat"], r["lev"]) for r in got] == [(80.0, 10.0, 500.0), (10.0, 11.0, 50.0)]
