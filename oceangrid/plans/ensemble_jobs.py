@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.operators.ensemble import ensemble_stats, member_time_means
-from oceangrid.operators.products import write_products
+from oceangrid.operators.products import (read_products_wide, write_columns_as_products,
+                                          write_products)
 from oceangrid.plans.sql_fragments import nan_null
 from oceangrid.session import scratch_dir
 from oceangrid.sources.tables import read_table
@@ -93,10 +94,14 @@ def ensemble_diagnostics(spark: SparkSession, rows: DataFrame, variable: str,
     write_products(spark, means, f"{out_dir}/member_means", keys=["member"], sort_by=CELL, resume=False)
     stacked = stack_member_products(spark, f"{out_dir}/member_means")
     stats = ensemble_stats(stacked, CELL, variable)
+    write_columns_as_products(spark, stats, f"{out_dir}/statistics", CELL, STATISTICS, keys=[],
+                              name="statistic", sort_by=CELL)
     n = rows.select("member").distinct().count()
-    stats.withColumn("n_members", F.lit(n).cast("int")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/statistics")
-    return spark.read.parquet(f"{out_dir}/statistics")
+    back = read_products_wide(spark, f"{out_dir}/statistics", CELL, STATISTICS, name="statistic")
+    return back.withColumn("n_members", F.lit(n).cast("int"))
+
+
+STATISTICS = ["mean", "std", "max", "min"]
 
 
 def ensemble_diagnostics_job(spark: SparkSession, tables_dir: str,

@@ -17,7 +17,8 @@ from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.operators import spatial as sp
 from oceangrid.operators import temporal as tm
 from oceangrid.plans.sql_fragments import CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, nan_null
-from oceangrid.operators.products import write_products
+from oceangrid.operators.products import (read_products_wide, write_columns_as_products,
+                                          write_products)
 from oceangrid.session import scratch_dir
 from oceangrid.sources.fields import (FIELD_ROW_KEYS, SURFACE_ROW_KEYS, distinct_per_cell,
                                       field_rows, surface_rows)
@@ -123,10 +124,12 @@ SELECT run_name, year, month, k, j, psi, psi_gm, psi + coalesce(psi_gm, 0.0) AS
 def overturning_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write psi, psi_gm and psi_tot per run (partitioned by run) and read them back."""
     target = out_dir or scratch_dir(spark, "overturning")
-    write_products(spark, overturning(transport_rows(spark, tables_dir)), target, keys=["run_name"],
-                   sort_by=["year", "month", "j", "k"], resume=False)
-    back = spark.read.parquet(target)
-    return back.select(*ZKEYS, "psi", "psi_gm", "psi_tot")
+    write_columns_as_products(spark, overturning(transport_rows(spark, tables_dir)), target, ZKEYS,
+                              PSI_COLUMNS, keys=["run_name"], sort_by=["year", "month", "j", "k"])
+    return read_products_wide(spark, target, ZKEYS, PSI_COLUMNS).select(*ZKEYS, *PSI_COLUMNS)
+
+
+PSI_COLUMNS = ["psi", "psi_gm", "psi_tot"]
 
 
 def overturning_summaries(psi: DataFrame) -> DataFrame:
@@ -170,9 +173,12 @@ def overturning_summaries_job(spark: SparkSession, tables_dir: str,
     products per run from the written table and read them back."""
     base = out_dir or scratch_dir(spark, "overturning-summaries")
     psi_dir, sums_dir = f"{base}/psi", f"{base}/summaries"
-    write_products(spark, overturning(transport_rows(spark, tables_dir)), psi_dir, keys=["run_name"],
-                   sort_by=["year", "month", "j", "k"], resume=False)
-    write_products(spark, overturning_summaries(spark.read.parquet(psi_dir)), sums_dir,
+    write_columns_as_products(spark, overturning(transport_rows(spark, tables_dir)), psi_dir, ZKEYS,
+                              PSI_COLUMNS, keys=["run_name"], sort_by=["year", "month", "j", "k"])
+    # only the psi_tot products are read; partition pruning skips the others
+    psi_tot = (spark.read.parquet(psi_dir).where(F.col("variable") == "psi_tot")
+               .select(*ZKEYS, F.col("value").alias("psi_tot")))
+    write_products(spark, overturning_summaries(psi_tot), sums_dir,
                    keys=["product", "run_name"], sort_by=["year", "month", "k", "j"], resume=False)
     return spark.read.parquet(sums_dir).select("run_name", "product", "year", "month", "k", "j", "value")
 
