@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from oceangrid.functions.labels import collect_members_in_order, member_order_key
+from oceangrid.session import checkpoint_dir
 from oceangrid.sources.fields import facet_filter, newest_versions
 
 CATALOG_COLUMNS = ["path", "source_id", "experiment_id", "member_id", "table_id", "variable_id",
@@ -75,14 +76,38 @@ def harmonize(cmip6: DataFrame, cmip5: DataFrame) -> DataFrame:
         c5.select(*CATALOG_COLUMNS, "cmip_version"))
 
 
-def distinct_values(catalog: DataFrame, facet: str) -> DataFrame:
-    """Sorted distinct values of one facet with their 1-based rank.
+def global_rank(df: DataFrame, column: str, out: str = "rank") -> DataFrame:
+    """1-based position of each row in ascending order of `column`, computed
+    without gathering the rows into one task.
 
-    The distinct values of a facet form a small vocabulary, so the rank is a
-    window over that vocabulary only.
+    The rows are range-partitioned and sorted; each partition's row count (one
+    number per partition) gives its offset, and positions are numbered within
+    the partitions. A facet such as a file path can have as many values as
+    there are files, so a single unpartitioned window would not scale.
     """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    # materialised once in the shared checkpoint folder, so the counts and the
+    # numbering below see the same partitions
+    tagged = (df.repartitionByRange(column).sortWithinPartitions(column)
+              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
+    counts = sorted((r["_part"], r["n"]) for r in
+                    tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets.append((part, total))
+        total += n
+    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
+    within = Window.partitionBy("_part").orderBy(column)
+    return (tagged.join(F.broadcast(offset_table), "_part")
+            .withColumn(out, (F.row_number().over(within) + F.col("_offset")).cast("int"))
+            .drop("_part", "_offset"))
+
+
+def distinct_values(catalog: DataFrame, facet: str) -> DataFrame:
+    """Sorted distinct values of one facet with their 1-based rank (text order)."""
     values = catalog.select(F.col(facet).alias("value")).distinct()
-    return values.withColumn("rank", F.row_number().over(Window.orderBy("value")).cast("int"))
+    return global_rank(values, "value")
 
 
 def latest_version(catalog: DataFrame, group: Sequence[str]) -> DataFrame:

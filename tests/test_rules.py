@@ -239,3 +239,12 @@ def test_normalize_grid_renames_and_wraps(spark):
                                  "j int, i int, xt_ocean double, yt_ocean double, st_ocean double")
     got = normalize_grid(rows, depth_factor=100.0).orderBy("i").collect()
     assert [(r["lon"], r["lat"], r["lev"]) for r in got] == [(80.0, 10.0, 500.0), (10.0, 11.0, 50.0)]
+
+
+def test_global_rank_numbers_values_across_partitions(spark):
+    import random
+    rng = random.Random(7)
+    values = sorted({"".join(rng.choice("abcdefgh_/0123") for _ in range(12)) for _ in range(3000)})
+    df = spark.createDataFrame([(v,) for v in reversed(values)], "value string").repartition(13)
+    got = {r["value"]: r["rank"] for r in cat.global_rank(df, "value").collect()}
+    assert got == {v: n + 1 for n, v in enumerate(values)}
