@@ -96,6 +96,7 @@ def decades_for_window(inventory: DataFrame, requests: DataFrame, source_id: str
 
 
 def decades_for_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decade archive files overlapping each example window, and whether each exists."""
     requests = spark.createDataFrame(EXAMPLE_REQUESTS, "year_start int, num_years int")
     if any(n < 1 for _, n in EXAMPLE_REQUESTS):
         raise ValueError("a window needs at least one year")

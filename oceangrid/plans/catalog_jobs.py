@@ -388,6 +388,7 @@ def static_fields(cmip6: DataFrame, cmip5: DataFrame) -> DataFrame:
 
 
 def static_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell-area and cell-volume files of every member of both catalogs."""
     return static_fields(_catalog(spark, tables_dir), read_table(spark, tables_dir, "cmip5_catalog"))
 
 
@@ -425,6 +426,7 @@ def catalog_availability_report(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_availability_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model, experiment and variable: members in numeric order and time ranges."""
     out = catalog_availability_report(_catalog(spark, tables_dir))
     return out.select("source_id", "experiment_id", "variable_id", "n_members", "members", "time_ranges")
 

@@ -37,6 +37,7 @@ def scan_latest(spark: SparkSession, tables_dir: str, filters: dict) -> DataFram
 
 
 def scan_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field rows of three historical members in their newest version."""
     rows = scan_latest(spark, tables_dir, EXAMPLE_SELECTION)
     return rows.select(*RUN_KEYS, "version", "year", "month", "k", "j", "i", "calendar", *FIELD_VARIABLES)
 
@@ -93,6 +94,7 @@ def mld_series_export(spark: SparkSession, tables_dir: str, source_id: str, tile
 
 
 def mld_series_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole mixed-layer series of the model rewritten in 2 x 2 tiles."""
     back = mld_series_export(spark, tables_dir, DEFAULT_MODEL, 2, 2, scratch_dir(spark, "mld-tiles"))
     return back.select("experiment_id", "member_id", "tile_j", "tile_i", "j", "i", "year", "month",
                        "t_idx", "mlotst")

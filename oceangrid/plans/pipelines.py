@@ -216,6 +216,7 @@ def multimodel_mean_state(spark: SparkSession, tables_dir: str, experiment_id: s
 
 
 def multimodel_mean_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transport means of 2010-2019 for every historical model and member the catalog lists."""
     out, _ = multimodel_mean_state(spark, tables_dir, "historical", 2010, 10)
     return out
 

@@ -405,6 +405,7 @@ def normalize_grid(grid: DataFrame, depth_factor: float = 1.0,
 
 
 def normalize_grid_job(spark: SparkSession, tables_dir: str, depth_factor: float = 1.0) -> DataFrame:
+    """Model geometry on common conventions: longitudes in [0, 360), depth in metres."""
     out = normalize_grid(read_table(spark, tables_dir, "grid_cells"), depth_factor)
     return out.select("source_id", "k", "j", "i", "lev", "lon", "lat",
                       "lon_v0", "lon_v1", "lon_v2", "lon_v3",

@@ -90,6 +90,7 @@ def wind_monthly_stream(spark: SparkSession, tables_dir: str, state_dir: str, re
 
 
 def wind_monthly_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean squared wind per cell, from a stream of 3-hourly samples."""
     base = scratch_dir(spark, "wind-stream")
     wind_monthly_stream(spark, tables_dir, f"{base}/state", f"{base}/result")
     return spark.read.parquet(f"{base}/result").select("month_end", "j", "i", "u2", "n")
@@ -144,6 +145,7 @@ def running_means(sums: DataFrame) -> DataFrame:
 
 
 def field_running_mean_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running day-weighted means of every run's newest version, from a stream of field rows."""
     base = scratch_dir(spark, "field-stream")
     field_running_mean_stream(spark, tables_dir, f"{base}/state", f"{base}/result")
     return running_means(spark.read.parquet(f"{base}/result"))
@@ -201,6 +203,7 @@ def archive_status(spark: SparkSession, source_id: str, n_members: int, present:
 
 def inventory_audit_stream_job(spark: SparkSession, tables_dir: str,
                                source_id: str = "KELP-ESM1-0", n_members: int = 40) -> DataFrame:
+    """Decade-archive completeness per member, from a stream of product listings."""
     base = scratch_dir(spark, "inventory-stream")
     inventory_audit_stream(spark, tables_dir, source_id, n_members, f"{base}/state", f"{base}/result")
     try:
