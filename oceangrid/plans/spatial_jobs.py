@@ -132,6 +132,31 @@ def overturning_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 PSI_COLUMNS = ["psi", "psi_gm", "psi_tot"]
 
 
+def overturning_time_mean(psi: DataFrame) -> DataFrame:
+    """Whole-run day-weighted mean of psi, psi_gm and psi_tot per (k, j).
+
+    Rows are grouped by run and water cell (k, j), a small group (the run's
+    months), and combine partially before the shuffle."""
+    rows = psi.withColumn("w", cal.gregorian_days_in_month("year", "month"))
+    return tm.time_mean_weighted(rows, ["run_name", "k", "j"], PSI_COLUMNS)
+
+
+def overturning_time_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-mean overturning streamfunction of every raw run."""
+    out = overturning_time_mean(overturning(transport_rows(spark, tables_dir)))
+    return out.select("run_name", "k", "j", *PSI_COLUMNS)
+
+
+OVERTURNING_TIME_MEAN_SQL = f"""
+WITH {_PSI_CTE},
+p AS (SELECT *, psi + coalesce(psi_gm, 0.0) AS psi_tot, day(last_day(make_date(year, month, 1))) AS w FROM psi)
+SELECT run_name, k, j, sum(psi * w) / sum(w) AS psi,
+       sum(psi_gm * w) / sum(CASE WHEN psi_gm IS NOT NULL THEN w END) AS psi_gm,
+       sum(psi_tot * w) / sum(w) AS psi_tot
+FROM p GROUP BY run_name, k, j
+"""
+
+
 def overturning_summaries(psi: DataFrame) -> DataFrame:
     """Yearly means, whole-run mean and trailing 12- and 120-month means of psi_tot.
 
