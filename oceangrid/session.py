@@ -31,9 +31,7 @@ def get_session(master: str | None = None, app_name: str = "oceangrid",
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    return spark
+    return builder.getOrCreate()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -45,7 +45,6 @@ def upsert(spark: SparkSession, changed: DataFrame, target: str, keys: Sequence[
     rows are read, the changed keys replaced, and the result checkpointed to
     cut its lineage from the files it is about to overwrite.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     checkpoint_dir(spark)
     try:
         current = spark.read.parquet(target)
@@ -57,7 +56,8 @@ def upsert(spark: SparkSession, changed: DataFrame, target: str, keys: Sequence[
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
         merged = changed
-    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(target))
 
 
 def run_until_caught_up(query_df: DataFrame, checkpoint: str, on_batch: Callable,

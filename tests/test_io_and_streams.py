@@ -66,6 +66,15 @@ def test_block_with_wrong_length_fails(spark):
 
 
 def test_rewriting_one_product_keeps_the_others(spark, workdir):
+    # the writer must not depend on the session's default overwrite mode
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        _rewrite_one_product(spark, workdir)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def _rewrite_one_product(spark, workdir):
     schema = "source_id string, experiment_id string, member_id string, window string, variable string, " \
              "k int, value double"
     first = spark.createDataFrame([("S", "h", "r1", "w", "umo", 0, 1.0), ("S", "h", "r2", "w", "umo", 0, 2.0)],
