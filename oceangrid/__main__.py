@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = get_session(args.master)
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -50,7 +50,7 @@ def open_catalog(spark: SparkSession, source: str, fmt: str = "parquet",
     valid = cat.valid_catalog_row()
     bad = rows.where(~valid)
     target = quarantine_dir or scratch_dir(spark, "catalog-quarantine")
-    bad.write.mode("overwrite").parquet(target)
+    bad.write.mode("errorifexists").parquet(target)
     counts = rows.agg(F.count(F.lit(1)).alias("n"),
                       F.count_if(~valid).alias("bad")).first()
     clean = rows.where(valid).distinct()
@@ -470,7 +470,7 @@ def runs_for_matrices_report_job(spark: SparkSession, tables_dir: str,
                                    model_pattern)
     target = out_dir or scratch_dir(spark, "runs-for-matrices")
     # A report is one small file; values are written exactly, spaces included.
-    (out.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
+    (out.coalesce(1).write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(target))
     return spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(

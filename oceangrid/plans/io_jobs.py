@@ -89,7 +89,8 @@ def mld_series_export(spark: SparkSession, tables_dir: str, source_id: str, tile
            .withColumn("tile_i", F.floor(F.col("i") / tile_i).cast("int")))
     (out.repartition("tile_j", "tile_i")
      .sortWithinPartitions("tile_j", "tile_i", "j", "i", "t_idx", "experiment_id", "member_id")
-     .write.mode("overwrite").partitionBy("tile_j", "tile_i").parquet(target))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("tile_j", "tile_i").parquet(target))
     return spark.read.parquet(target)
 
 

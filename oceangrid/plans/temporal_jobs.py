@@ -393,7 +393,8 @@ def wind_squared_monthly_job(spark: SparkSession, tables_dir: str,
     out = grid.join(monthly, ["month_end", "j", "i"], "left").select("month_end", "j", "i", "u2")
     target = out_dir or scratch_dir(spark, "wind_squared_monthly")
     (out.withColumn("year", F.year("month_end"))
-     .write.mode("overwrite").partitionBy("year").parquet(target))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(target))
     return spark.read.parquet(target).select("month_end", "j", "i", "u2")
 
 
