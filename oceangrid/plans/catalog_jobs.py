@@ -42,9 +42,10 @@ def open_catalog(spark: SparkSession, source: str, fmt: str = "parquet",
     """
     schema = SCHEMAS["file_catalog"]
     if fmt == "json":
-        desc = spark.read.option("multiLine", True).json(source).first()
+        desc = spark.read.option("multiLine", True).json(source).first().asDict()
         source = desc["catalog_file"]
-        fmt = "csv" if source.endswith(".csv") or source.endswith(".csv.gz") else "parquet"
+        name = source.rstrip("/")
+        fmt = desc.get("format") or ("csv" if name.endswith((".csv", ".csv.gz")) else "parquet")
     reader = spark.read.schema(schema)
     rows = reader.option("header", True).csv(source) if fmt == "csv" else reader.parquet(source)
     valid = cat.valid_catalog_row()

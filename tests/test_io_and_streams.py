@@ -185,3 +185,20 @@ def test_field_stream_replaces_an_older_version(spark, odd_dir, workdir):
     got = st.running_means(spark.read.parquet(os.path.join(workdir, "result")))
     ok, msg = compare(got, st.FIELD_RUNNING_MEAN_STREAM_SQL, odd_dir)
     assert ok, msg
+
+
+def test_catalog_opens_from_a_json_descriptor_naming_a_csv(spark, workdir):
+    import json
+    # made-up catalog rows for the test, one of them repeated
+    rows = [("/x/a.nc", "S", "h", "r1", "Omon", "umo", "gn", "v2", "200001-200912", "mon", "ocean", "nc"),
+            ("/x/a.nc", "S", "h", "r1", "Omon", "umo", "gn", "v2", "200001-200912", "mon", "ocean", "nc"),
+            ("/x/b.nc", "S", "h", "r2", "Ofx", "areacello", "gn", "v1", "na", "fx", "ocean", "nc")]
+    csv_dir = os.path.join(workdir, "rows.csv")
+    spark.createDataFrame(rows, SCHEMAS["file_catalog"]).coalesce(1).write.option("header", True).csv(csv_dir)
+    descriptor = os.path.join(workdir, "catalog.json")
+    with open(descriptor, "w") as fh:
+        json.dump({"catalog_file": csv_dir + "/", "id": "test-catalog"}, fh)
+    clean, status = open_catalog(spark, descriptor, fmt="json",
+                                 quarantine_dir=os.path.join(workdir, "quarantine"))
+    assert sorted(r["path"] for r in clean.collect()) == ["/x/a.nc", "/x/b.nc"]
+    assert (status["rows_read"], status["malformed"], status["repeats_removed"]) == (3, 0, 1)
