@@ -14,7 +14,7 @@ import sys
 
 from oceangrid.plans import (archive_jobs, audit_jobs, catalog_jobs, ensemble_jobs, io_jobs,
                              pipelines, spatial_jobs, temporal_jobs)
-from oceangrid.session import get_session
+from oceangrid.session import get_session, size_shuffles
 from oceangrid.streaming import jobs as streaming_jobs
 
 MODULES = [temporal_jobs, spatial_jobs, catalog_jobs, ensemble_jobs, archive_jobs, audit_jobs,
@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.tables_dir:
         parser.error("give a job from --list and the folder of input tables")
     spark = get_session(args.master)
+    size_shuffles(spark, args.tables_dir)
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

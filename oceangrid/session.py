@@ -62,3 +62,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="oceangrid-"))
         base = sc.getCheckpointDir()
     return base
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under `path`, from the file system's
+    content summary (metadata only; no file is opened)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def size_shuffles(spark: SparkSession, tables_dir: str, target_bytes: int = 256 << 20,
+                  minimum: int = 8) -> int:
+    """Set the shuffle partition count from the input size.
+
+    Adaptive execution merges small shuffle partitions but never splits a
+    partition that is too large (except for skewed joins), so the starting
+    count must match the data: about one partition per `target_bytes` of
+    input. The count is only ever raised, never lowered below the session's.
+    """
+    wanted = max(minimum, -(-input_bytes(spark, tables_dir) // target_bytes))
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    return max(wanted, current)

@@ -42,3 +42,15 @@ def test_cell_reduction_shuffles_the_field_once(spark, mid_dir):
         assert "SortAggregate" not in text
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_shuffle_count_follows_input_size(spark, mid_dir):
+    from oceangrid.session import input_bytes, size_shuffles
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        n = size_shuffles(spark, mid_dir, target_bytes=1 << 20)
+        assert n == max(8, -(-input_bytes(spark, mid_dir) // (1 << 20)))
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
