@@ -10,21 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Calendars whose month lengths this engine knows.
-SUPPORTED_CALENDARS = ("proleptic_gregorian", "noleap")
-
 # Days in January .. December of a non-leap year.
 MONTH_DAYS = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
-# Meteorological seasons: December stays in its own year.
-SEASON_OF_MONTH = {12: "DJF", 1: "DJF", 2: "DJF", 3: "MAM", 4: "MAM", 5: "MAM",
-                   6: "JJA", 7: "JJA", 8: "JJA", 9: "SON", 10: "SON", 11: "SON"}
+# Meteorological seasons in calendar order; December stays in its own year.
 SEASONS = ["DJF", "MAM", "JJA", "SON"]
 
-# English month abbreviations used in window labels such as Jan1990-Dec1999.
-MONTH_ABBR = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
-              "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -67,11 +58,7 @@ def window_label(first_year: int, n_years: int) -> str:
     return f"{first_year:04d}-{first_year + n_years - 1:04d}"
 
 
-def month_span_label(first_year: int, n_years: int = 10) -> str:
-    """Product-tree folder label such as Jan1990-Dec1999."""
-    return f"Jan{first_year:04d}-Dec{first_year + n_years - 1:04d}"
-
-
 def month_span_label_col(first_year) -> Column:
+    """Product-tree folder label of a ten-year window, such as Jan1990-Dec1999."""
     y = _col(first_year)
     return F.format_string("Jan%04d-Dec%04d", y, y + F.lit(9))

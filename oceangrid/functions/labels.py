@@ -10,12 +10,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def nan_to_null(c) -> Column:
-    """NaN means land or missing, exactly like NULL; keep the stored type."""
-    col = _col(c)
-    return F.when(F.isnan(col), F.lit(None)).otherwise(col)
-
-
 def with_nan_as_null(df, columns):
     """Replace NaN by NULL in the given columns, keeping names and types."""
     return df.withColumns({c: F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c))

@@ -90,10 +90,6 @@ WHERE coalesce(length(path) > 0, false) AND coalesce(regexp_full_match(version,
 
 # ---------------------------------------------------------------------- search
 
-EXAMPLE_SEARCH = {"experiment_id": "historical", "table_id": "Omon",
-                  "variable_id": ["umo", "vmo", "thetao"]}
-
-
 def catalog_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly historical files of umo, vmo or thetao, as two chained searches."""
     first = cat.search(_catalog(spark, tables_dir), {"experiment_id": "historical",

@@ -13,10 +13,6 @@ DAYS_IN_MONTH_SQL = (
 )
 
 
-def days_sql(y: str = "year", m: str = "month", cal: str = "calendar") -> str:
-    return DAYS_IN_MONTH_SQL.format(y=y, m=m, cal=cal)
-
-
 def nan_null(c: str) -> str:
     """NaN as NULL. Written as 'neither finite nor infinite' so that every NaN
     bit pattern is caught, not only the canonical one."""
