@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 
 from oceangrid.operators import audit as au
 from oceangrid.plans.sql_fragments import CLEAN_FIELD_CTE, FIELD_VALUES, nan_null
-from oceangrid.sources.fields import field_rows, run_table
+from oceangrid.sources.fields import distinct_per_cell, field_rows, run_table
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, read_table
 
 DEFAULT_MODEL = "KELP-ESM1-0"
@@ -210,8 +210,8 @@ def cross_source_check(rows: DataFrame) -> DataFrame:
     two = keep.groupBy(*RUN_KEYS).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 2)
     keep = keep.join(two.select(*RUN_KEYS), RUN_KEYS, "left_semi")
     cell = [*RUN_KEYS, *STEP_KEYS]
-    ranked = rows.join(run_table(keep), [*RUN_KEYS, "version"]).drop("version", "calendar") \
-        .repartition(*cell).distinct()
+    ranked = distinct_per_cell(rows.join(run_table(keep), [*RUN_KEYS, "version"])
+                               .drop("version", "calendar"), cell, [*cell, "_rank"])
     a = ranked.where(F.col("_rank") == 1).select(*cell, *[F.col(v).alias(f"a_{v}") for v in FIELD_VARIABLES])
     b = ranked.where(F.col("_rank") == 2).select(*cell, *[F.col(v).alias(f"b_{v}") for v in FIELD_VARIABLES])
     pairs = a.join(b, cell)

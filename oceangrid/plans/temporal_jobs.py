@@ -317,7 +317,7 @@ def wind_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """3-hourly wind, NaN as NULL, exact repeats once (copies share (ts, j, i))."""
     from oceangrid.functions.labels import with_nan_as_null
     rows = with_nan_as_null(read_table(spark, tables_dir, "wind_3h"), ["uas", "vas"])
-    return rows.repartition("j", "i").dropDuplicates(["ts", "j", "i"])
+    return distinct_per_cell(rows, ["j", "i"], ["ts", "j", "i"])
 
 
 def month_grid(spark: SparkSession, cells: DataFrame, ts_bounds: tuple) -> DataFrame:

@@ -97,19 +97,24 @@ def field_rows(spark: SparkSession, tables_dir: str, *,
 
 def distinct_per_cell(rows: DataFrame, cell_keys: Sequence[str],
                       row_keys: Sequence[str]) -> DataFrame:
-    """Drop repeated rows, partitioned on `cell_keys` so that a following
-    aggregate grouped by `cell_keys` needs no further shuffle.
-
-    Rows equal in `row_keys` are exact copies, so a distinct over all columns
-    removes the same rows; unlike keeping the first of each key, it needs no
-    aggregation buffer for text columns and so stays a hash aggregate instead
-    of falling back to a sort. `cell_keys` must be a subset of `row_keys` and
-    fine-grained (one cell holds only its own time steps).
+    """Drop repeated rows with one shuffle, leaving the rows partitioned on
+    `cell_keys` so that a following aggregate grouped by them (or by more
+    columns) needs no further shuffle.
+
+    Rows equal in `row_keys` are exact copies. Each cell's distinct rows are
+    gathered as a set: the set is built partially in every task before the
+    shuffle, so copies collapse where they are read and even a group of copies
+    holding a large share of all rows never reaches one task whole. A cell's
+    set holds only its own time steps. `cell_keys` must be a subset of
+    `row_keys`.
     """
     missing = set(cell_keys) - set(row_keys)
     if missing:
         raise ValueError(f"cell keys {sorted(missing)} are not part of the row keys")
-    return rows.repartition(*cell_keys).distinct()
+    others = [c for c in rows.columns if c not in set(cell_keys)]
+    packed = rows.groupBy(*cell_keys).agg(F.collect_set(F.struct(*others)).alias("_rows"))
+    return (packed.select(*cell_keys, F.explode("_rows").alias("_row"))
+            .select(*cell_keys, *[F.col("_row")[c].alias(c) for c in others]))
 
 
 FIELD_ROW_KEYS = [*RUN_KEYS, "version", "year", "month", "k", "j", "i"]
