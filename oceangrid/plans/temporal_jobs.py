@@ -183,7 +183,7 @@ SELECT {RUN}, j, i, avg(m) AS value FROM ym GROUP BY ALL
 
 # ------------------------------------------------------------------- climatologies
 
-def _period_job(spark, tables_dir, variable, period, first_year=None, n_years=None):
+def _period_means(spark, tables_dir, variable, period, first_year=None, n_years=None):
     raw = field_rows(spark, tables_dir, variables=[variable], first_year=first_year, n_years=n_years)
     rows = distinct_per_cell(raw, FIELD_CELL_KEYS, FIELD_ROW_KEYS)
     # the axis comes from the rows before de-duplication (same steps), so it is
@@ -195,7 +195,7 @@ def _period_job(spark, tables_dir, variable, period, first_year=None, n_years=No
 
 def yearly_means_job(spark: SparkSession, tables_dir: str, variable: str = "vmo") -> DataFrame:
     """Day-weighted mean per calendar year and cell; gaps count as zero."""
-    out = _period_job(spark, tables_dir, variable, "year")
+    out = _period_means(spark, tables_dir, variable, "year")
     return out.select(*RUN_KEYS, F.col("period").alias("year"), "k", "j", "i",
                       F.col(variable).alias("value"))
 
@@ -214,7 +214,7 @@ FROM s JOIN ax USING ({RUN}, year)
 def month_climatology_job(spark: SparkSession, tables_dir: str, variable: str = "thetao",
                           first_year: int | None = None, n_years: int | None = None) -> DataFrame:
     """Day-weighted mean per calendar month with the mean month length."""
-    out = _period_job(spark, tables_dir, variable, "month", first_year, n_years)
+    out = _period_means(spark, tables_dir, variable, "month", first_year, n_years)
     return out.select(*RUN_KEYS, F.col("period").alias("month"), "k", "j", "i",
                       F.col(variable).alias("value"), "mean_days_in_month")
 
@@ -234,7 +234,7 @@ FROM s JOIN ax USING ({RUN}, month)
 def season_climatology_job(spark: SparkSession, tables_dir: str, variable: str = "so",
                            first_year: int | None = None, n_years: int | None = None) -> DataFrame:
     """Day-weighted mean per season (DJF, MAM, JJA, SON) with the mean month length."""
-    out = _period_job(spark, tables_dir, variable, "season", first_year, n_years)
+    out = _period_means(spark, tables_dir, variable, "season", first_year, n_years)
     return out.select(*RUN_KEYS, F.col("period").alias("season"), "k", "j", "i",
                       F.col(variable).alias("value"), "mean_days_in_month")
 
