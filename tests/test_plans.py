@@ -54,3 +54,17 @@ def test_shuffle_count_follows_input_size(spark, mid_dir):
         assert int(spark.conf.get("spark.sql.shuffle.partitions")) == n
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_run_keyed_tables_are_broadcast_whatever_their_estimate(spark, mid_dir):
+    # with automatic broadcasts off, as when a huge input inflates the size
+    # estimates, the newest-version table must still be broadcast rather than
+    # shuffling the field by run
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_of(temporal_jobs.time_mean_weighted_job(spark, mid_dir))
+        assert "BroadcastHashJoin LeftSemi" in text
+        assert "SortMergeJoin" not in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
