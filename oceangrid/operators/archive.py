@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oceangrid.functions.labels import (label_from_member, member_id_from_label,
                                         member_number_from_id, member_number_from_label)
+from oceangrid.operators.joins import broadcast_if_small
 from oceangrid.operators.products import write_products
 
 ARCHIVE_KEYS = ["experiment_id", "member", "variable", "decade"]
@@ -97,11 +98,11 @@ def archive_by_decade(spark: SparkSession, rows: DataFrame, variables: Sequence[
     skipped, so a rerun writes only what is missing; dynamic partition
     overwrite leaves every other member's products untouched.
     """
-    # one row per member and decade: small, so it is broadcast to the raw rows
+    # one row per member and decade: broadcast to the raw rows once measured
     done = complete_decades(rows, ["source_id", "experiment_id", "member"]).where(
         (F.col("decade") >= first_decade) & (F.col("decade") < end_decade))
     sel = (rows.withColumn("decade", decade_of("year"))
-           .join(F.broadcast(done.select("source_id", "experiment_id", "member", "decade")),
+           .join(broadcast_if_small(done.select("source_id", "experiment_id", "member", "decade")),
                  ["source_id", "experiment_id", "member", "decade"], "left_semi")
            .where(F.col("year").between(decade_first_year("experiment_id", "decade"),
                                         decade_last_year("experiment_id", "decade"))))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from oceangrid.operators.joins import broadcast_if_small
+
 
 def _dbl(c):
     return (F.col(c) if isinstance(c, str) else c).cast("double")
@@ -33,9 +35,10 @@ def dense_levels(z: DataFrame, run_key: str, time_keys: Sequence[str],
     steps = z.select(run_key, *time_keys).distinct()
     rows_j = z.select(run_key, "j").distinct()
     top = z.groupBy(run_key).agg(F.max("k").alias("_kmax"))
-    # rows and level counts per run are small and broadcast; the steps stay
-    # spread over the tasks of their distinct, so the grid is built in parallel
-    grid = (steps.join(F.broadcast(rows_j), run_key).join(F.broadcast(top), run_key)
+    # rows and level counts per run are small and broadcast once measured; the
+    # steps stay spread over the tasks of their distinct, so the grid is built
+    # in parallel. `z` should be materialised: it is read four times.
+    grid = (steps.join(broadcast_if_small(rows_j), run_key).join(broadcast_if_small(top), run_key)
             .withColumn("k", F.explode(F.sequence(F.lit(0), F.col("_kmax")))).drop("_kmax"))
     filled = grid.join(z, [run_key, *time_keys, "k", "j"], "left")
     return filled.select(run_key, *time_keys, "k", "j",
@@ -95,8 +98,8 @@ def align_by_position(a: DataFrame, b: DataFrame, dims: Sequence[str],
     b_axes = {d: axis_positions(b, d, f"{d}_pos") for d in dims}
     pa, pb = a, b
     for d in dims:
-        pa = pa.join(F.broadcast(a_axes[d]), d)
-        pb = pb.join(F.broadcast(b_axes[d]), d)
+        pa = pa.join(broadcast_if_small(a_axes[d]), d)
+        pb = pb.join(broadcast_if_small(b_axes[d]), d)
     pos = [f"{d}_pos" for d in dims]
     pa = pa.select(*pos, _dbl(a_value).alias("a"))
     pb = pb.select(*pos, _dbl(b_value).alias("b"))

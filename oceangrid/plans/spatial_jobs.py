@@ -19,7 +19,8 @@ from oceangrid.operators import temporal as tm
 from oceangrid.plans.sql_fragments import CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, nan_null
 from oceangrid.operators.products import (read_products_wide, write_columns_as_products,
                                           write_products)
-from oceangrid.session import scratch_dir
+from oceangrid.operators.joins import broadcast_if_small
+from oceangrid.session import checkpoint_dir, scratch_dir
 from oceangrid.sources.fields import (FIELD_ROW_KEYS, SURFACE_ROW_KEYS, distinct_per_cell,
                                       field_rows, surface_rows)
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, read_table
@@ -74,11 +75,16 @@ def overturning(rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("ty_trans_rho").cast("double")), F.lit(0.0)).alias("ty_trans_rho"),
         F.coalesce(F.sum(F.col("ty_trans_rho_gm").cast("double")), F.lit(0.0)).alias("ty_trans_rho_gm"),
         F.count("ty_trans_rho_gm").alias("_n_gm"))
+    # the zonal sum (longitude summed away) is read by the grid builder, the
+    # per-run tables and the fill join: materialised once, the transport is
+    # scanned once
+    checkpoint_dir(rows.sparkSession)
+    z = z.checkpoint(eager=True)
     has_gm = z.groupBy("run_name").agg((F.sum("_n_gm") > 0).alias("_has_gm"))
     z = z.drop("_n_gm")
     dense = sp.dense_levels(z, "run_name", TIME, ["ty_trans_rho", "ty_trans_rho_gm"])
     psi = sp.streamfunction(dense, ["run_name", *TIME, "j"], "ty_trans_rho")
-    psi = psi.join(F.broadcast(has_gm), "run_name")
+    psi = psi.join(broadcast_if_small(has_gm), "run_name")
     psi_gm = F.when(F.col("_has_gm"), F.col("ty_trans_rho_gm"))
     return psi.select(*ZKEYS, "psi", psi_gm.alias("psi_gm"),
                       (F.col("psi") + F.coalesce(psi_gm, F.lit(0.0))).alias("psi_tot"))
@@ -87,7 +93,8 @@ def overturning(rows: DataFrame) -> DataFrame:
 def streamfunction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running sum of the zonal transport over density classes minus the total."""
     rows = transport_rows(spark, tables_dir)
-    z = sp.zonal_sum(rows, ZKEYS, ["ty_trans_rho"])
+    checkpoint_dir(spark)
+    z = sp.zonal_sum(rows, ZKEYS, ["ty_trans_rho"]).checkpoint(eager=True)
     dense = sp.dense_levels(z, "run_name", TIME, ["ty_trans_rho"])
     return sp.streamfunction(dense, ["run_name", *TIME, "j"], "ty_trans_rho").select(*ZKEYS, "psi")
 
@@ -173,7 +180,7 @@ def overturning_summaries(psi: DataFrame) -> DataFrame:
     num = F.sum(F.col("psi_tot") * F.col("w"))
     yearly_w = axis.groupBy("run_name", "year").agg(F.sum("w").alias("_wt"))
     yearly = (rows.groupBy("run_name", "year", "k", "j").agg(F.coalesce(num, F.lit(0.0)).alias("_n"))
-              .join(F.broadcast(yearly_w), ["run_name", "year"])
+              .join(broadcast_if_small(yearly_w), ["run_name", "year"])
               .select("run_name", F.lit("yearly").alias("product"), "year",
                       F.lit(None).cast("int").alias("month"), "k", "j",
                       (F.col("_n") / F.col("_wt")).alias("value")))
@@ -471,6 +478,7 @@ def select_index(rows: DataFrame, n: int) -> DataFrame:
     steps = rows.select("year", "month").distinct().withColumn(
         "_pos", F.row_number().over(Window.orderBy("year", "month")) - 1)
     chosen = steps.where(F.col("_pos") == n).select("year", "month")
+    # at most one row (the step at position n), so broadcasting it is always safe
     picked = rows.join(F.broadcast(chosen), ["year", "month"], "left_semi")
     return picked.select("k", "j", "i", *FIELD_VARIABLES).distinct()
 
@@ -502,7 +510,7 @@ def select_nearest(axis: DataFrame, targets: list[float], value: str = "lev") ->
     t = spark.createDataFrame([(float(x),) for x in sorted(set(targets))], "target double")
     cond = ((F.col("_lo").isNull() | (F.col("target") >= F.col("_lo")))
             & (F.col("_hi").isNull() | (F.col("target") < F.col("_hi"))))
-    return t.join(F.broadcast(bounds), cond, "inner")
+    return t.join(broadcast_if_small(bounds), cond, "inner")
 
 
 EXAMPLE_TARGETS = [0.0, 10.0, 20.0, 50.0, 100.0, 1000.0]

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoint files of tables no longer referenced are removed
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # streaming state (de-duplication keys, running sums) lives on local disk
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -2,9 +2,9 @@
 
 The newest version is taken per run from a per-run aggregate (partial
 aggregation, so a run holding a third of all rows costs one small group per
-task) and applied with a semi join. Adaptive execution broadcasts that one-row-
-per-run table when its measured size is under the broadcast threshold and
-falls back to a shuffled join otherwise.
+task) and applied with a semi join. That one-row-per-run table is measured
+once materialised and broadcast only under a size bound; beyond it the join
+is shuffled, with adaptive skew-join splitting.
 
 Repeated rows are removed *inside* the reduction that follows: the rows are
 hash-partitioned once on the cells being reduced, and both the de-duplication
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from oceangrid.functions.labels import with_nan_as_null
+from oceangrid.operators.joins import broadcast_if_small
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, read_table
 
 
@@ -43,14 +44,16 @@ def year_window(first_year: int | None, n_years: int | None, year_col: str = "ye
 
 
 def run_table(df: DataFrame) -> DataFrame:
-    """Mark a table keyed by run, member or product for broadcasting.
+    """A table keyed by run, member or product, broadcast if measured small.
 
     Such tables have as many rows as the catalog has runs (or products),
     never as many as the field has cells, so sending them to every task is
     cheap; joining them by a shuffle instead would move the whole field by
-    run and put a run that holds a third of all rows into one task.
+    run and put a run that holds a third of all rows into one task. The size
+    is checked (see `oceangrid.operators.joins`), with a shuffled join beyond
+    the bound.
     """
-    return F.broadcast(df)
+    return broadcast_if_small(df)
 
 
 def latest_version_rows(rows: DataFrame, versions_of: DataFrame,

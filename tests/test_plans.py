@@ -68,3 +68,23 @@ def test_run_keyed_tables_are_broadcast_whatever_their_estimate(spark, mid_dir):
         assert "SortMergeJoin" not in text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_small_tables_are_broadcast_only_under_their_size_bound(spark, mid_dir):
+    from oceangrid.operators.joins import broadcast_if_small
+    from oceangrid.sources.fields import newest_versions
+    from oceangrid.sources.tables import RUN_KEYS, read_table
+    rows = read_table(spark, mid_dir, "field_monthly").select(*RUN_KEYS, "version", "k")
+    newest = newest_versions(rows)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = rows.join(broadcast_if_small(newest), [*RUN_KEYS, "version"], "left_semi")
+        # a bound of one byte admits no row, so the join must be shuffled
+        large = rows.join(broadcast_if_small(newest, max_bytes=1), [*RUN_KEYS, "version"], "left_semi")
+        assert "BroadcastHashJoin LeftSemi" in plan_of(small)
+        assert "BroadcastHashJoin" not in plan_of(large) and "SortMergeJoin" in plan_of(large)
+        assert sorted(small.collect()) == sorted(large.collect())
+        assert small.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
