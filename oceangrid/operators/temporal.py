@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from oceangrid.functions import calendar as cal
+from oceangrid.operators.joins import broadcast_if_small
 
 
 def _dbl(c: str):
@@ -144,7 +145,8 @@ def period_means(rows: DataFrame, axis: DataFrame, run_keys: Sequence[str],
     `period` is 'year', 'month' or 'season'. The result has a column `period`
     (year and month as integers, season as text) and `mean_days_in_month`.
     The per-run axis totals are tiny (runs x periods) and are joined to the
-    per-cell sums after the aggregate, never to the raw field.
+    per-cell sums after the aggregate, never to the raw field; they are
+    broadcast once measured, so the cell sums are not shuffled again by run.
     """
     pcol = {"year": F.col("year"), "month": F.col("month"), "season": cal.season()}[period]
     sums = (rows.withColumn("period", pcol)
@@ -155,7 +157,7 @@ def period_means(rows: DataFrame, axis: DataFrame, run_keys: Sequence[str],
               .groupBy(*run_keys, "period")
               .agg(F.sum("days_in_month").cast("double").alias("_w_total"),
                    F.avg("days_in_month").alias("mean_days_in_month")))
-    out = sums.join(totals, on=[*run_keys, "period"], how="inner")
+    out = sums.join(broadcast_if_small(totals), on=[*run_keys, "period"], how="inner")
     return out.select(*cell_keys, "period",
                       *[(F.col(v) / F.col("_w_total")).alias(v) for v in values],
                       "mean_days_in_month")
