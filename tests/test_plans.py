@@ -88,3 +88,16 @@ def test_small_tables_are_broadcast_only_under_their_size_bound(spark, mid_dir):
         assert small.count() > 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_period_totals_are_broadcast_whatever_their_estimate(spark, mid_dir):
+    # the per-run month totals must reach the per-cell sums by broadcast, not by
+    # shuffling the cell sums again by run
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_of(temporal_jobs.month_climatology_job(spark, mid_dir))
+        assert "BroadcastHashJoin Inner" in text
+        assert "SortMergeJoin" not in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
