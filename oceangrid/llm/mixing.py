@@ -69,19 +69,21 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
 def walk(chance: np.ndarray, size: np.ndarray, draws: np.random.Generator, land: bool) -> np.ndarray:
     """Move the chances to 0 or 1, keeping their sum and their sum weighted by size.
 
-    At most two stay between 0 and 1; with `land` those are settled too, first
-    at the cost of the size total, then by one draw.
+    At most two stay between 0 and 1. With `land` those are settled too: one
+    is traded for the other, the last is drawn, and `exchange` then makes up
+    for the words that this cost.
     """
-    chance = chance.tolist()
-    size = size.tolist()
-    waiting = [k for k in range(len(chance) - 1, -1, -1) if 0.0 < chance[k] < 1.0]
+    goal = float(chance @ size)
+    open_units = np.flatnonzero((chance > 0) & (chance < 1))
+    chance, sizes = chance.tolist(), size.tolist()
+    waiting = open_units[::-1].tolist()
     coins = iter(draws.random(2 * len(waiting) + 4).tolist())
     pool: list[int] = []
     while True:
         while len(pool) < 3 and waiting:
             pool.append(waiting.pop())
         if len(pool) == 3:
-            a, b, c = (size[k] for k in pool)
+            a, b, c = (sizes[k] for k in pool)
             move = (c - b, a - c, b - a) if a != b or b != c else (1, -1, 0)
         elif land and len(pool) == 2:
             move = (1, -1)
@@ -96,15 +98,30 @@ def walk(chance: np.ndarray, size: np.ndarray, draws: np.random.Generator, land:
         pool = [k for k in pool if 0.0 < chance[k] < 1.0]
     if land and pool:
         chance[pool[0]] = float(next(coins) < chance[pool[0]])
-    return np.array(chance)
+    settled = np.array(chance, dtype=np.float64)
+    return exchange(settled, size, open_units, goal) if land else settled
+
+
+def exchange(chosen: np.ndarray, size: np.ndarray, units: np.ndarray, goal: float) -> np.ndarray:
+    """Swap one chosen unit for one left out where that brings the size total nearest to `goal`."""
+    over = float(chosen @ size) - goal
+    inside, outside = units[chosen[units] == 1], units[chosen[units] == 0]
+    if len(inside) and len(outside):
+        outside = outside[np.argsort(size[outside], kind="stable")]
+        near = np.searchsorted(size[outside], size[inside] - over)
+        pairs = [(abs(over - size[i] + size[outside[k]]), i, outside[k])
+                 for i, at in zip(inside, near) for k in (at - 1, at) if 0 <= k < len(outside)]
+        error, i, o = min(pairs)
+        if error < abs(over):
+            chosen[i], chosen[o] = 0.0, 1.0
+    return chosen
 
 
 def _walk_blocks(units: DataFrame, blocks: int, seed: int) -> DataFrame:
     """One walk in each of `blocks` blocks of every source; a single block is settled whole."""
 
     def walked(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        # long documents first: those left undecided at the end are then short
-        table = table.sort_by([("size", "descending"), ("doc_id", "ascending")])
+        table = table.sort_by([("doc_id", "ascending"), ("size", "ascending")])
         name = key[0].as_py()
         draws = np.random.default_rng([seed, name is None, zlib.crc32((name or "").encode()), key[1].as_py()])
         chance = walk(table["chance"].to_numpy(), table["size"].to_numpy(), draws, blocks == 1)
