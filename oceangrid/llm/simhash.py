@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oceangrid.llm.components import connected_components
@@ -128,14 +128,14 @@ def _blocks(free: list[int], count: int) -> list[int]:
     return [sum(1 << int(bit) for bit in part) for part in np.array_split(free, count)]
 
 
-def _signed(mask: int) -> int:
-    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+def _mask(bits: int) -> Column:
+    return F.lit(bits - (1 << BITS) if bits >> (BITS - 1) else bits).cast("long")
 
 
 def close_links(prints: DataFrame, radius: int = 3, largest: int = LARGEST_SHARD) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect all within `radius` bits."""
     masks = [a | b for a, b in combinations(_blocks(list(range(BITS)), radius + 2), 2)]
-    members = prints.select("fingerprint", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
+    members = prints.select("fingerprint", F.explode(F.array(*map(_mask, masks))).alias("mask"))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(shard: list[int]) -> list[tuple[int, int]]:
@@ -169,7 +169,7 @@ def close_links(prints: DataFrame, radius: int = 3, largest: int = LARGEST_SHARD
         if rest is sharded:
             return result
         finer = F.create_map(*[x for m, blocks in splittable.items() for x in (
-            F.lit(_signed(m)), F.array(*[F.lit(_signed(m | b)) for b in blocks]))])
+            _mask(m), F.array(*[_mask(m | b) for b in blocks]))])
         members = materialise(sharded.join(large, ["mask", "part"]).select(
             "fingerprint", F.explode(finer[F.col("mask")]).alias("mask")).distinct())
         masks = sorted({m | b for m, blocks in splittable.items() for b in blocks})
