@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oceangrid.llm.tables import materialise, read_documents
+from oceangrid.llm.tables import materialise, read_documents, text_hash
 
 INDEX_COLUMNS = "digest STRING, keep_id BIGINT, group_size BIGINT"
 
@@ -78,12 +78,13 @@ def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `digest`, `keep_id`, `group_size` and `kept` of every row of `docs`.
+    """`doc_id`, `text_hash`, `digest`, `keep_id`, `group_size` and `kept` of every row of `docs`.
 
     The rows are added as one batch to a new index, which is dropped again.
     """
     spark = docs.sparkSession
-    digests = materialise(docs.select("doc_id", text_digest(F.col("text")).alias("digest")))
+    digests = materialise(docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"),
+                                      text_digest(F.col("text")).alias("digest")))
     table = f"text_digests_{uuid.uuid4().hex}"
     open_index(spark, table, buckets=max(8, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     try:

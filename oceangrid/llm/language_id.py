@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oceangrid.llm.features import LETTERS, text_blocks
@@ -130,6 +130,25 @@ def learn_languages(labelled: DataFrame, penalty: float = 4.0, smoothing: float
     return LanguageModel(languages, smooth / smooth.sum(axis=0), counts.sum(axis=0) / max(1, counts.sum()), penalty)
 
 
+def _mixtures(texts: pa.Array, lettered: list[bool], model: LanguageModel) -> Iterator[list[tuple[float, str]]]:
+    """The languages of each text with their proportions, the largest first; none for `und`."""
+    found: list[list[np.ndarray]] = [[] for _ in lettered]
+    for rows, starts, data in text_blocks(texts):
+        grams, owner = letter_grams(data, starts)
+        for row, part in zip(rows, np.split(grams, np.searchsorted(owner, np.arange(1, len(rows))))):
+            found[row].append(part)
+    for parts, real in zip(found, lettered):
+        if real and model.languages:
+            mix = model.mixture(np.concatenate(parts or [np.empty(0, np.int64)])).tolist()
+            yield sorted(((min(1.0, p), name) for p, name in zip(mix, model.languages) if p > 0), reverse=True)
+        else:
+            yield []
+
+
+def _lettered() -> Column:
+    return F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `lang_pred`, `score`, and all `languages` found with their `proportions`, of every row.
 
@@ -139,30 +158,34 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2^15 numbers per language
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            lettered = batch["lettered"].to_pylist()
-            found = [[] for _ in lettered]
-            for rows, starts, data in text_blocks(batch["text"]):
-                grams, texts = letter_grams(data, starts)
-                for row, part in zip(rows, np.split(grams, np.searchsorted(texts, np.arange(1, len(rows))))):
-                    found[row].append(part)
-            names, scores, sets, shares = [], [], [], []
-            for parts, real in zip(found, lettered):
-                mix = model.mixture(np.concatenate(parts or [np.empty(0, np.int64)])) if real and model.languages else []
-                order = [k for k in np.argsort(mix)[::-1].tolist() if mix[k] > 0]
-                sets.append([model.languages[k] for k in order])
-                shares.append([min(1.0, float(mix[k])) for k in order])
-                names.append(sets[-1][0] if order else UNKNOWN)
-                scores.append(shares[-1][0] if order else 0.0)
+            mixtures = list(_mixtures(batch["text"], batch["lettered"].to_pylist(), shared.value))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array(sets, pa.list_(pa.string())), pa.array(shares, pa.list_(pa.float64()))],
+                [batch["doc_id"], pa.array([m[0][1] if m else UNKNOWN for m in mixtures], pa.string()),
+                 pa.array([m[0][0] if m else 0.0 for m in mixtures], pa.float64()),
+                 pa.array([[name for _, name in m] for m in mixtures], pa.list_(pa.string())),
+                 pa.array([[p for p, _ in m] for m in mixtures], pa.list_(pa.float64()))],
                 names=["doc_id", "lang_pred", "score", "languages", "proportions"])
 
-    text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"),
-                       F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered")).mapInArrow(identify, FOUND)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"),
+                       _lettered().alias("lettered")).mapInArrow(identify, FOUND)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+    """The rows of `docs` in an identified language, with their own columns.
+
+    Rows without letters go, and so do mixtures in which no language makes up
+    the share `least` of the text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mixtures = _mixtures(batch["text"], batch["_lettered"].to_pylist(), shared.value)
+            good = [len(m) == 1 or len(m) > 1 and m[0][0] >= least for m in mixtures]
+            yield batch.drop_columns(["_lettered"]).filter(pa.array(good, pa.bool_()))
+
+    return docs.withColumn("_lettered", _lettered()).mapInArrow(keep, docs.schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from oceangrid.llm.tables import groups_for, materialise, read_documents
+from oceangrid.llm.tables import groups_for, materialise, read_documents, text_hash
 from oceangrid.operators.joins import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -121,20 +121,20 @@ def _walk_blocks(units: DataFrame, blocks: int, seed: int) -> DataFrame:
     """One walk in each of `blocks` blocks of every source; a single block is settled whole."""
 
     def walked(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("size", "ascending")])
+        table = table.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
         name = key[0].as_py()
         draws = np.random.default_rng([seed, name is None, zlib.crc32((name or "").encode()), key[1].as_py()])
         chance = walk(table["chance"].to_numpy(), table["size"].to_numpy(), draws, blocks == 1)
         return table.set_column(table.column_names.index("chance"), "chance", pa.array(chance))
 
-    block = F.pmod(F.xxhash64("doc_id", "size", F.lit(blocks)), F.lit(blocks))
+    block = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit(blocks)), F.lit(blocks))
     return (units.withColumn("block", block).groupBy("source", "block")
-            .applyInArrow(walked, "doc_id long, size long, source string, chance double, block long")
+            .applyInArrow(walked, "doc_id long, text_hash long, size long, source string, chance double, block long")
             .drop("block"))
 
 
 def balanced_sample(units: DataFrame, rows: int, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Settle the `chance` of every unit (doc_id, size, source, chance) at 0 or 1.
+    """Settle the `chance` of every unit (doc_id, text_hash, size, source, chance) at 0 or 1.
 
     For each source the number of units taken and the sum of their sizes stay
     within one or two units of what the chances add up to. `rows` is the
@@ -155,23 +155,24 @@ def balanced_sample(units: DataFrame, rows: int, seed: int = 0, block_rows: int
 
 
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: `doc_id`, `size`, `source`, `source_size`, `target`, `copies`.
+    """How often the mix takes each document: `doc_id`, `text_hash`, `size`, `source`,
+    `source_size`, `target`, `copies`.
 
     Sizes are words. A source without words has target 0 and none of its
     documents is taken. Null sources form one source; null ids and repeated
     rows are separate documents. No table, no rows.
     """
-    sized = materialise(docs.select(F.col("doc_id").cast("long"), word_count(F.col("text")).alias("size"),
-                                    F.col("source").cast("string")))
+    sized = materialise(docs.select(F.col("doc_id").cast("long"), text_hash(F.col("text")).alias("text_hash"),
+                                    word_count(F.col("text")).alias("size"), F.col("source").cast("string")))
     targets = broadcast_if_small(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
                                  .withColumnRenamed("source", "_source"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     same = F.col("source").eqNullSafe(F.col("_source"))
     chances = sized.join(targets, same).select(
-        "doc_id", "size", "source", (ratio - F.floor(ratio)).alias("chance"))
+        "doc_id", "text_hash", "size", "source", (ratio - F.floor(ratio)).alias("chance"))
     taken = balanced_sample(chances, sized.count(), seed)
     return taken.join(targets, same).select(
-        "doc_id", "size", "source", "source_size", "target",
+        "doc_id", "text_hash", "size", "source", "source_size", "target",
         (F.floor(ratio) + F.col("chance")).cast("long").alias("copies"))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oceangrid.llm.components import connected_components
-from oceangrid.llm.tables import materialise, read_documents
+from oceangrid.llm.tables import materialise, read_documents, text_hash
 from oceangrid.llm.tokens import slices
 
 BITS = 64
@@ -65,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
                     [part["doc_id"], part["text_hash"], pa.array(np.array(marks, np.uint64).view(np.int64))],
                     names=["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+    return docs.select(F.col("doc_id").cast("long"), text_hash(F.col("text")).alias("text_hash"),
                        F.col("text").cast("string")).mapInArrow(
         hashed, "doc_id long, text_hash long, fingerprint long")
 

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oceangrid.operators.joins import broadcast_if_small
 from oceangrid.session import checkpoint_dir
 from oceangrid.sources.tables import table_path
 
@@ -25,6 +26,31 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def text_hash(text: Column) -> Column:
+    """Tells rows of one doc_id apart by their texts; null counts as empty."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
+
+
+def take_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of `docs`, with their own columns, as often as `decisions` says.
+
+    `decisions` has one row for each row of `docs`: doc_id, text_hash and
+    copies. Rows that repeat a doc_id and its text are one document, taken as
+    often as the largest decision on it says.
+    """
+    wanted = decisions.groupBy("doc_id", "text_hash").agg(
+        F.max("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_copies", "_rows")
+    wanted = materialise(wanted)
+    key = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash(F.col("text")) == F.col("_hash"))
+    taken = docs.join(broadcast_if_small(wanted), key)
+    if not wanted.where("_rows > 1").isEmpty():
+        repeated = taken.where("_rows > 1").dropDuplicates(["_id", "_hash"])
+        taken = taken.where("_rows = 1").unionByName(repeated)
+    taken = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies").cast("long"))))
+    return taken.select(*[F.col(f"`{name}`") for name in docs.columns])
+
+
 def id_remainder(key: Column, modulus: int) -> Column:
     """crc32 of the key written as text, modulo `modulus` (a null key counts as empty)."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % modulus
