@@ -46,24 +46,28 @@ def distinct_texts(digests: DataFrame) -> DataFrame:
                                          F.count("*").alias("group_size"))
 
 
+def _property(spark: SparkSession, table: str, name: str) -> str:
+    return spark.sql(f"DESCRIBE EXTENDED {table}").where(F.col("col_name") == name).first()["data_type"]
+
+
 def add_batch(batch: DataFrame, table: str) -> None:
     """Append the texts of `batch` (digest, doc_id) that the index `table` lacks."""
     spark = batch.sparkSession
     known = spark.table(table).select("digest")
     new = distinct_texts(batch).join(known.hint("merge"), "digest", "left_anti")
-    described = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'").first()
-    buckets = int(described["data_type"])
+    buckets = int(_property(spark, table, "Num Buckets"))
     new.select("digest", "keep_id", "group_size").repartition(buckets, "digest").write.insertInto(table)
 
 
 def match_index(digests: DataFrame, table: str) -> DataFrame:
     """Every row of `digests` with the index row of its text.
 
-    The index's buckets are set aside here: with both sides shuffled, adaptive
-    execution can split the partition of a text that very many rows share.
+    The index is read as plain files here, without its buckets: with both sides
+    shuffled, adaptive execution can split the partition of a text that very
+    many rows share.
     """
     spark = digests.sparkSession
-    return digests.join(spark.table(table).repartition(F.col("digest")), "digest")
+    return digests.join(spark.read.parquet(_property(spark, table, "Location")), "digest")
 
 
 def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

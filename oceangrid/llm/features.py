@@ -22,12 +22,14 @@ LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if KINDS[b] == LETTER else 32
                    dtype=np.uint8)
 
 
-def text_blocks(texts: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """All texts in blocks of at most `most_bytes`: the row of each text, where it starts, and the bytes.
-
-    Starts have one entry more, the end. A longer text is cut at white space,
-    if there is any near, and comes in several blocks, so memory stays bounded
-    and features that add up lose nothing but what spans a cut.
+def text_blocks(texts: pa.Array, most_bytes: int = BLOCK_BYTES,
+                overlap: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """All texts in blocks of at most `most_bytes`, so memory stays bounded.
+
+    Gives the row of each text in the block, where it starts (and the end of
+    the last), the bytes, and how much of the first text came before. A text
+    longer than a block comes in several: by default cut at white space, if
+    there is any near; with an `overlap`, each part repeats that many bytes.
     """
     texts = pc.fill_null(texts, "")
     _, offsets, content = texts.buffers()
@@ -38,17 +40,17 @@ def text_blocks(texts: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[tupl
     while first < len(texts):
         last = int(np.searchsorted(bounds, bounds[first] + most_bytes, "right")) - 1
         if last > first:
-            yield np.arange(first, last), bounds[first:last + 1] - bounds[first], data[bounds[first]:bounds[last]]
+            yield np.arange(first, last), bounds[first:last + 1] - bounds[first], data[bounds[first]:bounds[last]], 0
             first = last
             continue
-        at, end = bounds[first], bounds[first + 1]
+        at, end = int(bounds[first]), int(bounds[first + 1])
         while at < end:
             cut = min(at + most_bytes, end)
-            if cut < end:
+            if cut < end and not overlap:
                 near = np.flatnonzero(KINDS[data[max(at, cut - 4096):cut]] == SPACE)
-                cut = max(at, cut - 4096) + near[-1] + 1 if len(near) else cut
-            yield np.array([first]), np.array([0, cut - at]), data[at:cut]
-            at = cut
+                cut = max(at, cut - 4096) + int(near[-1]) + 1 if len(near) else cut
+            yield np.array([first]), np.array([0, cut - at]), data[at:cut], at - int(bounds[first])
+            at = cut - overlap if cut < end else end
         first += 1
 
 

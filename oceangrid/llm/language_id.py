@@ -106,7 +106,7 @@ def learn_languages(labelled: DataFrame, penalty: float = 4.0, smoothing: float
         for batch in batches:
             names = batch["lang"].dictionary_encode()
             codes, width = names.indices.to_numpy(), 1 << GRAM_BITS
-            for rows, starts, data in text_blocks(batch["text"]):
+            for rows, starts, data, _ in text_blocks(batch["text"]):
                 grams, texts = letter_grams(data, starts)
                 found = np.bincount(codes[rows[texts]] * width + grams, minlength=len(names.dictionary) * width)
                 for name, counts in zip(names.dictionary.to_pylist(), found.reshape(-1, width)):
@@ -133,7 +133,7 @@ def learn_languages(labelled: DataFrame, penalty: float = 4.0, smoothing: float
 def _mixtures(texts: pa.Array, lettered: list[bool], model: LanguageModel) -> Iterator[list[tuple[float, str]]]:
     """The languages of each text with their proportions, the largest first; none for `und`."""
     found: list[list[np.ndarray]] = [[] for _ in lettered]
-    for rows, starts, data in text_blocks(texts):
+    for rows, starts, data, _ in text_blocks(texts):
         grams, owner = letter_grams(data, starts)
         for row, part in zip(rows, np.split(grams, np.searchsorted(owner, np.arange(1, len(rows))))):
             found[row].append(part)

@@ -54,7 +54,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         hasher = Hasher(4 << 20)
         sums = np.zeros((1 << WORD_BITS) * SIZE)
         for batch in batches:
-            for _, starts, data in text_blocks(batch["text"], 4 << 20):
+            for _, starts, data, _ in text_blocks(batch["text"], 4 << 20):
                 words, texts = words_of(data, starts, hasher)
                 for apart in range(1, WINDOW + 1):
                     near = texts[apart:] == texts[:-apart]
@@ -80,7 +80,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 def pool(texts: pa.Array, vectors: np.ndarray, hasher: Hasher) -> np.ndarray:
     """The average word vector of each text; zero without words."""
     total, count = np.zeros((len(texts), SIZE)), np.zeros(len(texts))
-    for rows, starts, data in text_blocks(texts):
+    for rows, starts, data, _ in text_blocks(texts):
         words, owner = words_of(data, starts, hasher)
         if len(words):
             first = np.flatnonzero(np.diff(owner, prepend=-1))

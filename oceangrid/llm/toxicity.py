@@ -115,7 +115,7 @@ def learn_toxicity(sample: DataFrame) -> SubwordModel:
         hasher = Hasher()
         for batch in batches:
             found = [[] for _ in range(len(batch))]
-            for rows, starts, data in text_blocks(batch["text"]):
+            for rows, starts, data, _ in text_blocks(batch["text"]):
                 grams, texts = word_grams(data, starts, hasher)
                 order = np.argsort(texts, kind="stable")
                 for row, part in zip(rows, np.split(grams[order], np.cumsum(np.bincount(texts, minlength=len(rows)))[:-1])):
@@ -143,7 +143,7 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
         hasher = Hasher()
         for batch in batches:
             total, count = np.zeros(len(batch)), np.zeros(len(batch))
-            for rows, starts, data in text_blocks(batch["text"]):
+            for rows, starts, data, _ in text_blocks(batch["text"]):
                 grams, texts = word_grams(data, starts, hasher)
                 total[rows] += np.bincount(texts, pulls[grams], len(rows))
                 count[rows] += np.bincount(texts, minlength=len(rows))
