@@ -31,8 +31,26 @@ def suffix_array(text: list[int]) -> np.ndarray:
     descending = []
     current = len(symbols) - 1
     while current >= 0:
-        own = sorted([at for at in members[current] if group[at] == current])
+        own = [at for at in members[current] if group[at] == current]
         descending.append(own)
+        if len(own) == 1:  # by far the most frequent: no need to count pointers
+            at = own[0]
+            settled[at] = 1
+            before = at - 1
+            while before >= 0 and settled[before]:
+                before = smaller[before]
+            smaller[at] = before
+            if before >= 0:
+                old, new = group[before], len(members)
+                group[before] = new
+                members.append([before])
+                above = upper[old]
+                lower.append(old)
+                upper.append(above)
+                lower[above] = upper[old] = new
+            current = lower[current]
+            continue
+        own.sort()
         for at in own:
             settled[at] = 1
         pointers: dict[int, int] = {}

@@ -4,15 +4,15 @@ A byte goes if any string of `LENGTH` bytes that covers it starts anywhere else
 in the corpus as well. No suffix array could hold the corpus, so the strings
 are first brought together where equals must meet:
 
-1. Every string has an anchor: the smallest hash among its 64-byte grams.
+1. Every string has an anchor: the smallest hash among its 100-byte grams.
    Neighbouring strings mostly share one, so a text falls into segments, one per
    anchor. Equal strings have equal anchors.
 2. Anchors that occur once in the corpus cannot belong to repeats. Those that
    occur again are marked in a bitmap of fixed size; a false mark costs work,
    never correctness.
-3. Marked segments are shuffled by anchor, equal segments merged on the way.
-   Segments that occur twice are repeats as a whole. Where different segments
-   share an anchor, a suffix array puts equal strings side by side.
+3. Marked segments are counted by digest. Those that occur twice are repeats as
+   a whole. Only where different segments share an anchor are their bytes
+   shuffled by anchor, and a suffix array puts equal strings side by side.
 4. The spans found return to their documents, which are cut.
 
 An anchor with very many different segments, such as a common phrase in ever
@@ -36,9 +36,9 @@ from oceangrid.llm.tables import materialise, read_documents, text_hash
 from oceangrid.operators.joins import broadcast_if_small
 
 LENGTH = 200
-GRAM = 64
+GRAM = 100
 MAP_BITS = 27
-ARRAY_BYTES = 1 << 16
+ARRAY_BYTES = 1 << 14
 MOST_SEGMENTS = 2_000
 PLACE_BITS = np.uint64(20)  # a block has at most 2^20 bytes
 
@@ -81,8 +81,22 @@ def segments(data: np.ndarray, starts: np.ndarray, hasher: Hasher, length: int)
             moves[ends - 1] - moves[begins] + 1)
 
 
-def repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """A bitmap of the anchors that have more than one place in the corpus."""
+PLACES = "doc_id long, text_hash long, anchor long, digest binary, start long, length long, places long"
+
+
+def bitmap_of(anchors: DataFrame) -> np.ndarray:
+    """A bitmap with the leading bits of every anchor set."""
+    slot = F.expr(f"shiftrightunsigned(anchor, {64 - MAP_BITS})")
+    marks = (anchors.groupBy(F.shiftright(slot, 6).alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(anchor, {64 - MAP_BITS}) & 63))")).alias("bits"))
+             .toArrow())  # at most 2^21 rows of two numbers
+    bitmap = np.zeros(1 << MAP_BITS - 6, dtype=np.int64)
+    bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    return bitmap.view(np.uint64)
+
+
+def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """The anchors that have more than one place in the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -94,21 +108,15 @@ def repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
                     [pa.array(distinct.view(np.int64)), pa.array(np.bincount(owner, places, len(distinct)).astype(np.int64))],
                     names=["anchor", "places"])
 
-    slot = F.shiftrightunsigned("anchor", 64 - MAP_BITS)
-    marks = (docs.select("text").mapInArrow(count, "anchor long, places long")
-             .groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1")
-             .groupBy(F.shiftright(slot, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(anchor, {64 - MAP_BITS}) & 63))")).alias("bits"))
-             .toArrow())  # at most 2^21 rows of two numbers
-    bitmap = np.zeros(1 << MAP_BITS - 6, dtype=np.int64)
-    bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-    return bitmap.view(np.uint64)
+    return (docs.select("text").mapInArrow(count, "anchor long, places long")
+            .groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor"))
 
 
-def marked_segments(docs: DataFrame, bitmap: np.ndarray, length: int) -> DataFrame:
-    """The segments of all rows whose anchors are marked: where they are, and their bytes.
+def marked_segments(docs: DataFrame, bitmap: np.ndarray, length: int, bodies: bool) -> DataFrame:
+    """The segments of all rows whose anchors are marked in the bitmap.
 
-    Of equal segments in one batch only the first carries its bytes.
+    Without `bodies`, where they are; with them, the anchor, digest and bytes
+    of every segment, once for equal ones in one block.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)  # 2^MAP_BITS bits
 
@@ -121,22 +129,23 @@ def marked_segments(docs: DataFrame, bitmap: np.ndarray, length: int) -> DataFra
                 marked = shared.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
                 anchors, begins, ends, texts, places = (x[marked] for x in (anchors, begins, ends, texts, places))
                 content = data.tobytes()
-                seen: set[bytes] = set()
-                digests, bodies = [], []
-                for begin, end in zip(begins.tolist(), ends.tolist()):
-                    body = content[begin:end]
-                    digests.append(hashlib.blake2b(body, digest_size=16).digest())
-                    bodies.append(None if digests[-1] in seen else body)
-                    seen.add(digests[-1])
+                found = [content[b:e] for b, e in zip(begins.tolist(), ends.tolist())]
+                digests = [hashlib.blake2b(body, digest_size=16).digest() for body in found]
+                if bodies:
+                    once = {digest: k for k, digest in enumerate(digests)}
+                    chosen = list(once.values())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(anchors[chosen].view(np.int64)), pa.array(list(once), pa.binary()),
+                         pa.array([found[k] for k in chosen], pa.binary())], names=["anchor", "digest", "body"])
+                    continue
                 row = pa.array(rows[texts])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(row), batch["text_hash"].take(row), pa.array(anchors.view(np.int64)),
                      pa.array(digests, pa.binary()), pa.array(begins - starts[texts] + np.where(texts == 0, before, 0)),
-                     pa.array(places), pa.array(bodies, pa.binary())],
-                    names=["doc_id", "text_hash", "anchor", "digest", "start", "places", "body"])
+                     pa.array(ends - begins), pa.array(places)],
+                    names=["doc_id", "text_hash", "anchor", "digest", "start", "length", "places"])
 
-    return docs.mapInArrow(extract, "doc_id long, text_hash long, anchor long, digest binary, start long, "
-                                    "places long, body binary")
+    return docs.mapInArrow(extract, "anchor long, digest binary, body binary" if bodies else PLACES)
 
 
 def repeated_strings(bodies: list[bytes], length: int) -> list[np.ndarray]:
@@ -177,37 +186,31 @@ def _span_batch(rows: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
 
 
 def repeated_spans(distinct: DataFrame, length: int) -> DataFrame:
-    """The repeated spans of every distinct segment (anchor, digest, body, copies, places)."""
+    """The repeated spans of segments that occur once (anchor, digest, body, copies), found among all given."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[list[tuple]] = []  # segments by anchor
+        waiting: list[tuple] = []
         size, name = 0, None
 
         def found() -> pa.RecordBatch:
-            spans, alike = [], []
-            for group in waiting:
-                spans += [(a, d, 0, len(body)) for a, d, body, copies, _ in group if copies > 1]
-                if len(group) > 1 or group[0][3] == 1 and group[0][4] > 1:
-                    alike += group
-            if alike:
-                for (anchor, digest, _, copies, _), starts in zip(alike, repeated_strings([s[2] for s in alike], length)):
+            spans = []
+            if waiting:
+                for (anchor, digest, _, copies), starts in zip(waiting, repeated_strings([s[2] for s in waiting], length)):
                     if copies == 1:
                         spans += [(anchor, digest, b, e) for b, e in covered(starts, length)]
             return _span_batch(spans)
 
         for batch in batches:
             for segment in zip(*(column.to_pylist() for column in batch.columns)):
-                if segment[0] != name:
-                    if size > ARRAY_BYTES:
-                        yield found()
-                        waiting, size = [], 0
-                    waiting.append([])
-                    name = segment[0]
-                waiting[-1].append(segment)
+                if segment[0] != name and size > ARRAY_BYTES:  # an anchor's segments stay together
+                    yield found()
+                    waiting, size = [], 0
+                name = segment[0]
+                waiting.append(segment)
                 size += len(segment[2])
         yield found()
 
-    return (distinct.select("anchor", "digest", "body", "copies", "places").repartition("anchor")
+    return (distinct.select("anchor", "digest", "body", "copies").repartition("anchor")
             .sortWithinPartitions("anchor", "digest").mapInArrow(compare, SPANS))
 
 
@@ -244,17 +247,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_segments: int = M
         raise ValueError(f"strings need at least {GRAM} bytes")
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(F.col("text")).alias("text_hash"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = materialise(marked_segments(texts, repeated_anchors(texts, length), length))
+    found = materialise(marked_segments(texts, bitmap_of(repeated_anchors(texts, length)), length, bodies=False))
     distinct = materialise(found.groupBy("anchor", "digest").agg(
-        F.first("body", ignorenulls=True).alias("body"), F.count("*").alias("copies"),
-        F.max("places").alias("places")))
-    common = materialise(distinct.groupBy("anchor").agg(F.count("*").alias("n"))
-                         .where(F.col("n") > most_segments).select("anchor"))
-    if common.isEmpty():
-        spans = repeated_spans(distinct, length)
-    else:
-        spans = repeated_spans(distinct.join(common, "anchor", "left_anti"), length).unionByName(
-            counted_spans(distinct.join(common, "anchor", "left_semi"), length))
+        F.count("*").alias("copies"), F.max("length").alias("length"), F.max("places").alias("places")))
+    whole = distinct.where("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("begin"),
+                                                F.col("length").alias("end"))
+    # anchors whose segments differ, or lie so that a string may recur within one
+    mixed = materialise(distinct.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.max(F.when(F.col("copies") == 1, F.col("places"))).alias("places"))
+        .where("n > 1 or places > 1").select("anchor", "n"))
+    bodies = marked_segments(texts, bitmap_of(mixed), length, bodies=True)
+    bodies = bodies.groupBy("anchor", "digest").agg(F.first("body").alias("body"))
+    compared = materialise(bodies.join(distinct.select("anchor", "digest", "copies"), ["anchor", "digest"])
+                           .join(mixed, "anchor"))
+    spans = whole.unionByName(repeated_spans(compared.where(F.col("n") <= most_segments), length))
+    common = compared.where(F.col("n") > most_segments)
+    if not common.isEmpty():
+        spans = spans.unionByName(counted_spans(common, length).join(
+            whole.select("anchor", "digest"), ["anchor", "digest"], "left_anti"))
     per_text = found.select("doc_id", "text_hash", "anchor", "digest", "start").join(spans, ["anchor", "digest"]).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
         F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")).alias("span"))
