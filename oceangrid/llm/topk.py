@@ -55,23 +55,29 @@ class SortedLists:
         dimensions = np.flatnonzero(query)
         up = query[dimensions] > 0
         seen = self.ids == own
+        unseen = len(seen) - int(seen.sum())
+        met = np.zeros(len(seen), dtype=bool)
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        depth, count = 0, len(self.ids)
-        while depth < count:
-            until = min(count, depth + step) if len(dimensions) else count
-            high = self.rising[dimensions[up], count - until:count - depth]
-            low = self.rising[dimensions[~up], depth:until]
-            met = np.unique(np.concatenate([high.ravel(), low.ravel()])) if len(dimensions) else np.arange(count)
-            new = met[~seen[met]]
-            seen[new] = True
+        depth, count = 0, len(seen)
+        while unseen:
+            until = min(count, depth + step)
+            met[:] = not len(dimensions)  # to a query of zeros all are equal
+            met[self.rising[dimensions[up], count - until:count - depth]] = True
+            met[self.rising[dimensions[~up], depth:until]] = True
+            new = np.flatnonzero(met & ~seen)
+            seen |= met
+            unseen -= len(new)
             ids, scores = np.concatenate([ids, self.ids[new]]), np.concatenate([scores, self.rows[new] @ query])
-            order = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[order], scores[order]
+            if len(ids) > k:
+                good = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+                good = good[np.lexsort((ids[good], -scores[good]))[:k]]
+                ids, scores = ids[good], scores[good]
             edge = np.where(up, self.rising[dimensions, count - until], self.rising[dimensions, until - 1])
-            if len(ids) == k and self.rows[edge, dimensions] @ query[dimensions] < scores[-1]:
+            if len(ids) == k and self.rows[edge, dimensions] @ query[dimensions] < scores.min():
                 break
             depth, step = until, 2 * step
-        return ids, scores
+        order = np.lexsort((ids, -scores))
+        return ids[order], scores[order]
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, rows: int, query_rows: int, k: int = 5,
