@@ -116,12 +116,13 @@ def marked_segments(docs: DataFrame, bitmap: np.ndarray, length: int, bodies: bo
     """The segments of all rows whose anchors are marked in the bitmap.
 
     Without `bodies`, where they are; with them, the anchor, digest and bytes
-    of every segment, once for equal ones in one block.
+    of every segment, once for equal ones in one task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)  # 2^MAP_BITS bits
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
+        sent: set[bytes] = set()
         for batch in batches:
             for rows, starts, data, before in text_blocks(batch["text"], overlap=length - 1):
                 anchors, begins, ends, texts, places = segments(data, starts, hasher, length)
@@ -132,7 +133,8 @@ def marked_segments(docs: DataFrame, bitmap: np.ndarray, length: int, bodies: bo
                 found = [content[b:e] for b, e in zip(begins.tolist(), ends.tolist())]
                 digests = [hashlib.blake2b(body, digest_size=16).digest() for body in found]
                 if bodies:
-                    once = {digest: k for k, digest in enumerate(digests)}
+                    once = {digest: k for k, digest in enumerate(digests) if digest not in sent}
+                    sent.update(once)
                     chosen = list(once.values())
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(anchors[chosen].view(np.int64)), pa.array(list(once), pa.binary()),
@@ -185,12 +187,17 @@ def _span_batch(rows: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
         names=["anchor", "digest", "begin", "end"])
 
 
-def repeated_spans(distinct: DataFrame, length: int) -> DataFrame:
-    """The repeated spans of segments that occur once (anchor, digest, body, copies), found among all given."""
+def repeated_spans(bodies: DataFrame, copies: DataFrame, length: int) -> DataFrame:
+    """The repeated spans of segments that occur once, found by comparing all segments of an anchor.
+
+    `bodies` (anchor, digest, body) may repeat a segment; `copies` (anchor,
+    digest, copies) says how often it occurs, and which segments count. The
+    bodies are shuffled once.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
-        size, name = 0, None
+        waiting: list[tuple[int, bytes, bytes, int]] = []
+        size, name, segment, copies = 0, None, None, None
 
         def found() -> pa.RecordBatch:
             spans = []
@@ -201,17 +208,22 @@ def repeated_spans(distinct: DataFrame, length: int) -> DataFrame:
             return _span_batch(spans)
 
         for batch in batches:
-            for segment in zip(*(column.to_pylist() for column in batch.columns)):
-                if segment[0] != name and size > ARRAY_BYTES:  # an anchor's segments stay together
+            for anchor, digest, body, count in zip(*(column.to_pylist() for column in batch.columns)):
+                if anchor != name and size > ARRAY_BYTES:  # an anchor's segments stay together
                     yield found()
                     waiting, size = [], 0
-                name = segment[0]
-                waiting.append(segment)
-                size += len(segment[2])
+                name = anchor
+                if body is None:  # the count of a segment comes before its bodies
+                    segment, copies = digest, count
+                elif segment == digest:
+                    waiting.append((anchor, digest, body, copies))
+                    size += len(body)
+                    segment = None
         yield found()
 
-    return (distinct.select("anchor", "digest", "body", "copies").repartition("anchor")
-            .sortWithinPartitions("anchor", "digest").mapInArrow(compare, SPANS))
+    counted = copies.select("anchor", "digest", F.lit(None).cast("binary").alias("body"), "copies")
+    return (bodies.withColumn("copies", F.lit(None).cast("long")).unionByName(counted).repartition("anchor")
+            .sortWithinPartitions("anchor", "digest", F.col("copies").asc_nulls_last()).mapInArrow(compare, SPANS))
 
 
 def counted_spans(distinct: DataFrame, length: int) -> DataFrame:
@@ -256,14 +268,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_segments: int = M
     mixed = materialise(distinct.groupBy("anchor").agg(
         F.count("*").alias("n"), F.max(F.when(F.col("copies") == 1, F.col("places"))).alias("places"))
         .where("n > 1 or places > 1").select("anchor", "n"))
-    bodies = marked_segments(texts, bitmap_of(mixed), length, bodies=True)
-    bodies = bodies.groupBy("anchor", "digest").agg(F.first("body").alias("body"))
-    compared = materialise(bodies.join(distinct.select("anchor", "digest", "copies"), ["anchor", "digest"])
-                           .join(mixed, "anchor"))
-    spans = whole.unionByName(repeated_spans(compared.where(F.col("n") <= most_segments), length))
-    common = compared.where(F.col("n") > most_segments)
+    copies = distinct.join(mixed, "anchor").select("anchor", "digest", "copies", "n")
+    few = F.col("n") <= most_segments
+    spans = whole.unionByName(repeated_spans(
+        marked_segments(texts, bitmap_of(mixed.where(few)), length, bodies=True), copies.where(few), length))
+    common = mixed.where(~few)
     if not common.isEmpty():
-        spans = spans.unionByName(counted_spans(common, length).join(
+        bodies = marked_segments(texts, bitmap_of(common), length, bodies=True)
+        bodies = bodies.groupBy("anchor", "digest").agg(F.first("body").alias("body"))
+        spans = spans.unionByName(counted_spans(bodies.join(copies.where(~few), ["anchor", "digest"]), length).join(
             whole.select("anchor", "digest"), ["anchor", "digest"], "left_anti"))
     per_text = found.select("doc_id", "text_hash", "anchor", "digest", "start").join(spans, ["anchor", "digest"]).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
