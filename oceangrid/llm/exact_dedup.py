@@ -67,7 +67,7 @@ def match_index(digests: DataFrame, table: str) -> DataFrame:
     many rows share.
     """
     spark = digests.sparkSession
-    return digests.join(spark.read.parquet(_property(spark, table, "Location")), "digest")
+    return digests.join(spark.read.schema(INDEX_COLUMNS).parquet(_property(spark, table, "Location")), "digest")
 
 
 def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

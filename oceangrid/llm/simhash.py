@@ -156,13 +156,11 @@ def close_links(prints: DataFrame, radius: int = 3, largest: int = LARGEST_SHARD
     result = None
     while True:
         sharded = members.withColumn("part", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        sizes = sharded.groupBy("mask", "part").agg(F.count("*").alias("n"))
-        large = materialise(sizes.where(F.col("n") > largest)).drop("n")
         splittable = {m: _blocks([b for b in range(BITS) if not m >> b & 1], radius + 1)
                       for m in masks if BITS - m.bit_count() > 2 * (radius + 1)}
-        rest = sharded
-        if splittable and not large.isEmpty():
-            rest = sharded.join(large, ["mask", "part"], "left_anti")
+        large = materialise(sharded.where(F.col("mask").isin([*map(_mask, splittable)])).groupBy("mask", "part")
+                            .agg(F.count("*").alias("n")).where(F.col("n") > largest).drop("n"))
+        rest = sharded if large.isEmpty() else sharded.join(large, ["mask", "part"], "left_anti")
         links = (rest.select("mask", "part", "fingerprint").repartition("mask", "part")
                  .sortWithinPartitions("mask", "part", "fingerprint").mapInArrow(searched, "a long, b long"))
         result = links if result is None else result.unionByName(links)
