@@ -90,13 +90,13 @@ def unpivot_variables(rows: DataFrame, ids: Sequence[str], variables: Sequence[s
 
 
 def archive_by_decade(spark: SparkSession, rows: DataFrame, variables: Sequence[str],
-                      first_decade: int, end_decade: int, target: str) -> dict:
+                      first_decade: int, end_decade: int, target: str) -> DataFrame:
     """Write one product per experiment, member, variable and decade for the
-    complete decades in [first_decade, end_decade); return a status summary.
+    complete decades in [first_decade, end_decade); return the requested decades
+    (experiment_id, member, decade) that were skipped because a year is missing.
 
-    Decades already written under `target` by an earlier, stopped run are
-    skipped, so a rerun writes only what is missing; dynamic partition
-    overwrite leaves every other member's products untouched.
+    `rows` are those of one model. Products already under `target` are replaced
+    where they are written anew; all others stay.
     """
     # one row per member and decade: broadcast to the raw rows once measured
     done = complete_decades(rows, ["source_id", "experiment_id", "member"]).where(
@@ -117,9 +117,8 @@ def archive_by_decade(spark: SparkSession, rows: DataFrame, variables: Sequence[
     decades = F.sequence(F.lit(first_decade), F.lit(end_decade - 1), F.lit(10)) \
         if end_decade > first_decade else F.array().cast("array<int>")
     requested = members.withColumn("decade", F.explode(decades))
-    skipped = requested.join(done.select("experiment_id", "member", "decade"),
-                             ["experiment_id", "member", "decade"], "left_anti")
-    return {"target": target, "skipped": [tuple(r) for r in skipped.collect()]}
+    return requested.join(done.select("experiment_id", "member", "decade"),
+                          ["experiment_id", "member", "decade"], "left_anti")
 
 
 def verify_archive(source: DataFrame, archived: DataFrame, requested: DataFrame,

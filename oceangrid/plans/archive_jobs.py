@@ -19,9 +19,10 @@ from oceangrid.sources.tables import EDDY_VARIABLES, read_table
 DEFAULT_MODEL = "KELP-ESM1-0"
 
 
-def eddy_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw yearly eddy output. The table holds no row twice."""
-    return read_table(spark, tables_dir, "eddy_yearly")
+def eddy_rows(spark: SparkSession, tables_dir: str, source_id: str | None = None) -> DataFrame:
+    """Raw yearly eddy output of one model, or of all. The table holds no row twice."""
+    rows = read_table(spark, tables_dir, "eddy_yearly")
+    return rows if source_id is None else rows.where(F.col("source_id") == source_id)
 
 
 # --------------------------------------------------------------------- labels
@@ -119,11 +120,12 @@ FROM p
 # -------------------------------------------------------------------- archive
 
 def archive_by_decade_job(spark: SparkSession, tables_dir: str, first_decade: int = 2000,
-                          end_decade: int = 2030, out_dir: str | None = None) -> DataFrame:
-    """Write the four eddy transports of every member as decade products and
+                          end_decade: int = 2030, out_dir: str | None = None,
+                          source_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Write the four eddy transports of every member of a model as decade products and
     return the rows written, read back from the archive folder."""
     target = out_dir or scratch_dir(spark, "eddy-archive")
-    ar.archive_by_decade(spark, eddy_rows(spark, tables_dir), EDDY_VARIABLES,
+    ar.archive_by_decade(spark, eddy_rows(spark, tables_dir, source_id), EDDY_VARIABLES,
                          first_decade, end_decade, target)
     back = spark.read.parquet(target)
     return back.select("experiment_id", "member", "variable", F.col("decade").cast("int"),
@@ -202,11 +204,11 @@ SELECT experiment_id, member, variable, CAST(decade AS INTEGER) AS decade, year,
 
 
 def verify_archive_job(spark: SparkSession, tables_dir: str, first_decade: int = 2000,
-                       end_decade: int = 2030) -> DataFrame:
+                       end_decade: int = 2030, source_id: str = DEFAULT_MODEL) -> DataFrame:
     """Archive every member's decades, read the products back and compare them
     with their source rows exactly."""
     target = scratch_dir(spark, "eddy-archive-check")
-    source = eddy_rows(spark, tables_dir)
+    source = eddy_rows(spark, tables_dir, source_id)
     ar.archive_by_decade(spark, source, EDDY_VARIABLES, first_decade, end_decade, target)
     archived = spark.read.parquet(target).withColumn("decade", F.col("decade").cast("int"))
     members = source.select("experiment_id", "member").distinct()

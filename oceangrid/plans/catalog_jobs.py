@@ -466,8 +466,8 @@ def runs_for_matrices_report_job(spark: SparkSession, tables_dir: str,
     out = runs_for_matrices_report(_raw(spark, tables_dir), MATRIX_NAMES, MATRIX_PATTERNS,
                                    model_pattern)
     target = out_dir or scratch_dir(spark, "runs-for-matrices")
-    # A report is one small file; values are written exactly, spaces included.
-    (out.coalesce(1).write.mode("errorifexists").option("header", True).option("escape", '"')
+    # A report is one small file, made by the last task alone; values are written exactly, spaces included.
+    (out.repartition(1).write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(target))
     return spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(

@@ -107,17 +107,16 @@ STATISTICS = ["mean", "std", "max", "min"]
 def ensemble_diagnostics_job(spark: SparkSession, tables_dir: str,
                              variable: str = "age") -> DataFrame:
     """Statistics across members of each member's cyclic-year mean age."""
-    rows = ensemble_rows(spark, tables_dir, DEFAULT_MODEL, DEFAULT_EXPERIMENT,
-                         list(range(1, MAX_MEMBERS + 1)))
+    rows = ensemble_rows(spark, tables_dir, DEFAULT_MODEL, DEFAULT_EXPERIMENT)
     out = ensemble_diagnostics(spark, rows, variable, scratch_dir(spark, "ensemble-diagnostics"))
     return out.select(*CELL, "mean", "std", "max", "min", "n_members")
 
 
 ENSEMBLE_DIAGNOSTICS_SQL = f"""
 WITH {_AGE},
-m AS (SELECT member, k, j, i, avg(age) AS m FROM a WHERE member BETWEEN 1 AND {MAX_MEMBERS} GROUP BY ALL)
+m AS (SELECT member, k, j, i, avg(age) AS m FROM a GROUP BY ALL)
 SELECT k, j, i, avg(m) AS mean, stddev_pop(m) AS std, max(m) AS max, min(m) AS min,
-       CAST((SELECT count(DISTINCT member) FROM a WHERE member BETWEEN 1 AND {MAX_MEMBERS}) AS INTEGER)
+       CAST((SELECT count(DISTINCT member) FROM a) AS INTEGER)
        AS n_members
 FROM m GROUP BY k, j, i
 """

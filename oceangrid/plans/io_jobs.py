@@ -77,17 +77,16 @@ FROM long
 def mld_series_export(spark: SparkSession, tables_dir: str, source_id: str, tile_j: int,
                       tile_i: int, target: str) -> DataFrame:
     """Rewrite a model's whole mixed-layer series so that each spatial tile
-    holds all its time steps, rows ordered by j, i, then time within a tile.
+    holds all its time steps, each member's ordered by j, i, then time within a tile.
 
-    A tile is bounded by its size times the number of steps, so partitioning
-    by tile keeps every task's share bounded however long the series is.
+    Tasks hold one member's series of a tile, however many members there are.
     """
     raw = read_table(spark, tables_dir, "surface_monthly").where(F.col("source_id") == source_id)
     rows = with_nan_as_null(raw, ["mlotst"]).distinct()
     out = (rows.withColumn("t_idx", cal.t_idx())
            .withColumn("tile_j", F.floor(F.col("j") / tile_j).cast("int"))
            .withColumn("tile_i", F.floor(F.col("i") / tile_i).cast("int")))
-    (out.repartition("tile_j", "tile_i")
+    (out.repartition("tile_j", "tile_i", "experiment_id", "member_id")
      .sortWithinPartitions("tile_j", "tile_i", "j", "i", "t_idx", "experiment_id", "member_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tile_j", "tile_i").parquet(target))

@@ -26,6 +26,8 @@ from oceangrid.sources.fields import (FIELD_CELL_KEYS, FIELD_ROW_KEYS, SURFACE_C
                                       latest_version_rows, run_table)
 from oceangrid.sources.tables import EDDY_VARIABLES, FIELD_VARIABLES, RUN_KEYS, read_table
 
+# The model whose climatologies and eddy means the jobs make by default.
+EXAMPLE_MODEL = "KELP-ESM1-0"
 MEAN_STATE_COLUMNS = [*RUN_KEYS, "variable", "reduction", "k", "j", "i", "value"]
 
 
@@ -104,8 +106,9 @@ def static_long(spark: SparkSession, tables_dir: str, members: DataFrame,
     return static.join(run_table(members.select(*member_keys).distinct()), "source_id")
 
 
-def _read_products(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
+def _read_products(spark: SparkSession, target: str, window: str, filters: dict | None = None) -> DataFrame:
+    """The products of one window and of the filtered runs; the folder may hold others."""
+    return spark.read.parquet(target).where(facet_filter(filters) & (F.col("window") == window))
 
 
 # ------------------------------------------------------------------- mean state
@@ -135,7 +138,7 @@ def mean_state(spark: SparkSession, tables_dir: str, first_year: int, n_years: i
            .withColumn("window", F.lit(label)))
     target = target or scratch_dir(spark, "mean-state")
     write_products(spark, out, target, sort_by=["reduction", "k", "j", "i"])
-    written = _read_products(spark, target).where(F.col("window") == label)
+    written = _read_products(spark, target, label, filters)
     expected = eligible.withColumn("variable", F.explode(F.array(*[
         F.lit(v) for v in [*FIELD_VARIABLES, "mlotst", "areacello", "volcello"]])))
     status = product_status(written, expected, RUN_KEYS + ["variable"])
@@ -181,7 +184,7 @@ def control_mean_state(spark: SparkSession, tables_dir: str, n_years: int,
            .withColumn("window", F.format_string("last%d", F.lit(n_years))))
     target = target or scratch_dir(spark, "control-mean-state")
     write_products(spark, out, target, sort_by=["reduction", "k", "j", "i"])
-    back = _read_products(spark, target)
+    back = _read_products(spark, target, f"last{n_years}", filters)
     return back.select("source_id", "member_id", "window_start", "variable", "reduction",
                        "k", "j", "i", "value")
 
@@ -210,7 +213,8 @@ def multimodel_mean_state(spark: SparkSession, tables_dir: str, experiment_id: s
     out = means.withColumn("window", F.lit(cal.window_label(first_year, n_years)))
     target = target or scratch_dir(spark, "multimodel-mean-state")
     write_products(spark, out, target, sort_by=["k", "j", "i"])
-    back = _read_products(spark, target)
+    back = _read_products(spark, target, cal.window_label(first_year, n_years),
+                          {"experiment_id": experiment_id}).where(F.col("variable").isin(variables))
     status = product_status(back, listed, [*RUN_KEYS, "variable"])
     return back.select("source_id", "member_id", "variable", "k", "j", "i", "value"), status
 
@@ -241,7 +245,7 @@ def _climatology_long(rows: DataFrame, axis_rows: DataFrame, run_keys: Sequence[
 CYCLO_COLUMNS = ["member_id", "variable", "period", "k", "j", "i", "value", "mean_days_in_month"]
 
 
-def cyclo_state(spark: SparkSession, tables_dir: str, source_id: str | None, experiment_id: str,
+def cyclo_state(spark: SparkSession, tables_dir: str, source_id: str, experiment_id: str,
                 first_year: int, n_years: int, lumpby: str = "month",
                 target: str | None = None) -> DataFrame:
     """Monthly or seasonal climatology of every ocean variable and the
@@ -252,9 +256,8 @@ def cyclo_state(spark: SparkSession, tables_dir: str, source_id: str | None, exp
     """
     if lumpby not in ("month", "season"):
         raise ValueError("lumpby must be 'month' or 'season'")
-    filters = {"experiment_id": experiment_id}
-    if source_id:
-        filters["source_id"] = source_id
+    filters = {"source_id": source_id, "experiment_id": experiment_id}
+    label = f"{cal.window_label(first_year, n_years)} by {lumpby}"
     window = (first_year, n_years)
     f_raw = clean_field_rows(spark, tables_dir, None, filters, window, dedup=False)
     fields = _climatology_long(distinct_per_cell(f_raw, FIELD_CELL_KEYS, FIELD_ROW_KEYS), f_raw,
@@ -266,15 +269,15 @@ def cyclo_state(spark: SparkSession, tables_dir: str, source_id: str | None, exp
                                 "mixed-layer depth").withColumn("k", F.lit(None).cast("int"))
     cols = [*RUN_KEYS, "variable", "period", "k", "j", "i", "value", "mean_days_in_month"]
     out = (fields.select(*cols).unionByName(surface.select(*cols))
-           .withColumn("window", F.lit(cal.window_label(first_year, n_years))))
+           .withColumn("window", F.lit(label)))
     target = target or scratch_dir(spark, f"cyclo-state-{lumpby}")
     write_products(spark, out, target, sort_by=["period", "k", "j", "i"])
-    return _read_products(spark, target).select(*CYCLO_COLUMNS)
+    return _read_products(spark, target, label, filters).select(*CYCLO_COLUMNS)
 
 
 def cyclo_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly climatology of 2010-2019 for every historical member."""
-    return cyclo_state(spark, tables_dir, None, "historical", 2010, 10, "month")
+    return cyclo_state(spark, tables_dir, EXAMPLE_MODEL, "historical", 2010, 10, "month")
 
 
 # ---------------------------------------------------------------- eddy transports
@@ -296,44 +299,46 @@ def eddy_rows(spark: SparkSession, tables_dir: str, experiment_id: str, first_ye
     return with_nan_as_null(rows, EDDY_VARIABLES)
 
 
-def eddy_mean_state(spark: SparkSession, tables_dir: str, experiment_id: str, first_year: int,
-                    n_years: int, source_id: str | None = None, members: Sequence[int] | None = None,
+def eddy_mean_state(spark: SparkSession, tables_dir: str, source_id: str, experiment_id: str, first_year: int,
+                    n_years: int, members: Sequence[int] | None = None,
                     target: str | None = None) -> DataFrame:
     """Day-weighted window mean of the four eddy transports per member."""
+    label = cal.window_label(first_year, n_years)
     rows = eddy_rows(spark, tables_dir, experiment_id, first_year, n_years, source_id, members)
     keys = ["source_id", "experiment_id", "member_id", "k", "j", "i"]
     means = field_means_long(rows.withColumn("calendar", F.lit("proleptic_gregorian")), keys,
                              EDDY_VARIABLES)
-    out = means.withColumn("window", F.lit(cal.window_label(first_year, n_years)))
+    out = means.withColumn("window", F.lit(label))
     target = target or scratch_dir(spark, "eddy-mean-state")
     write_products(spark, out, target, sort_by=["k", "j", "i"])
-    return _read_products(spark, target).select("member_id", "variable", "k", "j", "i", "value")
+    return _read_products(spark, target, label, {"source_id": source_id, "experiment_id": experiment_id}).select("member_id", "variable", "k", "j", "i", "value")
 
 
 def eddy_mean_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window mean of 2000-2014 of the eddy transports of every historical member."""
-    return eddy_mean_state(spark, tables_dir, "historical", 2000, 15)
+    return eddy_mean_state(spark, tables_dir, EXAMPLE_MODEL, "historical", 2000, 15)
 
 
-def eddy_cyclo_state(spark: SparkSession, tables_dir: str, experiment_id: str, first_year: int,
-                     n_years: int, source_id: str | None = None, target: str | None = None) -> DataFrame:
+def eddy_cyclo_state(spark: SparkSession, tables_dir: str, source_id: str, experiment_id: str, first_year: int,
+                     n_years: int, target: str | None = None) -> DataFrame:
     """Monthly climatology of the four eddy transports per member; all 12
     months must occur with weights summing to one."""
+    label = f"{cal.window_label(first_year, n_years)} by month"
     rows = eddy_rows(spark, tables_dir, experiment_id, first_year, n_years, source_id)
     keys = ["source_id", "experiment_id", "member_id"]
     long = _climatology_long(rows, rows, keys, [*keys, "k", "j", "i"], EDDY_VARIABLES, "month", None,
                              "eddy transports")
-    out = long.withColumn("window", F.lit(cal.window_label(first_year, n_years)))
+    out = long.withColumn("window", F.lit(label))
     target = target or scratch_dir(spark, "eddy-cyclo-state")
     write_products(spark, out, target, sort_by=["period", "k", "j", "i"])
-    back = _read_products(spark, target)
+    back = _read_products(spark, target, label, {"source_id": source_id, "experiment_id": experiment_id})
     return back.select("member_id", "variable", F.col("period").cast("int").alias("month"),
                        "k", "j", "i", "value", "mean_days_in_month")
 
 
 def eddy_cyclo_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly climatology of 2000-2014 of the eddy transports of every historical member."""
-    return eddy_cyclo_state(spark, tables_dir, "historical", 2000, 15)
+    return eddy_cyclo_state(spark, tables_dir, EXAMPLE_MODEL, "historical", 2000, 15)
 
 
 # --------------------------------------------------------------------- raw runs
@@ -360,7 +365,7 @@ def raw_run_mean_state(spark: SparkSession, raw_files: DataFrame, transport: Dat
     out = means.withColumn("window", F.lit(cal.window_label(first_year, n_years)))
     target = target or scratch_dir(spark, "raw-run-mean-state")
     write_products(spark, out, target, keys=["run_name", "window", "variable"], sort_by=["k", "j", "i"])
-    return _read_products(spark, target).select("variable", "k", "j", "i", "value")
+    return _read_products(spark, target, cal.window_label(first_year, n_years), {"run_name": run_name}).select("variable", "k", "j", "i", "value")
 
 
 # ------------------------------------------------------- statements of the results

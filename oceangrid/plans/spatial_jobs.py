@@ -37,11 +37,12 @@ ZKEYS = ["run_name", "year", "month", "k", "j"]
 def transport_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Density-binned transport with NaN as NULL.
 
-    The table holds no row twice, so no de-duplication shuffle is needed and
-    the zonal sum can combine partially before its shuffle.
+    Exact repeats count once. They are removed per zonal row, on the keys of the
+    zonal sum that follows, so both share one shuffle.
     """
-    rows = read_table(spark, tables_dir, "density_transport")
-    return with_nan_as_null(rows, ["ty_trans_rho", "ty_trans_rho_gm"])
+    rows = with_nan_as_null(read_table(spark, tables_dir, "density_transport"),
+                            ["ty_trans_rho", "ty_trans_rho_gm"])
+    return distinct_per_cell(rows, ZKEYS, [*ZKEYS, "i"])
 
 
 def zonal_sum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def zonal_sum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return z.select(*ZKEYS, F.col("ty_trans_rho").alias("z"), F.col("ty_trans_rho_gm").alias("z_gm"))
 
 
-_DT = f"""dt AS (SELECT run_name, year, month, k, j, i, {nan_null('ty_trans_rho')} AS t,
+_DT = f"""dt AS (SELECT DISTINCT run_name, year, month, k, j, i, {nan_null('ty_trans_rho')} AS t,
        {nan_null('ty_trans_rho_gm')} AS g FROM density_transport)"""
 
 ZONAL_SUM_SQL = f"""
@@ -252,14 +253,12 @@ def _grid_rows(spark, tables_dir, source_id=None):
 def combine_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume-weighted temperature: thetao times the cell volume, per field row.
 
-    Field rows are partitioned on (source_id, k, j, i) for their
-    de-duplication, which is also the join key with the static geometry, so
-    the field side is shuffled once; the geometry is broadcast only when the
-    adaptive planner measures it under the broadcast threshold.
+    Repeated rows are dropped row by row, so nothing gathers the runs of a cell.
+    The geometry (one row per grid cell) is broadcast if it is measured small.
     """
     rows = field_rows(spark, tables_dir, variables=["thetao"])
-    rows = distinct_per_cell(rows, ["source_id", "k", "j", "i"], FIELD_ROW_KEYS)
-    grid = _grid_rows(spark, tables_dir).select("source_id", "k", "j", "i", "volcello")
+    rows = rows.distinct()
+    grid = broadcast_if_small(_grid_rows(spark, tables_dir).select("source_id", "k", "j", "i", "volcello"))
     out = rows.join(grid, ["source_id", "k", "j", "i"], "inner")
     return out.select(*RUN_KEYS, "year", "month", "k", "j", "i",
                       (F.col("thetao").cast("double") * F.col("volcello")).alias("value"))

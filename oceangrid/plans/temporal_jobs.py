@@ -272,11 +272,9 @@ WINDOW win AS (PARTITION BY {RUN}, k, j, i ORDER BY t_idx RANGE BETWEEN 11 PRECE
 
 
 def last_n_years_job(spark: SparkSession, tables_dir: str, experiment_id: str = "piControl",
-                     n_years: int = 30, source_id: str | None = None) -> DataFrame:
+                     n_years: int = 30, source_id: str = "KELP-ESM1-0") -> DataFrame:
     """Per member, the trailing window of N years ending at its last umo year."""
-    filters = {"experiment_id": experiment_id}
-    if source_id is not None:
-        filters["source_id"] = source_id
+    filters = {"experiment_id": experiment_id, "source_id": source_id}
     rows = field_rows(spark, tables_dir, filters=filters,
                       variables=["umo"]).distinct()
     return last_n_years(rows, n_years).select("member_id", "first_year", "last_year", "n_rows")
@@ -314,10 +312,12 @@ FROM l
 # ------------------------------------------------------------------------- wind
 
 def wind_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """3-hourly wind, NaN as NULL, exact repeats once (copies share (ts, j, i))."""
+    """3-hourly wind with its month, NaN as NULL, exact repeats once (copies share
+    (ts, j, i)). Repeats are removed within a cell's month, at most 248 samples."""
     from oceangrid.functions.labels import with_nan_as_null
     rows = with_nan_as_null(read_table(spark, tables_dir, "wind_3h"), ["uas", "vas"])
-    return distinct_per_cell(rows, ["j", "i"], ["ts", "j", "i"])
+    rows = rows.withColumn("month_end", F.last_day(F.to_date("ts")))
+    return distinct_per_cell(rows, ["j", "i", "month_end"], ["ts", "j", "i", "month_end"])
 
 
 def month_grid(spark: SparkSession, cells: DataFrame, ts_bounds: tuple) -> DataFrame:
@@ -343,8 +343,7 @@ def _ts_bounds(rows: DataFrame) -> tuple:
 def resample_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain monthly means of uas and vas per cell, labelled by the month's last day."""
     rows = wind_rows(spark, tables_dir)
-    monthly = (rows.withColumn("month_end", F.last_day(F.to_date("ts")))
-               .groupBy("j", "i", "month_end")
+    monthly = (rows.groupBy("j", "i", "month_end")
                .agg(F.avg(F.col("uas").cast("double")).alias("uas"),
                     F.avg(F.col("vas").cast("double")).alias("vas")))
     bounds = _ts_bounds(read_table(spark, tables_dir, "wind_3h"))
@@ -374,9 +373,10 @@ SELECT g.month_end, g.j, g.i, agg.uas, agg.vas FROM grid g LEFT JOIN agg USING (
 
 def wind_squared_monthly(rows: DataFrame) -> DataFrame:
     """Monthly mean of uas^2 + vas^2 over samples where both are present."""
+    if "month_end" not in rows.columns:
+        rows = rows.withColumn("month_end", F.last_day(F.to_date("ts")))
     sq = F.col("uas").cast("double") * F.col("uas") + F.col("vas").cast("double") * F.col("vas")
     return (rows.where(F.col("uas").isNotNull() & F.col("vas").isNotNull())
-            .withColumn("month_end", F.last_day(F.to_date("ts")))
             .groupBy("j", "i", "month_end")
             .agg(F.avg(sq).alias("u2"), F.count(F.lit(1)).alias("n")))
 

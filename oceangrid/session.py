@@ -54,13 +54,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, registering one if none is set.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    A fresh local folder is used only when the session names none, as in a
-    local run or a test.
+    A fresh local folder is used only when the session names none and runs on
+    one machine; on a cluster that is an error.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="oceangrid-"))
         base = sc.getCheckpointDir()
     return base

@@ -29,12 +29,12 @@ from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, SCHEMAS
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Rows of one table as they arrive in its folder (declared schema)."""
+                 max_files_per_trigger: int = 1000) -> DataFrame:
+    """Rows of one table as its files arrive (declared schema): single files named
+    after the table, or part files in folders so named."""
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(tables_dir))
+            .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def upsert(spark: SparkSession, changed: DataFrame, target: str, keys: Sequence[str],

@@ -92,9 +92,12 @@ def test_resumed_write_skips_finished_products(spark, workdir):
     write_products(spark, spark.createDataFrame([("S", "h", "r1", "w", "umo", 0, 1.0)], schema), workdir)
     both = spark.createDataFrame([("S", "h", "r1", "w", "umo", 0, 5.0), ("S", "h", "r2", "w", "umo", 0, 2.0)],
                                  schema)
-    write_products(spark, both, workdir)
+    write_products(spark, both, workdir, resume=True)
     got = {r["member_id"]: r["value"] for r in spark.read.parquet(workdir).collect()}
     assert got == {"r1": 1.0, "r2": 2.0}
+    write_products(spark, both, workdir)
+    got = {r["member_id"]: r["value"] for r in spark.read.parquet(workdir).collect()}
+    assert got == {"r1": 5.0, "r2": 2.0}
 
 
 def test_archive_round_trip_and_planted_change(spark, odd_dir, workdir):
@@ -107,7 +110,7 @@ def test_archive_round_trip_and_planted_change(spark, odd_dir, workdir):
     result = ar.verify_archive(source, archived, requested, EDDY_VARIABLES)
     written = result.where("archived")
     assert written.count() > 0 and written.where(~F.col("equal")).count() == 0
-    skipped = {(e, m, d) for e, m, d in status["skipped"]}
+    skipped = {tuple(r) for r in status.collect()}
     assert result.where(~F.col("archived")).count() == 4 * len(skipped)
     # change one archived value: exactly that product must report one difference
     row = archived.where(F.col("value").isNotNull()).orderBy("member", "variable", "year", "month", "k", "j", "i").first()
