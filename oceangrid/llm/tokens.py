@@ -26,7 +26,7 @@ class WordIds:
     with anything else in it goes through the whole tokenizer.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000):
+    def __init__(self, definition: str, most_words: int = 600_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.most_words = most_words
