@@ -28,7 +28,7 @@ from oceangrid.sources.tables import table_path
 GRAM_SIZES = (4, 5, 6)
 GRAM_BITS = 16
 PADDING = 200
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 6_000
 
 
 def word_grams(data: np.ndarray, starts: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +79,13 @@ def train(grams: list[np.ndarray], counts: list[np.ndarray], labels: np.ndarray,
     texts keep the embedding zero, so single texts are not learned by heart.
     """
     random = np.random.default_rng(seed)
-    texts = np.bincount(np.concatenate([*grams, np.empty(0, np.int64)]).astype(np.int64), minlength=1 << GRAM_BITS)
+    texts = np.zeros(1 << GRAM_BITS, dtype=np.int64)
+    for gram in grams:  # each n-gram once a text
+        texts[gram] += 1
     common = texts >= least_texts
     embeddings = random.normal(0, 0.01, (1 << GRAM_BITS, size)) * common[:, None]
     weights, offsets = random.normal(0, 0.5, (size, 2)), np.zeros(2)
-    shares = [c * (scale / (c.sum() + PADDING)) for c in counts]
+    shares = [(c * (scale / (c.sum() + PADDING))).astype(np.float32) for c in counts]
     kept = [common[g] for g in grams]
     grams, shares = [g[k] for g, k in zip(grams, kept)], [s[k] for s, k in zip(shares, kept)]
     epochs = min(60, max(6, visits // max(1, len(labels))))
@@ -122,15 +124,15 @@ def learn_toxicity(sample: DataFrame) -> SubwordModel:
                     found[row].append(part)
             counted = [np.unique(np.concatenate(parts or [np.empty(0, np.int64)]), return_counts=True) for parts in found]
             yield pa.RecordBatch.from_arrays(
-                [batch["label"], pa.array([g.astype(np.int32) for g, _ in counted], pa.list_(pa.int32())),
-                 pa.array([n.astype(np.int32) for _, n in counted], pa.list_(pa.int32()))],
+                [batch["label"], pa.array([g.astype("<u2").tobytes() for g, _ in counted], pa.binary()),
+                 pa.array([n.astype("<u4").tobytes() for _, n in counted], pa.binary())],
                 names=["label", "grams", "counts"])
 
-    table = sample.select("text", "label").mapInArrow(bags, "label int, grams array<int>, counts array<int>").toArrow()
+    table = sample.select("text", "label").mapInArrow(bags, "label int, grams binary, counts binary").toArrow()
     # in an order that doesn't depend on the tasks
-    rows = sorted(zip(table["label"].to_pylist(), *([x.values.to_numpy() for x in table[c]] for c in ("grams", "counts"))),
-                  key=lambda row: (row[0], row[1].tobytes(), row[2].tobytes()))
-    return train([g for _, g, _ in rows], [n for _, _, n in rows], np.array([label for label, _, _ in rows], np.int64))
+    rows = sorted(zip(*(column.to_pylist() for column in table.columns)))
+    return train([np.frombuffer(g, "<u2") for _, g, _ in rows], [np.frombuffer(n, "<u4") for _, _, n in rows],
+                 np.array([label for label, _, _ in rows], np.int64))
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
