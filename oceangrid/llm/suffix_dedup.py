@@ -12,7 +12,8 @@ are first brought together where equals must meet:
    never correctness.
 3. Marked segments are counted by digest. Those that occur twice are repeats as
    a whole. Only where different segments share an anchor are their bytes
-   shuffled by anchor, and a suffix array puts equal strings side by side.
+   shuffled by anchor, and a suffix array puts equal strings side by side. Of
+   equal segments, the bytes come from one document, however many hold them.
 4. The spans found return to their documents, which are cut.
 
 An anchor with very many different segments, such as a common phrase in ever
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oceangrid.llm.features import MIX, Hasher, text_blocks
@@ -41,6 +42,7 @@ MAP_BITS = 27
 ARRAY_BYTES = 1 << 14
 MOST_SEGMENTS = 2_000
 PLACE_BITS = np.uint64(20)  # a block has at most 2^20 bytes
+TICKET_SHIFT = np.uint64(32)  # the smallest ticket is chosen, so its leading bits say little
 
 
 def segments(data: np.ndarray, starts: np.ndarray, hasher: Hasher, length: int) -> tuple[np.ndarray, ...]:
@@ -81,7 +83,8 @@ def segments(data: np.ndarray, starts: np.ndarray, hasher: Hasher, length: int)
             moves[ends - 1] - moves[begins] + 1)
 
 
-PLACES = "doc_id long, text_hash long, anchor long, digest binary, start long, length long, places long"
+PLACES = ("doc_id long, text_hash long, anchor long, digest binary, start long, length long, places long, "
+          "ticket long")
 
 
 def bitmap_of(anchors: DataFrame) -> np.ndarray:
@@ -95,6 +98,19 @@ def bitmap_of(anchors: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def marked(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Which of `names` have their leading bits set in the bitmap."""
+    slot = names >> np.uint64(64 - MAP_BITS)
+    return bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+
+
+def tickets(digests: list[bytes], doc_ids: pa.Array, text_hashes: pa.Array) -> np.ndarray:
+    """A number for every pair of a segment and the document that holds it."""
+    owner = doc_ids.fill_null(0).to_numpy().view(np.uint64) * MIX + text_hashes.to_numpy().view(np.uint64)
+    mixed = (np.frombuffer(b"".join(digests), np.uint64)[::2] ^ owner) * MIX
+    return (mixed ^ mixed >> np.uint64(32)) * MIX
+
+
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     """The anchors that have more than one place in the corpus."""
 
@@ -112,42 +128,44 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
             .groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor"))
 
 
-def marked_segments(docs: DataFrame, bitmap: np.ndarray, length: int, bodies: bool) -> DataFrame:
+def marked_segments(docs: DataFrame, bitmap: np.ndarray, length: int,
+                    senders: np.ndarray | None = None) -> DataFrame:
     """The segments of all rows whose anchors are marked in the bitmap.
 
-    Without `bodies`, where they are; with them, the anchor, digest and bytes
-    of every segment, once for equal ones in one task.
+    Without `senders`, where they are. With this bitmap of tickets, the anchor,
+    digest and bytes of the segments whose tickets it marks; a false mark sends
+    a segment once more.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)  # 2^MAP_BITS bits
+    shared = docs.sparkSession.sparkContext.broadcast((bitmap, senders))  # 2^MAP_BITS bits each
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
-        sent: set[bytes] = set()
+        bitmap, senders = shared.value
         for batch in batches:
             for rows, starts, data, before in text_blocks(batch["text"], overlap=length - 1):
                 anchors, begins, ends, texts, places = segments(data, starts, hasher, length)
-                slot = anchors >> np.uint64(64 - MAP_BITS)
-                marked = shared.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
-                anchors, begins, ends, texts, places = (x[marked] for x in (anchors, begins, ends, texts, places))
+                known = marked(bitmap, anchors)
+                anchors, begins, ends, texts, places = (x[known] for x in (anchors, begins, ends, texts, places))
                 content = data.tobytes()
                 found = [content[b:e] for b, e in zip(begins.tolist(), ends.tolist())]
                 digests = [hashlib.blake2b(body, digest_size=16).digest() for body in found]
-                if bodies:
-                    once = {digest: k for k, digest in enumerate(digests) if digest not in sent}
-                    sent.update(once)
+                row = pa.array(rows[texts])
+                doc_ids, text_hashes = batch["doc_id"].take(row), batch["text_hash"].take(row)
+                ticket = tickets(digests, doc_ids, text_hashes)
+                if senders is not None:
+                    once = {digests[k]: k for k in np.flatnonzero(marked(senders, ticket << TICKET_SHIFT)).tolist()}
                     chosen = list(once.values())
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(anchors[chosen].view(np.int64)), pa.array(list(once), pa.binary()),
                          pa.array([found[k] for k in chosen], pa.binary())], names=["anchor", "digest", "body"])
                     continue
-                row = pa.array(rows[texts])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(row), batch["text_hash"].take(row), pa.array(anchors.view(np.int64)),
+                    [doc_ids, text_hashes, pa.array(anchors.view(np.int64)),
                      pa.array(digests, pa.binary()), pa.array(begins - starts[texts] + np.where(texts == 0, before, 0)),
-                     pa.array(ends - begins), pa.array(places)],
-                    names=["doc_id", "text_hash", "anchor", "digest", "start", "length", "places"])
+                     pa.array(ends - begins), pa.array(places), pa.array(ticket.view(np.int64))],
+                    names=["doc_id", "text_hash", "anchor", "digest", "start", "length", "places", "ticket"])
 
-    return docs.mapInArrow(extract, "anchor long, digest binary, body binary" if bodies else PLACES)
+    return docs.mapInArrow(extract, PLACES if senders is None else "anchor long, digest binary, body binary")
 
 
 def repeated_strings(bodies: list[bytes], length: int) -> list[np.ndarray]:
@@ -259,23 +277,27 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_segments: int = M
         raise ValueError(f"strings need at least {GRAM} bytes")
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(F.col("text")).alias("text_hash"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = materialise(marked_segments(texts, bitmap_of(repeated_anchors(texts, length)), length, bodies=False))
+    found = materialise(marked_segments(texts, bitmap_of(repeated_anchors(texts, length)), length))
     distinct = materialise(found.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.max("length").alias("length"), F.max("places").alias("places")))
+        F.count("*").alias("copies"), F.max("length").alias("length"), F.max("places").alias("places"),
+        F.min("ticket").alias("ticket")))
     whole = distinct.where("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("begin"),
                                                 F.col("length").alias("end"))
     # anchors whose segments differ, or lie so that a string may recur within one
     mixed = materialise(distinct.groupBy("anchor").agg(
         F.count("*").alias("n"), F.max(F.when(F.col("copies") == 1, F.col("places"))).alias("places"))
         .where("n > 1 or places > 1").select("anchor", "n"))
-    copies = distinct.join(mixed, "anchor").select("anchor", "digest", "copies", "n")
+    copies = distinct.join(mixed, "anchor").select("anchor", "digest", "copies", "n", "ticket")
     few = F.col("n") <= most_segments
-    spans = whole.unionByName(repeated_spans(
-        marked_segments(texts, bitmap_of(mixed.where(few)), length, bodies=True), copies.where(few), length))
+
+    def bodies_of(which: Column) -> DataFrame:
+        senders = copies.where(which).select(F.shiftleft("ticket", int(TICKET_SHIFT)).alias("anchor"))
+        return marked_segments(texts, bitmap_of(mixed.where(which)), length, bitmap_of(senders))
+
+    spans = whole.unionByName(repeated_spans(bodies_of(few), copies.where(few), length))
     common = mixed.where(~few)
     if not common.isEmpty():
-        bodies = marked_segments(texts, bitmap_of(common), length, bodies=True)
-        bodies = bodies.groupBy("anchor", "digest").agg(F.first("body").alias("body"))
+        bodies = bodies_of(~few).groupBy("anchor", "digest").agg(F.first("body").alias("body"))
         spans = spans.unionByName(counted_spans(bodies.join(copies.where(~few), ["anchor", "digest"]), length).join(
             whole.select("anchor", "digest"), ["anchor", "digest"], "left_anti"))
     per_text = found.select("doc_id", "text_hash", "anchor", "digest", "start").join(spans, ["anchor", "digest"]).select(
