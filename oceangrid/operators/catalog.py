@@ -129,6 +129,25 @@ def time_coverage(catalog: DataFrame) -> DataFrame:
     return ranges.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def listed_months(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every month that the files' time ranges cover, once per `keys`.
+
+    A range YYYYMM-YYYYMM covers both its ends; any other form covers nothing.
+    """
+    month = "[0-9]{4}(0[1-9]|1[0-2])"
+
+    def index(at: int) -> Column:
+        return F.expr(f"try_cast(substring(time_range, {at}, 4) AS INT) * 12 "
+                      f"+ try_cast(substring(time_range, {at + 4}, 2) AS INT) - 1")
+
+    spans = (files.where(F.col("time_range").rlike(f"^{month}-{month}$"))
+             .select(*keys, index(1).alias("_first"), index(8).alias("_last"))
+             .where("_first <= _last").distinct())
+    months = spans.select(*keys, F.explode(F.sequence("_first", "_last")).alias("_month"))
+    return months.select(*keys, F.floor(F.col("_month") / 12).cast("int").alias("year"),
+                         (F.col("_month") % 12 + 1).alias("month")).distinct()
+
+
 def sort_members(catalog: DataFrame, n: int | None = None,
                  skip_static: bool = False) -> DataFrame:
     """Members of each model in numeric label order with their rank."""

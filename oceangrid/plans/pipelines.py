@@ -18,8 +18,10 @@ from oceangrid.functions import calendar as cal
 from oceangrid.functions.labels import member_id_from_label, with_nan_as_null
 from oceangrid.operators import catalog as cat
 from oceangrid.operators import temporal as tm
+from oceangrid.operators.joins import broadcast_if_small
 from oceangrid.operators.products import product_status, write_products
-from oceangrid.plans.sql_fragments import CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, FIELD_VALUES, nan_null
+from oceangrid.plans.sql_fragments import (CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, DAYS_IN_MONTH_SQL, FIELD_VALUES,
+                                           nan_null)
 from oceangrid.session import scratch_dir
 from oceangrid.sources.fields import (FIELD_CELL_KEYS, FIELD_ROW_KEYS, SURFACE_CELL_KEYS,
                                       SURFACE_ROW_KEYS, distinct_per_cell, facet_filter,
@@ -229,17 +231,21 @@ def multimodel_mean_state_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _climatology_long(rows: DataFrame, axis_rows: DataFrame, run_keys: Sequence[str],
                       cell_keys: Sequence[str], variables: Sequence[str], lumpby: str,
-                      calendar_col: str | None, what: str) -> DataFrame:
-    """Climatology of de-duplicated `rows`; the time axis comes from `axis_rows`,
-    the same rows before de-duplication, so it needs no second field shuffle."""
-    axis = tm.time_axis(axis_rows, run_keys, calendar_col)
-    tm.require_weights_ok(tm.check_weights(tm.group_weights(axis, run_keys, lumpby),
-                                           run_keys, lumpby), what)
+                      calendar_col: str | None) -> tuple[DataFrame, DataFrame]:
+    """Climatology of de-duplicated `rows`, and the weight findings that fail.
+
+    The time axis comes from `axis_rows`, the same rows before de-duplication,
+    so it needs no second field shuffle; it is made once. Runs with a failing
+    finding get no rows.
+    """
+    axis = broadcast_if_small(tm.time_axis(axis_rows, run_keys, calendar_col))
+    failing = tm.check_weights(tm.group_weights(axis, run_keys, lumpby), run_keys, lumpby).where(~F.col("ok"))
+    axis = axis.join(failing, list(run_keys), "left_anti")
     rows = tm.with_month_weight(rows, calendar_col)
     means = tm.period_means(rows, axis, run_keys, cell_keys, variables, lumpby)
     long = means.unpivot([*cell_keys, "period", "mean_days_in_month"], list(variables),
                          "variable", "value")
-    return long.withColumn("period", F.col("period").cast("string"))
+    return long.withColumn("period", F.col("period").cast("string")), failing
 
 
 CYCLO_COLUMNS = ["member_id", "variable", "period", "k", "j", "i", "value", "mean_days_in_month"]
@@ -247,12 +253,14 @@ CYCLO_COLUMNS = ["member_id", "variable", "period", "k", "j", "i", "value", "mea
 
 def cyclo_state(spark: SparkSession, tables_dir: str, source_id: str, experiment_id: str,
                 first_year: int, n_years: int, lumpby: str = "month",
-                target: str | None = None) -> DataFrame:
+                target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Monthly or seasonal climatology of every ocean variable and the
     mixed-layer depth, per member, over a window of whole years.
 
-    Weights are checked first: each period's weights must sum to one and all
-    12 months or 4 seasons must occur, otherwise the job stops.
+    Each period's weights must sum to one and all 12 months or 4 seasons must
+    occur. A member that fails this for the ocean variables or the mixed-layer
+    depth gets no rows for them; the rest continue. Returns the products and a
+    table of the members and variables left out, with the failing periods.
     """
     if lumpby not in ("month", "season"):
         raise ValueError("lumpby must be 'month' or 'season'")
@@ -260,24 +268,32 @@ def cyclo_state(spark: SparkSession, tables_dir: str, source_id: str, experiment
     label = f"{cal.window_label(first_year, n_years)} by {lumpby}"
     window = (first_year, n_years)
     f_raw = clean_field_rows(spark, tables_dir, None, filters, window, dedup=False)
-    fields = _climatology_long(distinct_per_cell(f_raw, FIELD_CELL_KEYS, FIELD_ROW_KEYS), f_raw,
-                               RUN_KEYS, FIELD_CELL_KEYS, FIELD_VARIABLES, lumpby, "calendar",
-                               "field variables")
-    s_raw = clean_surface_rows(spark, tables_dir, None, filters, window, dedup=False)
-    surface = _climatology_long(distinct_per_cell(s_raw, SURFACE_CELL_KEYS, SURFACE_ROW_KEYS), s_raw,
-                                RUN_KEYS, SURFACE_CELL_KEYS, ["mlotst"], lumpby, None,
-                                "mixed-layer depth").withColumn("k", F.lit(None).cast("int"))
+    fields, fields_failing = _climatology_long(
+        distinct_per_cell(f_raw, FIELD_CELL_KEYS, FIELD_ROW_KEYS), f_raw, RUN_KEYS, FIELD_CELL_KEYS,
+        FIELD_VARIABLES, lumpby, "calendar")
+    calendars = (read_table(spark, tables_dir, "field_monthly").where(facet_filter(filters))
+                 .select(*RUN_KEYS, "calendar").distinct().groupBy(*RUN_KEYS).agg(F.min("calendar").alias("calendar")))
+    s_raw = (clean_surface_rows(spark, tables_dir, None, filters, window, dedup=False)
+             .join(run_table(calendars), RUN_KEYS, "left").fillna("proleptic_gregorian", ["calendar"]))
+    surface, surface_failing = _climatology_long(
+        distinct_per_cell(s_raw, SURFACE_CELL_KEYS, SURFACE_ROW_KEYS), s_raw, RUN_KEYS, SURFACE_CELL_KEYS,
+        ["mlotst"], lumpby, "calendar")
+    surface = surface.withColumn("k", F.lit(None).cast("int"))
+    left_out = fields_failing.withColumn("variable", F.explode(F.array(*[F.lit(v) for v in FIELD_VARIABLES]))) \
+        .unionByName(surface_failing.withColumn("variable", F.lit("mlotst"))) \
+        .groupBy(*RUN_KEYS, "variable").agg(F.array_sort(F.collect_set("group")).alias("periods"))
     cols = [*RUN_KEYS, "variable", "period", "k", "j", "i", "value", "mean_days_in_month"]
     out = (fields.select(*cols).unionByName(surface.select(*cols))
            .withColumn("window", F.lit(label)))
     target = target or scratch_dir(spark, f"cyclo-state-{lumpby}")
     write_products(spark, out, target, sort_by=["period", "k", "j", "i"])
-    return _read_products(spark, target, label, filters).select(*CYCLO_COLUMNS)
+    return _read_products(spark, target, label, filters).select(*CYCLO_COLUMNS), left_out
 
 
 def cyclo_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly climatology of 2010-2019 for every historical member."""
-    return cyclo_state(spark, tables_dir, EXAMPLE_MODEL, "historical", 2010, 10, "month")
+    out, _ = cyclo_state(spark, tables_dir, EXAMPLE_MODEL, "historical", 2010, 10, "month")
+    return out
 
 
 # ---------------------------------------------------------------- eddy transports
@@ -326,8 +342,8 @@ def eddy_cyclo_state(spark: SparkSession, tables_dir: str, source_id: str, exper
     label = f"{cal.window_label(first_year, n_years)} by month"
     rows = eddy_rows(spark, tables_dir, experiment_id, first_year, n_years, source_id)
     keys = ["source_id", "experiment_id", "member_id"]
-    long = _climatology_long(rows, rows, keys, [*keys, "k", "j", "i"], EDDY_VARIABLES, "month", None,
-                             "eddy transports")
+    long, failing = _climatology_long(rows, rows, keys, [*keys, "k", "j", "i"], EDDY_VARIABLES, "month", None)
+    tm.require_weights_ok(failing, "eddy transports")
     out = long.withColumn("window", F.lit(label))
     target = target or scratch_dir(spark, "eddy-cyclo-state")
     write_products(spark, out, target, sort_by=["period", "k", "j", "i"])
@@ -348,10 +364,17 @@ def raw_run_mean_state(spark: SparkSession, raw_files: DataFrame, transport: Dat
                        target: str | None = None) -> DataFrame:
     """Day-weighted window mean of the density-binned transports of one raw run.
 
-    The run must have a catalogued file listing ty_trans_rho, else the job
-    fails; the eddy term is reduced only when the run's files list it.
+    The catalog may know the run under another word in the last place but one
+    of its name (1deg_x_cycle1_spinup_p00 as 1deg_x_cycle1_tuned_p00). It must
+    have a catalogued file listing ty_trans_rho, else the job fails; the eddy
+    term is reduced only when the run's files list it.
     """
-    listed = (raw_files.where(F.col("name") == run_name)
+    words, found = run_name.split("_"), F.split("name", "_")
+    same_run = F.size(found) == len(words)
+    for place, word in enumerate(words):
+        if place != len(words) - 2:
+            same_run = same_run & (F.get(found, F.lit(place)) == word)
+    listed = (raw_files.where(same_run)
               .select(F.explode(cat.variable_list()).alias("v")).distinct()
               .where(F.col("v").isin("ty_trans_rho", "ty_trans_rho_gm")).collect())
     names = {r["v"] for r in listed}
@@ -365,7 +388,18 @@ def raw_run_mean_state(spark: SparkSession, raw_files: DataFrame, transport: Dat
     out = means.withColumn("window", F.lit(cal.window_label(first_year, n_years)))
     target = target or scratch_dir(spark, "raw-run-mean-state")
     write_products(spark, out, target, keys=["run_name", "window", "variable"], sort_by=["k", "j", "i"])
-    return _read_products(spark, target, cal.window_label(first_year, n_years), {"run_name": run_name}).select("variable", "k", "j", "i", "value")
+    back = _read_products(spark, target, cal.window_label(first_year, n_years),
+                          {"run_name": run_name, "variable": variables})
+    return back.select("variable", "k", "j", "i", "value")
+
+
+RAW_RUN, RAW_FIRST_YEAR, RAW_YEARS = "1deg_rean_iaf_cycle1_spinup_p00", 1990, 15
+
+
+def raw_run_mean_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transport means of 1990-2004 of one raw run found through its catalog."""
+    return raw_run_mean_state(spark, read_table(spark, tables_dir, "raw_files"),
+                              read_table(spark, tables_dir, "density_transport"), RAW_RUN, RAW_FIRST_YEAR, RAW_YEARS)
 
 
 # ------------------------------------------------------- statements of the results
@@ -436,17 +470,19 @@ FROM m JOIN lst USING ({_RUN}, variable)
 
 CYCLO_STATE_SQL = f"""
 WITH {CLEAN_FIELD_CTE}, {CLEAN_SURFACE_CTE},
-f AS (SELECT * FROM frw WHERE experiment_id = 'historical' AND year BETWEEN 2010 AND 2019),
+f AS (SELECT * FROM frw WHERE source_id = '{EXAMPLE_MODEL}' AND experiment_id = 'historical' AND year BETWEEN 2010 AND 2019),
 fax AS (SELECT {_RUN}, month, sum(w) AS wt, avg(w) AS md FROM (SELECT DISTINCT {_RUN}, year, month, w FROM f)
-        GROUP BY ALL),
+        GROUP BY {_RUN}, month QUALIFY count(*) OVER (PARTITION BY {_RUN}) = 12),
 fm AS (SELECT {_RUN}, v.variable, month, k, j, i,
        coalesce(sum(CASE v.variable {" ".join(f"WHEN '{x}' THEN CAST({x} AS DOUBLE)" for x in FIELD_VALUES)} END
                     * w), 0.0) AS num
        FROM f, (VALUES {", ".join(f"('{x}')" for x in FIELD_VALUES)}) v(variable) GROUP BY ALL),
-s AS (SELECT *, day(last_day(make_date(year, month, 1))) AS w FROM sr
-      WHERE experiment_id = 'historical' AND year BETWEEN 2010 AND 2019),
+cal AS (SELECT {_RUN}, min(calendar) AS calendar FROM field_monthly GROUP BY ALL),
+s AS (SELECT *, {DAYS_IN_MONTH_SQL.format(y="year", m="month", cal="calendar")} AS w
+      FROM sr LEFT JOIN cal USING ({_RUN})
+      WHERE source_id = '{EXAMPLE_MODEL}' AND experiment_id = 'historical' AND year BETWEEN 2010 AND 2019),
 sax AS (SELECT {_RUN}, month, sum(w) AS wt, avg(w) AS md FROM (SELECT DISTINCT {_RUN}, year, month, w FROM s)
-        GROUP BY ALL),
+        GROUP BY {_RUN}, month QUALIFY count(*) OVER (PARTITION BY {_RUN}) = 12),
 sm AS (SELECT {_RUN}, 'mlotst' AS variable, month, CAST(NULL AS INTEGER) AS k, j, i,
        coalesce(sum(CAST(mlotst AS DOUBLE) * w), 0.0) AS num FROM s GROUP BY ALL)
 SELECT fm.member_id, fm.variable, CAST(fm.month AS VARCHAR) AS period, fm.k, fm.j, fm.i, num / wt AS value,
@@ -497,3 +533,14 @@ SELECT ex.source_id, ex.experiment_id, ex.member_id, ex.variable, CAST(coalesce(
        CASE WHEN coalesce(c.n_values, 0) > 0 THEN 'written' ELSE 'absent' END AS status
 FROM ex LEFT JOIN c USING (source_id, experiment_id, member_id, variable)
 """
+
+RAW_RUN_MEAN_STATE_SQL = f"""
+WITH names AS (SELECT DISTINCT unnest(string_split(variable, ',')) AS variable FROM raw_files
+               WHERE regexp_matches(name, '^1deg_rean_iaf_cycle1_[^_]*_p00$')),
+t AS (FROM (SELECT k, j, i, day(last_day(make_date(year, month, 1))) AS w, {nan_null("ty_trans_rho")} AS ty_trans_rho,
+            {nan_null("ty_trans_rho_gm")} AS ty_trans_rho_gm FROM density_transport
+            WHERE run_name = '{RAW_RUN}' AND year BETWEEN {RAW_FIRST_YEAR} AND {RAW_FIRST_YEAR + RAW_YEARS - 1})
+      UNPIVOT INCLUDE NULLS (x FOR variable IN (ty_trans_rho, ty_trans_rho_gm)))
+SELECT variable, k, j, i, sum(CAST(x AS DOUBLE) * w) / sum(CASE WHEN x IS NOT NULL THEN w END) AS value
+FROM t JOIN names USING (variable) GROUP BY ALL
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,3 +34,21 @@ def scan_glob(spark: SparkSession, folder: str, pattern: str, schema: T.StructTy
     reader = (spark.read.schema(schema).format(fmt).option("pathGlobFilter", pattern)
               .option("recursiveFileLookup", str(recursive).lower()))
     return reader.load(folder).withColumn("source_path", F.col("_metadata.file_path"))
+
+
+def scan_names(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
+               fmt: str = "parquet") -> DataFrame:
+    """Read all files whose whole name below `folder` matches `pattern`.
+
+    `*` stands for any characters but `/`, `?` for one; everything else stands
+    for itself. A folder that matches counts as one file. The column `file`
+    holds the name below `folder`. A pattern that matches nothing is an error.
+    """
+    literal = re.sub(r"([\\\[\]{}])", r"\\\1", pattern)
+    rows = spark.read.schema(schema).format(fmt).load(f"{folder.rstrip('/')}/{literal}")
+    # file paths come as URLs, in which a plus sign stands for itself
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    scheme = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    root = re.sub(scheme, "", folder).rstrip("/")
+    below = F.substr(F.regexp_replace(path, scheme, ""), F.lit(len(root) + 2))
+    return rows.withColumn("file", F.substring_index(below, "/", pattern.count("/") + 1))

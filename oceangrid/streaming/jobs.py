@@ -1,11 +1,10 @@
 """Streaming forms of three jobs whose inputs keep arriving.
 
 Each job reads its table folder as a file stream, keeps its running state in
-Structured Streaming's state store, and upserts the changed result rows into
-a Parquet result table from ``foreachBatch``. Progress (offsets and state)
-lives in a checkpoint folder, so a stopped job resumes where it stopped
-without losing or double-counting rows; replaying a batch after a failure
-rewrites the same rows, so the upsert is idempotent.
+Structured Streaming's state store, and appends the changed result rows to a
+Parquet table from ``foreachBatch``; readers take each key's latest row.
+Progress (offsets and state) lives in a checkpoint folder, so a stopped job
+resumes where it stopped without losing or double-counting rows.
 
 Repeated rows are removed with a streaming de-duplication on the row key.
 No sample is ever dropped for arriving late, so there is no watermark and
@@ -37,27 +36,22 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
             .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet"))
 
 
-def upsert(spark: SparkSession, changed: DataFrame, target: str, keys: Sequence[str],
-           partition_by: Sequence[str]) -> None:
-    """Replace the rows of `changed` (by key) in the Parquet table at `target`.
+def append_changes(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Write a batch's changed result rows beside those of earlier batches.
 
-    Only the partitions that `changed` touches are rewritten: their current
-    rows are read, the changed keys replaced, and the result checkpointed to
-    cut its lineage from the files it is about to overwrite.
+    No earlier row is touched, so a stop at any moment loses nothing; a batch
+    that runs again replaces only what it wrote itself.
     """
-    checkpoint_dir(spark)
-    try:
-        current = spark.read.parquet(target)
-        touched = changed.select(*partition_by).distinct()
-        keep = (current.join(touched, list(partition_by), "left_semi")
-                .join(changed.select(*keys), list(keys), "left_anti"))
-        merged = keep.unionByName(changed.select(*current.columns)).checkpoint(eager=True)
-    except Exception as exc:  # the first batch finds no table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        merged = changed
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(target))
+    (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target))
+
+
+def current_rows(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
+    """The result table: for each key, its row of the latest batch that changed it."""
+    changes = spark.read.parquet(target)
+    others = [c for c in changes.columns if c not in {*keys, "batch"}]
+    return (changes.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_row"))
+            .select(*keys, *[F.col(f"_row.{c}") for c in others]))
 
 
 def run_until_caught_up(query_df: DataFrame, checkpoint: str, on_batch: Callable,
@@ -81,10 +75,9 @@ def wind_monthly_stream(spark: SparkSession, tables_dir: str, state_dir: str, re
            .groupBy("month_end", "j", "i")
            .agg(F.sum(sq).alias("_s"), F.count(F.lit(1)).alias("n")))
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        changed = batch.select("month_end", "j", "i", (F.col("_s") / F.col("n")).alias("u2"), "n",
-                               F.date_format("month_end", "yyyy-MM").alias("month"))
-        upsert(spark, changed, result_dir, ["month_end", "j", "i"], ["month"])
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch.select("month_end", "j", "i", (F.col("_s") / F.col("n")).alias("u2"), "n"),
+                       batch_id, result_dir)
 
     run_until_caught_up(agg, f"{state_dir}/wind", on_batch)
 
@@ -93,7 +86,7 @@ def wind_monthly_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean squared wind per cell, from a stream of 3-hourly samples."""
     base = scratch_dir(spark, "wind-stream")
     wind_monthly_stream(spark, tables_dir, f"{base}/state", f"{base}/result")
-    return spark.read.parquet(f"{base}/result").select("month_end", "j", "i", "u2", "n")
+    return current_rows(spark, f"{base}/result", ["month_end", "j", "i"])
 
 
 WIND_MONTHLY_STREAM_SQL = """
@@ -108,13 +101,16 @@ FROM wr WHERE uas IS NOT NULL AND vas IS NOT NULL GROUP BY ALL
 
 # ---------------------------------------------------------------- field means
 
+RUNNING_SUM_KEYS = [*RUN_KEYS, "version", "k", "j", "i"]
+
+
 def field_running_mean_stream(spark: SparkSession, tables_dir: str, state_dir: str,
                               result_dir: str) -> None:
     """Per run, version and cell, running sums of x*w and w for every variable.
 
     Sums are kept per version, so when a newer version of a run arrives its
     own sums build up beside the older ones; the served result takes each
-    run's newest version. Result rows are upserted per run partition.
+    run's newest version.
     """
     rows = table_stream(spark, tables_dir, "field_monthly")
     rows = rows.dropDuplicates([*RUN_KEYS, "version", "year", "month", "k", "j", "i"])
@@ -125,10 +121,10 @@ def field_running_mean_stream(spark: SparkSession, tables_dir: str, state_dir: s
         aggs += [F.sum(F.col(v).cast("double") * w).alias(f"{v}__xw"),
                  F.sum(F.when(F.col(v).isNotNull(), w)).alias(f"{v}__w"),
                  F.count(v).alias(f"{v}__n")]
-    agg = rows.groupBy(*RUN_KEYS, "version", "k", "j", "i").agg(*aggs)
+    agg = rows.groupBy(*RUNNING_SUM_KEYS).agg(*aggs)
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, batch, result_dir, [*RUN_KEYS, "version", "k", "j", "i"], RUN_KEYS)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, batch_id, result_dir)
 
     run_until_caught_up(agg, f"{state_dir}/fields", on_batch)
 
@@ -148,7 +144,7 @@ def field_running_mean_stream_job(spark: SparkSession, tables_dir: str) -> DataF
     """Running day-weighted means of every run's newest version, from a stream of field rows."""
     base = scratch_dir(spark, "field-stream")
     field_running_mean_stream(spark, tables_dir, f"{base}/state", f"{base}/result")
-    return running_means(spark.read.parquet(f"{base}/result"))
+    return running_means(current_rows(spark, f"{base}/result", RUNNING_SUM_KEYS))
 
 
 _FV = ["umo", "vmo", "uo", "vo", "thetao", "so", "agessc"]
@@ -169,6 +165,40 @@ FROM long GROUP BY ALL
 """
 
 
+# ------------------------------------------------------- months behind the means
+
+def field_running_mean_status(spark: SparkSession, tables_dir: str, state_dir: str, result_dir: str) -> None:
+    """Months seen so far of every version of every run. The state is one row a
+    month, however many cells a month has."""
+    months = table_stream(spark, tables_dir, "field_monthly").select(*RUN_KEYS, "version", "year", "month")
+    counts = months.dropDuplicates().groupBy(*RUN_KEYS, "version").agg(F.count("*").alias("n_months"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, batch_id, result_dir)
+
+    run_until_caught_up(counts, f"{state_dir}/months", on_batch)
+
+
+def served_versions(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Per run, the version that the running means serve, its greatest, and its months."""
+    counts = current_rows(spark, result_dir, [*RUN_KEYS, "version"])
+    return counts.join(run_table(newest_versions(counts)), [*RUN_KEYS, "version"], "left_semi")
+
+
+def field_running_mean_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The version of each run that its running means serve, and the months in them."""
+    base = scratch_dir(spark, "field-stream-status")
+    field_running_mean_status(spark, tables_dir, f"{base}/state", f"{base}/result")
+    return served_versions(spark, f"{base}/result")
+
+
+FIELD_RUNNING_MEAN_STATUS_SQL = """
+WITH latest AS (SELECT source_id, experiment_id, member_id, max(version) AS version FROM field_monthly GROUP BY ALL)
+SELECT source_id, experiment_id, member_id, version, count(DISTINCT year * 12 + month) AS n_months
+FROM field_monthly JOIN latest USING (source_id, experiment_id, member_id, version) GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------- archive completeness
 
 def inventory_audit_stream(spark: SparkSession, tables_dir: str, source_id: str, n_members: int,
@@ -182,8 +212,8 @@ def inventory_audit_stream(spark: SparkSession, tables_dir: str, source_id: str,
                .join(manifest, "path")
                .groupBy("member", "experiment_id").agg(F.count(F.lit(1)).alias("n_present")))
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, batch, result_dir, ["member", "experiment_id"], ["experiment_id"])
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, batch_id, result_dir)
 
     run_until_caught_up(present, f"{state_dir}/inventory", on_batch)
 
@@ -207,7 +237,7 @@ def inventory_audit_stream_job(spark: SparkSession, tables_dir: str,
     base = scratch_dir(spark, "inventory-stream")
     inventory_audit_stream(spark, tables_dir, source_id, n_members, f"{base}/state", f"{base}/result")
     try:
-        present = spark.read.parquet(f"{base}/result")
+        present = current_rows(spark, f"{base}/result", ["member", "experiment_id"])
     except Exception as exc:  # nothing listed yet
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise

@@ -163,7 +163,7 @@ def test_wind_stream_resumes_and_counts_late_and_repeated_samples_once(spark, mi
     late.unionByName(early_part.limit(50)).coalesce(1).write.parquet(os.path.join(workdir, "p2"))
     _move_parquet(os.path.join(workdir, "p2"), inbox, "wind_3h-2.parquet")
     st.wind_monthly_stream(spark, inbox, os.path.join(workdir, "state"), os.path.join(workdir, "result"))
-    got = spark.read.parquet(os.path.join(workdir, "result")).select("month_end", "j", "i", "u2", "n")
+    got = st.current_rows(spark, os.path.join(workdir, "result"), ["month_end", "j", "i"])
     ok, msg = compare(got, st.WIND_MONTHLY_STREAM_SQL, mid_dir)
     assert ok, msg
 
@@ -185,7 +185,7 @@ def test_field_stream_replaces_an_older_version(spark, odd_dir, workdir):
         _move_parquet(os.path.join(workdir, f"p{n}"), inbox, f"field_monthly-{n}.parquet")
         st.field_running_mean_stream(spark, inbox, os.path.join(workdir, "state"),
                                      os.path.join(workdir, "result"))
-    got = st.running_means(spark.read.parquet(os.path.join(workdir, "result")))
+    got = st.running_means(st.current_rows(spark, os.path.join(workdir, "result"), st.RUNNING_SUM_KEYS))
     ok, msg = compare(got, st.FIELD_RUNNING_MEAN_STREAM_SQL, odd_dir)
     assert ok, msg
 

@@ -7,12 +7,12 @@ exercise the missing-value and de-duplication rules of every job.
 import pytest
 
 from oceangrid.plans import (archive_jobs, audit_jobs, catalog_jobs, ensemble_jobs, io_jobs,
-                             pipelines, spatial_jobs, temporal_jobs)
+                             pipelines, selection_jobs, spatial_jobs, status_jobs, temporal_jobs)
 from oceangrid.streaming import jobs as streaming_jobs
 from oceangrid.testing import compare
 
 MODULES = [temporal_jobs, spatial_jobs, catalog_jobs, ensemble_jobs, archive_jobs, audit_jobs,
-           pipelines, io_jobs, streaming_jobs]
+           pipelines, io_jobs, selection_jobs, status_jobs, streaming_jobs]
 
 
 def _pairs():
@@ -30,7 +30,7 @@ PAIRS = _pairs()
 
 
 def test_every_job_has_a_statement_or_a_brute_force_test():
-    assert len(PAIRS) >= 79
+    assert len(PAIRS) >= 89
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
@@ -51,7 +51,11 @@ def test_headline_jobs_match_sql_at_larger_scale(spark, mid_dir, job, sql):
     assert ok, msg
 
 
-def test_climatology_stops_when_a_month_is_missing(spark, small_dir):
-    # at the smallest scale two historical members lack a calendar month
-    with pytest.raises(ValueError, match="weight check failed"):
-        pipelines.cyclo_state_job(spark, small_dir)
+def test_climatology_reports_members_that_lack_a_month_and_goes_on(spark, small_dir):
+    # at the smallest scale some historical members lack a calendar month
+    out, left_out = pipelines.cyclo_state(spark, small_dir, pipelines.EXAMPLE_MODEL, "historical", 2010, 10)
+    ok, msg = compare(out, pipelines.CYCLO_STATE_SQL, small_dir)
+    assert ok, msg
+    reported = {(r["member_id"], r["variable"]) for r in left_out.collect()}
+    written = {tuple(r) for r in out.select("member_id", "variable").distinct().collect()}
+    assert reported and written and not reported & written
