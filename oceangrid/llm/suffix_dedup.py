@@ -67,7 +67,7 @@ def segments(data: np.ndarray, starts: np.ndarray, hasher: Hasher, length: int)
     if width < window:
         least = np.minimum(least[:len(least) - (window - width)], least[window - width:])
     places = (least & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
-    anchors = grams[places]
+    anchors = grams[places] * MIX  # smallest hashes start with zeros; this spreads them over the bitmaps
     whole = np.zeros(len(places), dtype=bool)  # strings within one text
     for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
         whole[begin:max(begin, end - length + 1)] = True
