@@ -77,16 +77,16 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hadoop_path).getLength())
 
 
-def size_shuffles(spark: SparkSession, tables_dir: str, target_bytes: int = 256 << 20,
+def size_shuffles(spark: SparkSession, path: str, target_bytes: int = 256 << 20,
                   minimum: int = 8) -> int:
-    """Set the shuffle partition count from the input size.
+    """Set the shuffle partition count from the size of the input under `path`.
 
     Adaptive execution merges small shuffle partitions but never splits a
     partition that is too large (except for skewed joins), so the starting
     count must match the data: about one partition per `target_bytes` of
     input. The count is only ever raised, never lowered below the session's.
     """
-    wanted = max(minimum, -(-input_bytes(spark, tables_dir) // target_bytes))
+    wanted = max(minimum, -(-input_bytes(spark, path) // target_bytes))
     current = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if wanted > current:
         spark.conf.set("spark.sql.shuffle.partitions", str(wanted))

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oceangrid.plans import ensemble_jobs, pipelines, spatial_jobs
-from oceangrid.sources.tables import SCHEMAS
+from oceangrid.session import size_shuffles
+from oceangrid.sources.tables import SCHEMAS, read_table
 from oceangrid.streaming.jobs import run_until_caught_up, table_stream
 
 
@@ -50,3 +51,19 @@ def test_streams_read_tables_stored_as_folders(spark, workdir):
     run_until_caught_up(table_stream(spark, workdir, "wind_3h"), f"{workdir}/state",
                         lambda batch, _: seen.append(batch.count()), "append")
     assert sum(seen) == 100
+
+
+def test_reading_a_table_sizes_shuffles(spark, workdir):
+    write(spark, workdir, "density_transport", [("run", 2000, 1, 0, 0, 0, 1.0, None)])
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "1")
+        read_table(spark, workdir, "density_transport")
+        assert spark.conf.get(setting) == "8"
+        assert size_shuffles(spark, workdir, target_bytes=100) > 8
+        raised = spark.conf.get(setting)
+        read_table(spark, workdir, "density_transport")
+        assert spark.conf.get(setting) == raised  # never lowered
+    finally:
+        spark.conf.set(setting, before)
