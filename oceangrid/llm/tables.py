@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oceangrid.operators.joins import broadcast_if_small
-from oceangrid.session import checkpoint_dir
+from oceangrid.session import checkpoint_dir, size_shuffles
 from oceangrid.sources.tables import table_path
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "documents"))
+    """The documents; the session's shuffle partition count is raised if they need more."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    size_shuffles(spark, table_path(tables_dir, "documents"))
+    return docs
 
 
 def materialise(df: DataFrame) -> DataFrame:
