@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from oceangrid.operators.joins import broadcast_if_small
 from oceangrid.session import checkpoint_dir, size_shuffles
@@ -29,6 +30,32 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_arrays_if_small(df: DataFrame, arrays: str, item_bytes: int, most_bytes: int) -> DataFrame:
+    """`df`, materialised, and marked for broadcasting if its rows and the items of its arrays fit in `most_bytes`."""
+    small = materialise(df)
+    size = small.agg(F.sum(64 + item_bytes * F.size(arrays))).first()[0] or 0
+    return F.broadcast(small) if size <= most_bytes else small
+
+
+def number_in_order(df: DataFrame, order: list[Column], rows: int, into: str, per_task: int = 100_000) -> DataFrame:
+    """`df`, materialised, with gapless numbers from 0 in the given order.
+
+    Every task sorts a range of about `per_task` of the `rows`, and its numbers
+    are shifted by the sizes of the ranges before. Equal rows may take any of
+    their numbers, so a range can end among them.
+    """
+    order = [*order, F.col("_tie")]
+    ranges = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(groups_for(rows, per_task), *order).sortWithinPartitions(*order).drop("_tie"))
+    placed = materialise(ranges.withColumn("_at", F.monotonically_increasing_id()))
+    task, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(task.alias("_task")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))  # a row per task
+    return placed.join(F.broadcast(shifts), task == F.col("_task")).withColumn(
+        into, F.col("_shift") + place).drop("_at", "_task", "_shift")
+
+
 def text_hash(text: Column) -> Column:
     """Tells rows of one doc_id apart by their texts; null counts as empty."""
     return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
