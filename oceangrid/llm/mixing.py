@@ -60,8 +60,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     level = ((F.sum("source_size").over(everything) * share
               - F.coalesce(F.sum("source_size").over(before), F.lit(0)) * most)
              / F.sum(weight).over(onward))
-    levelled = weighed.withColumn("_level", level).withColumn("_full", F.col("_level") * weight >= cap)
-    final = F.min(F.when(~F.col("_full"), F.struct(cap / weight, F.col("_level")))).over(everything)
+    levelled = weighed.withColumn("_level", level).withColumn("_full", F.col("_level") * weight >= cap).withColumn(
+        "_turn", F.row_number().over(order))
+    # the first source in order that is not full has the level of all that are not
+    final = F.min(F.when(~F.col("_full"), F.struct("_turn", "_level"))).over(everything)
     return levelled.select("source", "source_size", F.when(F.col("_full"), cap).otherwise(
         final["_level"] * weight).alias("target"))
 
