@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oceangrid.llm.tables import groups_for, read_documents
+from oceangrid.llm.tables import groups_for, materialise, read_documents
 from oceangrid.llm.tokens import encode, slices
 
 SEQUENCE_TOKENS = 2048
@@ -154,7 +154,8 @@ def pack_table(docs: DataFrame, tokenizer_path: str | None = None, capacity: Cap
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    return pack(token_pieces(docs, definition, capacity.tokens), docs.count(), capacity)
+    pieces = materialise(token_pieces(docs, definition, capacity.tokens))
+    return pack(pieces, pieces.count(), capacity)
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,11 +26,12 @@ class WordIds:
     with anything else in it goes through the whole tokenizer.
     """
 
-    def __init__(self, definition: str, most_words: int = 600_000):
+    def __init__(self, definition: str, most_words: int = 250_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.written = _ByteCharacters()
 
     def ids(self, words: list[str]) -> list[bytes]:
@@ -86,7 +87,13 @@ def encode(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
 
     Every distinct word is looked up once (see `WordIds`). Null texts are empty.
     """
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    texts = pc.fill_null(texts, "")
+    lower = pc.ascii_lower(texts)  # fewer distinct words; but special tokens count only as they are written
+    for token in word_ids(definition).special:
+        special = pc.match_substring(lower, token)
+        if pc.any(special).as_py():
+            lower = pc.if_else(special, texts, lower)
+    words = pc.ascii_split_whitespace(lower)
     starts = words.offsets.to_numpy() - words.offsets[0].as_py()
     coded = words.flatten().dictionary_encode()
     found = word_ids(definition).ids(coded.dictionary.to_pylist())
