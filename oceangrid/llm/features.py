@@ -29,7 +29,8 @@ def text_blocks(texts: pa.Array, most_bytes: int = BLOCK_BYTES,
     Gives the row of each text in the block, where it starts (and the end of
     the last), the bytes, and how much of the first text came before. A text
     longer than a block comes in several: by default cut at white space, if
-    there is any near; with an `overlap`, each part repeats that many bytes.
+    there is any near, and the next part repeats that space; with an
+    `overlap`, each part repeats that many bytes.
     """
     texts = pc.fill_null(texts, "")
     _, offsets, content = texts.buffers()
@@ -50,7 +51,8 @@ def text_blocks(texts: pa.Array, most_bytes: int = BLOCK_BYTES,
                 near = np.flatnonzero(KINDS[data[max(at, cut - 4096):cut]] == SPACE)
                 cut = max(at, cut - 4096) + int(near[-1]) + 1 if len(near) else cut
             yield np.array([first]), np.array([0, cut - at]), data[at:cut], at - int(bounds[first])
-            at = cut - overlap if cut < end else end
+            again = overlap or int(KINDS[data[cut - 1]] == SPACE and cut - at > 1)
+            at = cut - again if cut < end else end
         first += 1
 
 

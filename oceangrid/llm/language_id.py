@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from oceangrid.llm.features import LETTERS, text_blocks
 from oceangrid.llm.tables import id_remainder, read_documents
 
+GRAM = 4
 GRAM_BITS = 15
 UNKNOWN = "und"
 FOUND = "doc_id long, lang_pred string, score double, languages array<string>, proportions array<double>"
@@ -32,7 +35,7 @@ def letter_grams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     """Bucket and text of every 4-gram of letters and single spaces within a text."""
     letters = LETTERS[data].astype(np.uint32)
     if len(letters) < 4:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint16), np.empty(0, np.int64)
     space = letters == 32
     gap = space[:-1] & space[1:]
     keep = ~(gap[:-2] | gap[1:-1] | gap[2:])
@@ -42,7 +45,7 @@ def letter_grams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     grams = letters[:-3] | letters[1:-2] << 8 | letters[2:-1] << 16 | letters[3:] << 24
     places = np.flatnonzero(keep)
     hashed = grams[places] * np.uint32(2654435761)
-    return (hashed >> np.uint32(32 - GRAM_BITS)).astype(np.int64), np.searchsorted(starts, places, "right") - 1
+    return (hashed >> np.uint32(32 - GRAM_BITS)).astype(np.uint16), np.searchsorted(starts, places, "right") - 1
 
 
 @dataclass(frozen=True)
@@ -106,7 +109,7 @@ def learn_languages(labelled: DataFrame, penalty: float = 4.0, smoothing: float
         for batch in batches:
             names = batch["lang"].dictionary_encode()
             codes, width = names.indices.to_numpy(), 1 << GRAM_BITS
-            for rows, starts, data, _ in text_blocks(batch["text"]):
+            for rows, starts, data, _ in text_blocks(batch["text"], overlap=GRAM - 1):
                 grams, texts = letter_grams(data, starts)
                 found = np.bincount(codes[rows[texts]] * width + grams, minlength=len(names.dictionary) * width)
                 for name, counts in zip(names.dictionary.to_pylist(), found.reshape(-1, width)):
@@ -132,19 +135,21 @@ def learn_languages(labelled: DataFrame, penalty: float = 4.0, smoothing: float
 
 def _mixtures(texts: pa.Array, lettered: list[bool], model: LanguageModel) -> Iterator[list[tuple[float, str]]]:
     """The languages of each text with their proportions, the largest first; none for `und`."""
-    found: list[list[np.ndarray]] = [[] for _ in lettered]
-    for rows, starts, data, _ in text_blocks(texts):
-        grams, owner = letter_grams(data, starts)
-        for row, part in zip(rows, np.split(grams, np.searchsorted(owner, np.arange(1, len(rows))))):
-            found[row].append(part)
-    for parts, real in zip(found, lettered):
-        if real and model.languages:
-            mix = model.mixture(np.concatenate(parts or [np.empty(0, np.int64)])).tolist()
+    for row, grams in groupby(_grams_of_rows(texts), itemgetter(0)):
+        if lettered[row] and model.languages:
+            mix = model.mixture(np.concatenate([part for _, part in grams])).tolist()
             yield sorted(((min(1.0, p), name) for p, name in zip(mix, model.languages) if p > 0), reverse=True)
         else:
             yield []
 
 
+def _grams_of_rows(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Every row with its 4-grams, a long text in several parts."""
+    for rows, starts, data, _ in text_blocks(texts, overlap=GRAM - 1):
+        grams, owner = letter_grams(data, starts)
+        yield from zip(rows.tolist(), np.split(grams, np.searchsorted(owner, np.arange(1, len(rows)))))
+
+
 def _lettered() -> Column:
     return F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
 
@@ -179,13 +184,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            mixtures = _mixtures(batch["text"], batch["_lettered"].to_pylist(), shared.value)
-            good = [len(m) == 1 or len(m) > 1 and m[0][0] >= least for m in mixtures]
-            yield batch.drop_columns(["_lettered"]).filter(pa.array(good, pa.bool_()))
+    @F.arrow_udf("boolean")
+    def identified(texts: pa.Array, lettered: pa.Array) -> pa.Array:
+        mixtures = _mixtures(texts, lettered.to_pylist(), shared.value)
+        return pa.array([len(m) == 1 or len(m) > 1 and m[0][0] >= least for m in mixtures], pa.bool_())
 
-    return docs.withColumn("_lettered", _lettered()).mapInArrow(keep, docs.schema)
+    return docs.where(identified(F.col("text").cast("string"), _lettered()))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,11 +53,15 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         places, signs = index_vectors()
         hasher = Hasher(4 << 20)
         sums = np.zeros((1 << WORD_BITS) * SIZE)
+        words = np.empty(0, np.int64)
         for batch in batches:
-            for _, starts, data, _ in text_blocks(batch["text"], 4 << 20):
+            for _, starts, data, before in text_blocks(batch["text"], 4 << 20):
+                last = words[-WINDOW:] if before else words[:0]  # a long text goes on
                 words, texts = words_of(data, starts, hasher)
+                words, texts = np.append(last, words), np.append(np.zeros(len(last), np.int64), texts)
                 for apart in range(1, WINDOW + 1):
                     near = texts[apart:] == texts[:-apart]
+                    near[:max(0, len(last) - apart)] = False  # counted with the part before
                     left, right = words[:-apart][near], words[apart:][near]
                     for k in range(NON_ZERO):
                         for word, other in ((left, right), (right, left)):
