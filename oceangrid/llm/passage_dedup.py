@@ -36,14 +36,14 @@ from oceangrid.operators.joins import broadcast_if_small
 
 WINDOW = 50
 GRAM = 8
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 PIECE_WORDS = 1 << 18  # a longer text is read in pieces that share all but one word of a run
 COMMON = 8  # a gram is common if its counter holds so many times the mean
 PLACE_BITS = np.uint64(20)
 SPACES = bytes(32 if b in b"\t\n\x0b\x0c\r" else b for b in range(256))
 POWERS = np.cumprod(np.full(1 << 12, PRIME, dtype=np.uint64))
 NO_ID = (1 << 63) - 1  # rows without an id come after all others
-SENT_STRINGS = 300_000  # strings a task remembers having sent
+SENT_STRINGS = 100_000  # strings a task remembers having sent
 BROADCAST_BYTES = 64 << 20
 
 

@@ -17,9 +17,17 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents; the session's shuffle partition count is raised if they need more."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     size_shuffles(spark, table_path(tables_dir, "documents"))
+    send_few_texts(spark)
     return docs
 
 
+def send_few_texts(spark: SparkSession, rows: int = 2_000) -> None:
+    """Send Python workers at most `rows` rows at once from now on: whole texts are large."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """`df` computed once into the shared checkpoint folder.
 
@@ -68,17 +76,18 @@ def take_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     copies. Rows that repeat a doc_id and its text are one document, taken as
     often as the largest decision on it says.
     """
-    wanted = decisions.groupBy("doc_id", "text_hash").agg(
-        F.max("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_copies", "_rows")
-    wanted = materialise(wanted)
-    key = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash(F.col("text")) == F.col("_hash"))
-    taken = docs.join(broadcast_if_small(wanted), key)
-    if not wanted.where("_rows > 1").isEmpty():
-        repeated = taken.where("_rows > 1").dropDuplicates(["_id", "_hash"])
-        taken = taken.where("_rows = 1").unionByName(repeated)
-    taken = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies").cast("long"))))
-    return taken.select(*[F.col(f"`{name}`") for name in docs.columns])
+    wanted = materialise(decisions.groupBy("doc_id", "text_hash").agg(
+        F.max("copies").cast("long").alias("copies"), F.count("*").alias("rows")).where("copies > 0"))
+    # in a struct of their own, the columns of `docs` may have any names
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"),
+                       F.col("doc_id").alias("id"), text_hash(F.col("text")).alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    taken = rows.join(broadcast_if_small(wanted), same)
+    if not wanted.where("rows > 1").isEmpty():
+        repeated = taken.where("rows > 1").dropDuplicates(["id", "hash"])
+        taken = taken.where("rows = 1").unionByName(repeated)
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
+        *[F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def id_remainder(key: Column, modulus: int) -> Column:
