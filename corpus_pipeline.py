@@ -14,12 +14,13 @@ from oceangrid.llm.language_id import keep_identified, learn_languages
 from oceangrid.llm.mixing import mix_sources
 from oceangrid.llm.packing import pack_table
 from oceangrid.llm.simhash import near_duplicates
-from oceangrid.llm.tables import read_documents, take_copies
+from oceangrid.llm.tables import read_documents, send_few_texts, take_copies
 from oceangrid.session import scratch_dir
 
 
 def identify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no identifiable language: without letters, or a mixture none dominates."""
+    send_few_texts(spark)
     return keep_identified(docs, learn_languages(docs))
 
 
@@ -30,6 +31,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    send_few_texts(spark)
     found = near_duplicates(docs)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     first = found.groupBy("root").agg(F.min(rank).alias("first"))
@@ -44,6 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where every piece of every document stands in the training sequences."""
+    send_few_texts(spark)
     return pack_table(docs)
 
 
