@@ -4,15 +4,18 @@ complete decades, the archive writer and its round-trip check."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from oceangrid.functions.labels import (label_from_member, member_id_from_label,
                                         member_number_from_id, member_number_from_label)
+from oceangrid.operators.commits import UNITS_PER_COMMIT, write_by_units
 from oceangrid.operators.joins import broadcast_if_small
 from oceangrid.operators.products import write_products
 
+MEMBER_KEYS = ["source_id", "experiment_id", "member"]
 ARCHIVE_KEYS = ["experiment_id", "member", "variable", "decade"]
 
 
@@ -89,36 +92,52 @@ def unpivot_variables(rows: DataFrame, ids: Sequence[str], variables: Sequence[s
     return long.withColumn(value_name, F.when(F.isnan(v), F.lit(None)).otherwise(v).cast("float"))
 
 
+def plan_archive(rows: DataFrame, first_decade: int, end_decade: int) -> DataFrame:
+    """For every member in `rows` the decades in [first_decade, end_decade), and whether each is `complete`.
+
+    One row per member and decade; only the year and the members' names are read.
+    """
+    members = rows.select(*MEMBER_KEYS).distinct()
+    decades = F.sequence(F.lit(first_decade), F.lit(end_decade - 1), F.lit(10)) \
+        if end_decade > first_decade else F.array().cast("array<int>")
+    whole = complete_decades(rows, MEMBER_KEYS).select(*MEMBER_KEYS, "decade", F.lit(True).alias("complete"))
+    return broadcast_if_small(members.withColumn("decade", F.explode(decades)).join(
+        whole, [*MEMBER_KEYS, "decade"], "left").fillna(False, ["complete"]))
+
+
 def archive_by_decade(spark: SparkSession, rows: DataFrame, variables: Sequence[str],
-                      first_decade: int, end_decade: int, target: str) -> DataFrame:
+                      first_decade: int, end_decade: int, target: str, plan: DataFrame | None = None,
+                      decades_per_commit: int = UNITS_PER_COMMIT) -> DataFrame:
     """Write one product per experiment, member, variable and decade for the
     complete decades in [first_decade, end_decade); return the requested decades
     (experiment_id, member, decade) that were skipped because a year is missing.
 
-    `rows` are those of one model. Products already under `target` are replaced
-    where they are written anew; all others stay.
+    `rows` are those of one model, and `plan` is what `plan_archive` says of
+    them. Products already under `target` are replaced where they are written
+    anew; all others stay. Member decades are read, written and logged
+    `decades_per_commit` at a time, so after a stop the same call reads and
+    writes only those that are not finished.
     """
-    # one row per member and decade: broadcast to the raw rows once measured
-    done = complete_decades(rows, ["source_id", "experiment_id", "member"]).where(
-        (F.col("decade") >= first_decade) & (F.col("decade") < end_decade))
-    sel = (rows.withColumn("decade", decade_of("year"))
-           .join(broadcast_if_small(done.select("source_id", "experiment_id", "member", "decade")),
-                 ["source_id", "experiment_id", "member", "decade"], "left_semi")
-           .where(F.col("year").between(decade_first_year("experiment_id", "decade"),
-                                        decade_last_year("experiment_id", "decade"))))
-    long = unpivot_variables(sel, ["experiment_id", "member", "decade", "year", "month", "k", "j", "i"],
-                             variables)
-    # The yearly input files already hold one member's years, so each scan task
-    # writes its own products directly: no shuffle of the raw rows, and each
-    # task writes at most one file per variable and decade it holds.
-    write_products(spark, long, target, keys=ARCHIVE_KEYS, sort_by=["year", "month", "k", "j", "i"],
-                   shuffle=False)
-    members = rows.select("experiment_id", "member").distinct()
-    decades = F.sequence(F.lit(first_decade), F.lit(end_decade - 1), F.lit(10)) \
-        if end_decade > first_decade else F.array().cast("array<int>")
-    requested = members.withColumn("decade", F.explode(decades))
-    return requested.join(done.select("experiment_id", "member", "decade"),
-                          ["experiment_id", "member", "decade"], "left_anti")
+    plan = plan_archive(rows, first_decade, end_decade) if plan is None else plan
+
+    def write(decades: list[Row]) -> None:
+        wanted = reduce(Column.__or__, [
+            reduce(Column.__and__, [F.col(k) == d[k] for k in MEMBER_KEYS]) & F.col("year").between(d["first"], d["last"])
+            for d in decades])
+        long = unpivot_variables(rows.where(wanted).withColumn("decade", decade_of("year")),
+                                 ["experiment_id", "member", "decade", "year", "month", "k", "j", "i"], variables)
+        # The yearly input files already hold one member's years, so each scan task
+        # writes its own products directly: no shuffle of the raw rows, and each
+        # task writes at most one file per variable and decade it holds.
+        write_products(spark, long, target, keys=ARCHIVE_KEYS, sort_by=["year", "month", "k", "j", "i"],
+                       shuffle=False)
+
+    units = plan.where("complete").withColumn("first", decade_first_year("experiment_id", "decade")).withColumn(
+        "last", decade_last_year("experiment_id", "decade"))
+    state = plan.agg(F.bit_xor(F.xxhash64(*plan.columns))).first()[0]  # other input, other job
+    settings = {"archive": list(variables), "decades": [first_decade, end_decade], "plan": state}
+    write_by_units(spark, target, units, [*MEMBER_KEYS, "decade"], write, settings, decades_per_commit)
+    return plan.where(~F.col("complete")).select("experiment_id", "member", "decade")
 
 
 def verify_archive(source: DataFrame, archived: DataFrame, requested: DataFrame,

@@ -123,13 +123,14 @@ def archive_by_decade_job(spark: SparkSession, tables_dir: str, first_decade: in
                           end_decade: int = 2030, out_dir: str | None = None,
                           source_id: str = DEFAULT_MODEL) -> DataFrame:
     """Write the four eddy transports of every member of a model as decade products and
-    return the rows written, read back from the archive folder."""
+    return the rows of the decades asked for, read back from the archive folder, which may hold others."""
     target = out_dir or scratch_dir(spark, "eddy-archive")
-    ar.archive_by_decade(spark, eddy_rows(spark, tables_dir, source_id), EDDY_VARIABLES,
-                         first_decade, end_decade, target)
-    back = spark.read.parquet(target)
-    return back.select("experiment_id", "member", "variable", F.col("decade").cast("int"),
-                       "year", "month", "k", "j", "i", "value")
+    rows = eddy_rows(spark, tables_dir, source_id)
+    plan = ar.plan_archive(rows, first_decade, end_decade)
+    ar.archive_by_decade(spark, rows, EDDY_VARIABLES, first_decade, end_decade, target, plan)
+    back = spark.read.parquet(target).withColumn("decade", F.col("decade").cast("int"))
+    return back.join(plan.where("complete"), ["experiment_id", "member", "decade"], "left_semi").select(
+        "experiment_id", "member", "variable", "decade", "year", "month", "k", "j", "i", "value")
 
 
 def decade_manifest_job(spark: SparkSession, tables_dir: str, first_decade: int = 2000,

@@ -11,22 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from oceangrid.functions import calendar as cal
 from oceangrid.functions.labels import member_id_from_label, with_nan_as_null
 from oceangrid.operators import catalog as cat
 from oceangrid.operators import temporal as tm
+from oceangrid.operators.commits import UNITS_PER_COMMIT, write_by_units
 from oceangrid.operators.joins import broadcast_if_small
 from oceangrid.operators.products import product_status, write_products
 from oceangrid.plans.sql_fragments import (CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, DAYS_IN_MONTH_SQL, FIELD_VALUES,
                                            nan_null)
-from oceangrid.session import scratch_dir
+from oceangrid.session import input_bytes, scratch_dir
 from oceangrid.sources.fields import (FIELD_CELL_KEYS, FIELD_ROW_KEYS, SURFACE_CELL_KEYS,
                                       SURFACE_ROW_KEYS, distinct_per_cell, facet_filter,
-                                      latest_version_rows, run_table)
-from oceangrid.sources.tables import EDDY_VARIABLES, FIELD_VARIABLES, RUN_KEYS, read_table
+                                      latest_version_rows, run_table, year_window)
+from oceangrid.sources.run_index import VERSION_KEYS, month_table, newest_months
+from oceangrid.sources.tables import EDDY_VARIABLES, FIELD_VARIABLES, RUN_KEYS, read_table, table_path
 
 # The model whose climatologies and eddy means the jobs make by default.
 EXAMPLE_MODEL = "KELP-ESM1-0"
@@ -37,10 +39,14 @@ MEAN_STATE_COLUMNS = [*RUN_KEYS, "variable", "reduction", "k", "j", "i", "value"
 
 def clean_field_rows(spark: SparkSession, tables_dir: str, runs: DataFrame | None,
                      filters: dict | None = None, window: DataFrame | tuple | None = None,
-                     variables: Sequence[str] = FIELD_VARIABLES, dedup: bool = True) -> DataFrame:
+                     variables: Sequence[str] = FIELD_VARIABLES, dedup: bool = True,
+                     versions_of: DataFrame | None = None) -> DataFrame:
     """Field rows of the selected runs: newest version per run, NaN as NULL,
     inside the window, copies removed on a cell partitioning.
 
+    The versions are those in `versions_of`, such as a month table; without it
+    the field is scanned for them.
+
     `runs` (one row per run, small) restricts the runs with a semi join.
     `window` is (first_year, n_years) for all runs, or a per-run table with
     columns first_year and last_year.
@@ -56,7 +62,7 @@ def clean_field_rows(spark: SparkSession, tables_dir: str, runs: DataFrame | Non
         rows = (rows.join(run_table(window.select(*RUN_KEYS, "first_year", "last_year")), RUN_KEYS)
                 .where(F.col("year").between(F.col("first_year"), F.col("last_year")))
                 .drop("first_year", "last_year"))
-    rows = latest_version_rows(rows, raw.select(*RUN_KEYS, "version"))
+    rows = latest_version_rows(rows, raw if versions_of is None else versions_of)
     rows = with_nan_as_null(rows, variables)
     return distinct_per_cell(rows, FIELD_CELL_KEYS, FIELD_ROW_KEYS) if dedup else rows
 
@@ -108,39 +114,53 @@ def static_long(spark: SparkSession, tables_dir: str, members: DataFrame,
     return static.join(run_table(members.select(*member_keys).distinct()), "source_id")
 
 
-def _read_products(spark: SparkSession, target: str, window: str, filters: dict | None = None) -> DataFrame:
-    """The products of one window and of the filtered runs; the folder may hold others."""
-    return spark.read.parquet(target).where(facet_filter(filters) & (F.col("window") == window))
+def _read_products(spark: SparkSession, target: str, window: str, filters: dict | None = None,
+                   runs: DataFrame | None = None) -> DataFrame:
+    """The products of one window and of the filtered runs; the folder may hold others.
+
+    `runs` restricts them further to the runs it lists.
+    """
+    found = spark.read.parquet(target).where(facet_filter(filters) & (F.col("window") == window))
+    return found if runs is None else found.join(run_table(runs.select(*RUN_KEYS).distinct()), RUN_KEYS, "left_semi")
 
 
 # ------------------------------------------------------------------- mean state
 
 def mean_state(spark: SparkSession, tables_dir: str, first_year: int, n_years: int,
                source_id: str | None = None, experiment_id: str | None = None,
-               target: str | None = None) -> tuple[DataFrame, DataFrame]:
+               target: str | None = None, runs_per_commit: int = UNITS_PER_COMMIT) -> tuple[DataFrame, DataFrame]:
     """Mean state of every eligible member over a window of whole years.
 
     Eligible members hold all of mlotst, thetao, so, umo, vmo, uo, vo,
-    volcello and areacello in the catalog. Returns the products read back
+    volcello and areacello in the catalog. Returns their products read back
     and a status table naming the variables absent for a member.
+
+    Runs are written and logged `runs_per_commit` at a time. After a stop, the
+    same call goes on with the runs that are not finished.
     """
     filters = {k: v for k, v in (("source_id", source_id), ("experiment_id", experiment_id)) if v}
     catalog = read_table(spark, tables_dir, "file_catalog").where(facet_filter(filters))
     eligible = cat.eligible_members(catalog, [sorted(set(cat.TRANSPORT_SET) | set(cat.VELOCITY_SET))])
-    eligible = eligible.select(*RUN_KEYS)
+    eligible = broadcast_if_small(eligible.select(*RUN_KEYS))
     window = (first_year, n_years)
     label = cal.window_label(first_year, n_years)
-    fields = field_means_long(clean_field_rows(spark, tables_dir, eligible, filters, window),
-                              FIELD_CELL_KEYS, FIELD_VARIABLES)
-    mld = mld_reductions_long(clean_surface_rows(spark, tables_dir, eligible, filters, window),
-                              SURFACE_CELL_KEYS)
-    static = static_long(spark, tables_dir, eligible, RUN_KEYS)
-    out = (fields.select(*MEAN_STATE_COLUMNS).unionByName(mld.select(*MEAN_STATE_COLUMNS))
-           .unionByName(static.select(*MEAN_STATE_COLUMNS))
-           .withColumn("window", F.lit(label)))
     target = target or scratch_dir(spark, "mean-state")
-    write_products(spark, out, target, sort_by=["reduction", "k", "j", "i"])
-    written = _read_products(spark, target, label, filters)
+
+    def write(runs: list[Row]) -> None:
+        chosen = spark.createDataFrame([tuple(r[k] for k in RUN_KEYS) for r in runs], eligible.schema)
+        facets = {k: sorted({r[k] for r in runs}) for k in RUN_KEYS}  # these reach the scans
+        fields = field_means_long(clean_field_rows(spark, tables_dir, chosen, facets, window),
+                                  FIELD_CELL_KEYS, FIELD_VARIABLES)
+        mld = mld_reductions_long(clean_surface_rows(spark, tables_dir, chosen, facets, window), SURFACE_CELL_KEYS)
+        static = static_long(spark, tables_dir, chosen, RUN_KEYS)
+        out = (fields.select(*MEAN_STATE_COLUMNS).unionByName(mld.select(*MEAN_STATE_COLUMNS))
+               .unionByName(static.select(*MEAN_STATE_COLUMNS)).withColumn("window", F.lit(label)))
+        write_products(spark, out, target, sort_by=["reduction", "k", "j", "i"])
+
+    inputs = {t: input_bytes(spark, table_path(tables_dir, t)) for t in ("field_monthly", "surface_monthly", "grid_cells")}
+    write_by_units(spark, target, eligible, RUN_KEYS, write, {"means": label, "from": tables_dir, "bytes": inputs, **filters},
+                   runs_per_commit)
+    written = _read_products(spark, target, label, filters, eligible)
     expected = eligible.withColumn("variable", F.explode(F.array(*[
         F.lit(v) for v in [*FIELD_VARIABLES, "mlotst", "areacello", "volcello"]])))
     status = product_status(written, expected, RUN_KEYS + ["variable"])
@@ -165,17 +185,15 @@ def control_mean_state(spark: SparkSession, tables_dir: str, n_years: int,
                        source_id: str | None = None, target: str | None = None) -> DataFrame:
     """Mean state over the trailing N years of each piControl member, the window
     ending at the member's last year with a umo value. The window bounds are a
-    one-row-per-member table joined to the field rows."""
+    one-row-per-member table, made once from the months that have a value."""
     filters = {"experiment_id": "piControl"}
     if source_id:
         filters["source_id"] = source_id
-    raw = read_table(spark, tables_dir, "field_monthly").where(facet_filter(filters))
-    latest = latest_version_rows(raw.select(*RUN_KEYS, "version", "year", "umo"),
-                                 raw.select(*RUN_KEYS, "version"))
-    bounds = (latest.where(F.col("umo").isNotNull() & ~F.isnan("umo"))
-              .groupBy(*RUN_KEYS).agg(F.max("year").alias("last_year"))
-              .withColumn("first_year", F.col("last_year") - F.lit(n_years - 1)))
-    fields = field_means_long(clean_field_rows(spark, tables_dir, None, filters, bounds),
+    months = newest_months(month_table(
+        read_table(spark, tables_dir, "field_monthly").where(facet_filter(filters)), ["umo"]))
+    bounds = broadcast_if_small(months.where("umo").groupBy(*RUN_KEYS).agg(F.max("year").alias("last_year"))
+                                .withColumn("first_year", F.col("last_year") - F.lit(n_years - 1)))
+    fields = field_means_long(clean_field_rows(spark, tables_dir, None, filters, bounds, versions_of=months),
                               FIELD_CELL_KEYS, FIELD_VARIABLES)
     mld = mld_reductions_long(clean_surface_rows(spark, tables_dir, None, filters, bounds),
                               SURFACE_CELL_KEYS)
@@ -252,8 +270,8 @@ CYCLO_COLUMNS = ["member_id", "variable", "period", "k", "j", "i", "value", "mea
 
 
 def cyclo_state(spark: SparkSession, tables_dir: str, source_id: str, experiment_id: str,
-                first_year: int, n_years: int, lumpby: str = "month",
-                target: str | None = None) -> tuple[DataFrame, DataFrame]:
+                first_year: int, n_years: int, lumpby: str = "month", target: str | None = None,
+                months: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Monthly or seasonal climatology of every ocean variable and the
     mixed-layer depth, per member, over a window of whole years.
 
@@ -261,18 +279,25 @@ def cyclo_state(spark: SparkSession, tables_dir: str, source_id: str, experiment
     occur. A member that fails this for the ocean variables or the mixed-layer
     depth gets no rows for them; the rest continue. Returns the products and a
     table of the members and variables left out, with the failing periods.
+
+    `months` is the month table that a run index keeps; versions, calendars and
+    time axes come from it. Without one, the field's key columns are scanned
+    for it once.
     """
     if lumpby not in ("month", "season"):
         raise ValueError("lumpby must be 'month' or 'season'")
     filters = {"source_id": source_id, "experiment_id": experiment_id}
     label = f"{cal.window_label(first_year, n_years)} by {lumpby}"
     window = (first_year, n_years)
-    f_raw = clean_field_rows(spark, tables_dir, None, filters, window, dedup=False)
+    if months is None:
+        months = month_table(read_table(spark, tables_dir, "field_monthly"), ())
+    months = broadcast_if_small(months.where(facet_filter(filters)).select(
+        *VERSION_KEYS, "calendar", "year", "month").distinct())
+    served = newest_months(months).where(year_window(first_year, n_years))
     fields, fields_failing = _climatology_long(
-        distinct_per_cell(f_raw, FIELD_CELL_KEYS, FIELD_ROW_KEYS), f_raw, RUN_KEYS, FIELD_CELL_KEYS,
-        FIELD_VARIABLES, lumpby, "calendar")
-    calendars = (read_table(spark, tables_dir, "field_monthly").where(facet_filter(filters))
-                 .select(*RUN_KEYS, "calendar").distinct().groupBy(*RUN_KEYS).agg(F.min("calendar").alias("calendar")))
+        clean_field_rows(spark, tables_dir, None, filters, window, versions_of=months), served, RUN_KEYS,
+        FIELD_CELL_KEYS, FIELD_VARIABLES, lumpby, "calendar")
+    calendars = months.groupBy(*RUN_KEYS).agg(F.min("calendar").alias("calendar"))
     s_raw = (clean_surface_rows(spark, tables_dir, None, filters, window, dedup=False)
              .join(run_table(calendars), RUN_KEYS, "left").fillna("proleptic_gregorian", ["calendar"]))
     surface, surface_failing = _climatology_long(
@@ -287,7 +312,9 @@ def cyclo_state(spark: SparkSession, tables_dir: str, source_id: str, experiment
            .withColumn("window", F.lit(label)))
     target = target or scratch_dir(spark, f"cyclo-state-{lumpby}")
     write_products(spark, out, target, sort_by=["period", "k", "j", "i"])
-    return _read_products(spark, target, label, filters).select(*CYCLO_COLUMNS), left_out
+    runs = served.select(*RUN_KEYS).unionByName(s_raw.select(*RUN_KEYS).distinct())
+    written = _read_products(spark, target, label, filters, runs).join(run_table(left_out), [*RUN_KEYS, "variable"], "left_anti")
+    return written.select(*CYCLO_COLUMNS), left_out
 
 
 def cyclo_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,7 +354,10 @@ def eddy_mean_state(spark: SparkSession, tables_dir: str, source_id: str, experi
     out = means.withColumn("window", F.lit(label))
     target = target or scratch_dir(spark, "eddy-mean-state")
     write_products(spark, out, target, sort_by=["k", "j", "i"])
-    return _read_products(spark, target, label, {"source_id": source_id, "experiment_id": experiment_id}).select("member_id", "variable", "k", "j", "i", "value")
+    facets = {"source_id": source_id, "experiment_id": experiment_id}
+    if members is not None:
+        facets["member_id"] = [f"r{m}i1p1f1" for m in members]
+    return _read_products(spark, target, label, facets, rows).select("member_id", "variable", "k", "j", "i", "value")
 
 
 def eddy_mean_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:

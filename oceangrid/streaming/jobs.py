@@ -24,6 +24,7 @@ from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.operators import audit as au
 from oceangrid.session import checkpoint_dir, scratch_dir
 from oceangrid.sources.fields import newest_versions, run_table
+from oceangrid.sources.run_index import merge_months, month_table, run_index
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, SCHEMAS
 
 
@@ -199,6 +200,45 @@ FROM field_monthly JOIN latest USING (source_id, experiment_id, member_id, versi
 """
 
 
+# ------------------------------------------------------------------- run index
+
+def run_index_stream(spark: SparkSession, tables_dir: str, state_dir: str, result_dir: str) -> None:
+    """Keep the month table behind the run index current as field rows and new versions arrive.
+
+    Each batch adds the months of its own rows. Months only ever add up, so the
+    stream needs no state besides its place in the input.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_changes(month_table(batch), batch_id, result_dir)
+
+    run_until_caught_up(table_stream(spark, tables_dir, "field_monthly"), f"{state_dir}/run-months", on_batch, "append")
+
+
+def run_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months, gaps, calendars and variables of every version of every run, from a stream of field rows."""
+    base = scratch_dir(spark, "run-index")
+    run_index_stream(spark, tables_dir, f"{base}/state", f"{base}/months")
+    return run_index(merge_months(spark.read.parquet(f"{base}/months")))
+
+
+RUN_INDEX_SQL = """
+WITH m AS (SELECT DISTINCT source_id, experiment_id, member_id, version, 12 * year + month - 1 AS t FROM field_monthly),
+e AS (SELECT source_id, experiment_id, member_id, version, min(t) AS first_month, max(t) AS last_month,
+      CAST(count(*) AS INTEGER) AS n_months, list(t) AS months FROM m GROUP BY ALL),
+v AS (SELECT source_id, experiment_id, member_id, version, string_agg(DISTINCT calendar, ',' ORDER BY calendar) AS calendar,
+      array_to_string([""" + ", ".join(f"CASE WHEN count({v}) FILTER (WHERE isfinite({v}) OR isinf({v})) > 0 THEN '{v}' END"
+                                       for v in sorted(_FV)) + """], ',') AS variables,
+      max(year) FILTER (WHERE isfinite(umo) OR isinf(umo)) AS last_umo_year FROM field_monthly GROUP BY ALL)
+SELECT source_id, experiment_id, member_id, version,
+       version = max(version) OVER (PARTITION BY source_id, experiment_id, member_id) AS latest, calendar,
+       first_month, last_month, n_months,
+       array_to_string([format('{:04d}{:02d}', t // 12, t % 12 + 1) FOR t IN range(first_month, last_month + 1)
+                        IF NOT list_contains(months, t)], ',') AS missing_months, variables, last_umo_year
+FROM e JOIN v USING (source_id, experiment_id, member_id, version)
+"""
+
+
 # ---------------------------------------------------------- archive completeness
 
 def inventory_audit_stream(spark: SparkSession, tables_dir: str, source_id: str, n_members: int,

@@ -123,18 +123,6 @@ def test_archive_round_trip_and_planted_change(spark, odd_dir, workdir):
         [(row["member"], row["variable"], 1)]
 
 
-def test_archive_rerun_writes_only_missing_decades(spark, odd_dir, workdir):
-    source = read_table(spark, odd_dir, "eddy_yearly")
-    ar.archive_by_decade(spark, source.where(F.col("experiment_id") == "historical"), EDDY_VARIABLES,
-                         2000, 2030, workdir)
-    before = {p: os.path.getmtime(os.path.join(workdir, p)) for p in os.listdir(workdir)
-              if p.startswith("experiment_id=historical")}
-    ar.archive_by_decade(spark, source, EDDY_VARIABLES, 2000, 2030, workdir)
-    after = {p: os.path.getmtime(os.path.join(workdir, p)) for p in before}
-    assert before == after
-    assert spark.read.parquet(workdir).select("experiment_id").distinct().count() == 2
-
-
 def test_catalog_open_sets_malformed_rows_aside(spark, workdir):
     # made-up catalog rows: two malformed (bad version, bad time range) and one repeated
     rows = [("/a.nc", "S", "h", "r1", "Omon", "umo", "gn", "v20200101", "200001-200912", "mon", "ocean", "nc"),

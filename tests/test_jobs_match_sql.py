@@ -6,13 +6,13 @@ exercise the missing-value and de-duplication rules of every job.
 
 import pytest
 
-from oceangrid.plans import (archive_jobs, audit_jobs, catalog_jobs, ensemble_jobs, io_jobs,
+from oceangrid.plans import (archive_jobs, audit_jobs, catalog_jobs, ensemble_jobs, io_jobs, refresh_jobs,
                              pipelines, selection_jobs, spatial_jobs, status_jobs, temporal_jobs)
 from oceangrid.streaming import jobs as streaming_jobs
 from oceangrid.testing import compare
 
 MODULES = [temporal_jobs, spatial_jobs, catalog_jobs, ensemble_jobs, archive_jobs, audit_jobs,
-           pipelines, io_jobs, selection_jobs, status_jobs, streaming_jobs]
+           pipelines, io_jobs, refresh_jobs, selection_jobs, status_jobs, streaming_jobs]
 
 
 def _pairs():
