@@ -164,21 +164,40 @@ def period_means(rows: DataFrame, axis: DataFrame, run_keys: Sequence[str],
 
 
 def rolling_mean_weighted(rows: DataFrame, cell_keys: Sequence[str], values: Sequence[str],
-                          n: int, weight: str = "w") -> DataFrame:
+                          n: int, weight: str = "w", short_frame: int = 24) -> DataFrame:
     """Trailing day-weighted mean over the step and the n-1 calendar months
     before it, NULL unless all n months have a present value.
 
-    The frame is a range over t_idx, so an absent month counts as missing.
-    The window is partitioned by cell, a small group (its time steps only).
+    An absent month counts as missing. The windows are partitioned by cell, a
+    small group (its time steps only).
+
+    Spark adds up a sliding frame again for each row, which is quickest for
+    frames of up to `short_frame` months. For longer ones, months are cut into
+    blocks of n. A frame is the end of one block and the beginning of the next,
+    so its sum is a running sum plus what was left of the block before when the
+    frame began: the cost of a row does not depend on n. Nothing is subtracted
+    but parts of one block, so long series lose no precision.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    w = Window.partitionBy(*cell_keys).orderBy("t_idx").rangeBetween(-(n - 1), 0)
     rows = rows.withColumn("t_idx", cal.t_idx())
+    if n <= short_frame:
+        frame = Window.partitionBy(*cell_keys).orderBy("t_idx").rangeBetween(1 - n, 0)
+        return rows.select(*cell_keys, "year", "month", *[
+            F.when(F.count(v).over(frame) == n, F.sum(_dbl(v) * F.col(weight)).over(frame)
+                   / F.sum(F.when(F.col(v).isNotNull(), F.col(weight))).over(frame)).alias(v) for v in values])
+    rows = rows.withColumn("_block", F.floor(F.col("t_idx") / n))
+    block = Window.partitionBy(*cell_keys, "_block")
+    so_far = block.orderBy("t_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begin = Window.partitionBy(*cell_keys).orderBy("t_idx").rangeBetween(1 - n, 1 - n)
     out = []
     for v in values:
-        num = F.sum(_dbl(v) * F.col(weight)).over(w)
-        den = F.sum(F.when(F.col(v).isNotNull(), F.col(weight))).over(w)
-        cnt = F.count(v).over(w)
-        out.append(F.when(cnt == n, num / den).alias(v))
+        parts = {"sum": F.coalesce(_dbl(v) * F.col(weight), F.lit(0.0)),
+                 "weight": F.when(F.col(v).isNotNull(), F.col(weight)).otherwise(0), "count": F.col(v).isNotNull().cast("int")}
+        rows = rows.withColumn(f"_{v}", F.struct(*[F.sum(x).over(so_far).alias(k) for k, x in parts.items()])).withColumn(
+            f"_{v}_left", F.struct(*[(F.sum(x).over(block) - F.col(f"_{v}")[k] + x).alias(k) for k, x in parts.items()]))
+        before = F.first(f"_{v}_left").over(begin)
+        ends_block = F.pmod(F.col("t_idx") + 1, F.lit(n)) == 0  # the frame is the block
+        total, weights, count = (F.col(f"_{v}")[k] + F.when(ends_block, 0).otherwise(before[k]) for k in parts)
+        out.append(F.when(count == n, total / weights).alias(v))
     return rows.select(*cell_keys, "year", "month", *out)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.operators.catalog import listed_months
+from oceangrid.operators.products import write_products
 from oceangrid.operators.selection import rename_variables, select_variables
 from oceangrid.plans.sql_fragments import FIELD_VALUES, nan_null
 from oceangrid.sources.fields import FIELD_ROW_KEYS, facet_filter, run_table
@@ -19,24 +20,38 @@ EXAMPLE_FACETS = {"source_id": "KELP-ESM1-0", "experiment_id": ["historical", "s
 RAW_VARIABLES = [*EDDY_VARIABLES, "temp", "salt"]
 
 
+def store_by_run(fields: DataFrame, path: str) -> None:
+    """Store field rows in one folder for each version of each run.
+
+    Readers use the table like any other; jobs that need some runs open only
+    their files. Large runs are split over several files.
+    """
+    write_products(fields.sparkSession, fields, path, keys=[*RUN_KEYS, "version"], sort_by=["year", "month", "k", "j", "i"])
+
+
 def selected_values(spark: SparkSession, tables_dir: str, filters: Mapping[str, object]) -> DataFrame:
     """Field values that the catalog files matching all `filters` hold, one row a value.
 
     A file holds its variable, in its version of its run, for the months of its
-    time range. All matching versions are opened. Filters on the run or version
-    reach the scan of the fields; the others act through a join with the months
-    held, a table without cells.
+    time range. All matching versions are opened. Only the variables held are
+    read. Filters on the run or version reach the scan of the fields; the
+    others act through a join with the months held, a table without cells.
+    Where the fields are stored by run (see `store_by_run`), that join also
+    names the files to read, so those of other runs stay closed.
     """
     files = read_table(spark, tables_dir, "file_catalog").where(
         facet_filter(filters) & F.col("variable_id").isin(FIELD_VARIABLES))
     version = [*RUN_KEYS, "version"]
-    held = (listed_months(files, [*version, "variable_id"]).groupBy(*version, "year", "month")
-            .agg(F.array_sort(F.collect_set("variable_id")).alias("held")))
+    held = run_table(listed_months(files, [*version, "variable_id"]).groupBy(*version, "year", "month")
+                     .agg(F.array_sort(F.collect_set("variable_id")).alias("held")))
+    names = [r[0] for r in held.select(F.explode("held")).distinct().collect()]  # at most all field variables
+    variables = [v for v in FIELD_VARIABLES if v in names] or FIELD_VARIABLES[:1]
     of_runs = {facet: wanted for facet, wanted in filters.items() if facet in version}
     rows = read_table(spark, tables_dir, "field_monthly").where(facet_filter(of_runs))
-    rows = rows.select(*FIELD_ROW_KEYS, *FIELD_VARIABLES).join(run_table(held), [*version, "year", "month"])
-    rows = with_nan_as_null(rows, FIELD_VARIABLES).distinct()
-    values = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value")) for v in FIELD_VARIABLES])
+    # the filter on `held` holds for all its rows; it lets the planner prune partitions by them
+    rows = rows.select(*FIELD_ROW_KEYS, *variables).join(held.where(F.size("held") > 0), [*version, "year", "month"])
+    rows = with_nan_as_null(rows, variables).distinct()
+    values = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value")) for v in variables])
     return rows.select(*FIELD_ROW_KEYS, F.explode(F.filter(
         values, lambda x: F.array_contains("held", x["variable"]))).alias("_v")).select(
         *version, "_v.variable", "year", "month", "k", "j", "i", "_v.value")

@@ -17,8 +17,7 @@ from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.operators import spatial as sp
 from oceangrid.operators import temporal as tm
 from oceangrid.plans.sql_fragments import CLEAN_FIELD_CTE, CLEAN_SURFACE_CTE, nan_null
-from oceangrid.operators.products import (read_products_wide, write_columns_as_products,
-                                          write_products)
+from oceangrid.operators.products import write_columns_as_products, write_products
 from oceangrid.operators.joins import broadcast_if_small
 from oceangrid.session import checkpoint_dir, scratch_dir
 from oceangrid.sources.fields import (FIELD_ROW_KEYS, SURFACE_ROW_KEYS, distinct_per_cell,
@@ -130,11 +129,12 @@ SELECT run_name, year, month, k, j, psi, psi_gm, psi + coalesce(psi_gm, 0.0) AS
 
 
 def overturning_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write psi, psi_gm and psi_tot per run (partitioned by run) and read them back."""
+    """Write psi, psi_gm and psi_tot per run (partitioned by run) and return the table they were written from."""
     target = out_dir or scratch_dir(spark, "overturning")
-    write_columns_as_products(spark, overturning(transport_rows(spark, tables_dir)), target, ZKEYS,
-                              PSI_COLUMNS, keys=["run_name"], sort_by=["year", "month", "j", "k"])
-    return read_products_wide(spark, target, ZKEYS, PSI_COLUMNS).select(*ZKEYS, *PSI_COLUMNS)
+    psi = overturning(transport_rows(spark, tables_dir)).checkpoint(eager=True)
+    write_columns_as_products(spark, psi, target, ZKEYS, PSI_COLUMNS, keys=["run_name"],
+                              sort_by=["year", "month", "j", "k"])
+    return psi
 
 
 PSI_COLUMNS = ["psi", "psi_gm", "psi_tot"]

@@ -123,6 +123,19 @@ def test_rolling_mean_of_120_months_on_a_long_series(spark):
     assert got.agg(F.min("x"), F.max("x")).collect()[0] == (pytest.approx(2.0), pytest.approx(2.0))
 
 
+@pytest.mark.parametrize("n", [1, 3, 12])
+def test_rolling_means_in_blocks_equal_sliding_frames(spark, n):
+    rows = (spark.range(400).select((F.col("id") % 2).alias("cell"), (F.col("id") / 2).cast("int").alias("t"))
+            .where("t % 37 != 5").select(  # absent months, and below missing values
+                "cell", (F.floor(F.col("t") / 12) + 1).cast("int").alias("year"), (F.col("t") % 12 + 1).alias("month"),
+                F.when(F.col("t") % 41 != 7, F.sin("t") * 1e9).alias("x"), (28 + F.col("t") % 4).alias("w")))
+    found = [{tuple(r)[:3]: r["x"] for r in tm.rolling_mean_weighted(rows, ["cell"], ["x"], n, short_frame=short).collect()}
+             for short in (0, 100)]
+    assert found[0].keys() == found[1].keys() and any(v is not None for v in found[0].values())
+    for key, value in found[1].items():
+        assert found[0][key] == (value if value is None else pytest.approx(value, rel=1e-9, abs=1e-3))
+
+
 def test_streamfunction_with_eddy_term(spark):
     # zonal sums by level 1, 2, -4 spread over two longitudes, eddy term 0.5 per level
     data = [("run", 2000, 1, 0, 0, 0, 0.5, 0.25), ("run", 2000, 1, 0, 0, 1, 0.5, 0.25),

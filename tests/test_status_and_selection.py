@@ -3,10 +3,11 @@
 import pytest
 
 from oceangrid.operators.selection import rename_variables, select_variables
+from oceangrid.plans import selection_jobs
 from oceangrid.plans.pipelines import raw_run_mean_state
 from oceangrid.plans.status_jobs import build_status, data_gaps, expected_products, water_age_change
 from oceangrid.sources.scans import scan_names
-from oceangrid.sources.tables import SCHEMAS
+from oceangrid.sources.tables import SCHEMAS, read_table
 from oceangrid.streaming.jobs import append_changes, current_rows
 
 
@@ -97,3 +98,21 @@ def test_a_batch_that_runs_again_changes_no_other_row(spark, workdir):
     append_changes(batch((2, 2)), 1, workdir)
     append_changes(batch((2, 2), (3, 2)), 1, workdir)  # the second batch had stopped half-way
     assert {tuple(r) for r in current_rows(spark, workdir, ["k"]).collect()} == {(1, 1), (2, 2), (3, 2)}
+
+
+def test_selection_opens_only_the_runs_and_variables_listed(spark, odd_dir, workdir):
+    for name in ("file_catalog", "field_monthly"):
+        rows = read_table(spark, odd_dir, name)
+        path = f"{workdir}/{name}.parquet"
+        selection_jobs.store_by_run(rows, path) if name == "field_monthly" else rows.write.parquet(path)
+    # a time range says nothing of runs by itself: only the catalog knows which have it
+    listed = read_table(spark, odd_dir, "file_catalog").where("variable_id in ('thetao', 'so')")
+    rarest = listed.groupBy("time_range").count().orderBy("count", "time_range").first()["time_range"]
+    facets = {"variable_id": ["thetao", "so"], "time_range": rarest}
+    found = selection_jobs.selected_values(spark, workdir, facets)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    [scan] = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert "SubqueryAdaptiveBroadcast dynamicpruning" in plan
+    assert "thetao" in scan and "so#" in scan and "umo" not in scan
+    expected = selection_jobs.selected_values(spark, odd_dir, facets)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty() and not found.isEmpty()
