@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oceangrid.functions.labels import with_nan_as_null
-from oceangrid.operators.ensemble import ensemble_stats, member_time_means
-from oceangrid.operators.products import (read_products_wide, write_columns_as_products,
-                                          write_products)
+from oceangrid.operators.ensemble import convergence, ensemble_stats, member_time_means, merge_moments, moments
+from oceangrid.operators.products import existing_products, write_columns_as_products, write_products
 from oceangrid.plans.sql_fragments import nan_null
-from oceangrid.session import scratch_dir
+from oceangrid.session import checkpoint_dir, scratch_dir
 from oceangrid.sources.tables import read_table
 
 DEFAULT_MODEL = "KELP-ESM1-0"
@@ -88,20 +87,36 @@ FROM a GROUP BY ti, k, j, i
 
 def ensemble_diagnostics(spark: SparkSession, rows: DataFrame, variable: str,
                          out_dir: str) -> DataFrame:
-    """Per-member cyclic-year means written as products, then the four
-    statistics across members written and read back."""
-    means = member_time_means(rows, "member", CELL, variable)
-    write_products(spark, means, f"{out_dir}/member_means", keys=["member"], sort_by=CELL, resume=False)
-    stacked = stack_member_products(spark, f"{out_dir}/member_means")
-    stats = ensemble_stats(stacked, CELL, variable)
+    """Per-member cyclic-year means written as products, and the four
+    statistics across all members in `out_dir`.
+
+    The moments of each lot of new members are kept beside their products, in a
+    folder that names the members. Members that are there already are neither
+    read nor reduced again, so adding one to an ensemble reads only that one.
+    """
+    checkpoint_dir(spark)
+    parts = f"{out_dir}/moments"
+    known = existing_products(spark, parts, ["members"])
+    before = {int(m) for r in known.collect() for m in r["members"].split(" ")} if known else set()
+    new = sorted({r["member"] for r in rows.select("member").distinct().collect()} - before)  # numbers alone
+    for at in range(0, len(new), MEMBERS_PER_PART):
+        lot = new[at:at + MEMBERS_PER_PART]
+        means = member_time_means(rows.where(F.col("member").isin(lot)), "member", CELL, variable)
+        write_products(spark, means, f"{out_dir}/member_means", keys=["member"], sort_by=CELL, resume=False)
+        stacked = stack_member_products(spark, f"{out_dir}/member_means", lot)
+        write_products(spark, moments(stacked, CELL, variable).withColumn("members", F.lit(" ".join(map(str, lot)))),
+                       parts, keys=["members"], sort_by=CELL)
+    if not before and not new:
+        return ensemble_stats(rows, CELL, variable).withColumn("n_members", F.lit(0))
+    stats = merge_moments(spark.read.parquet(parts), CELL).select(
+        *CELL, "mean", F.sqrt(F.col("squares") / F.col("n")).alias("std"), "max", "min").checkpoint(eager=True)
     write_columns_as_products(spark, stats, f"{out_dir}/statistics", CELL, STATISTICS, keys=[],
                               name="statistic", sort_by=CELL)
-    n = rows.select("member").distinct().count()
-    back = read_products_wide(spark, f"{out_dir}/statistics", CELL, STATISTICS, name="statistic")
-    return back.withColumn("n_members", F.lit(n).cast("int"))
+    return stats.withColumn("n_members", F.lit(len(before) + len(new)))
 
 
 STATISTICS = ["mean", "std", "max", "min"]
+MEMBERS_PER_PART = 40  # their numbers make a folder name
 
 
 def ensemble_diagnostics_job(spark: SparkSession, tables_dir: str,
@@ -120,3 +135,26 @@ SELECT k, j, i, avg(m) AS mean, stddev_pop(m) AS std, max(m) AS max, min(m) AS m
        AS n_members
 FROM m GROUP BY k, j, i
 """
+
+
+CLOSENESS = 0.01
+
+
+def ensemble_convergence_job(spark: SparkSession, tables_dir: str, variable: str = "age") -> DataFrame:
+    """How mean age and spread settle as members are added, to judge how many members are enough."""
+    rows = ensemble_rows(spark, tables_dir, DEFAULT_MODEL, DEFAULT_EXPERIMENT)
+    return convergence(member_time_means(rows, "member", CELL, variable), "member", CELL, variable, CLOSENESS)
+
+
+ENSEMBLE_CONVERGENCE_SQL = f"""
+WITH {_AGE},
+m AS (SELECT member, k, j, i, avg(age) AS m FROM a GROUP BY ALL),
+members AS (SELECT member, CAST(row_number() OVER (ORDER BY member) AS INTEGER) AS n FROM (SELECT DISTINCT member FROM a)),
+final AS (SELECT k, j, i, avg(m) AS last FROM m GROUP BY ALL),
+so_far AS (SELECT b.n, b.member, k, j, i, avg(m) AS mean, stddev_pop(m) AS spread
+           FROM m JOIN members c USING (member) JOIN members b ON c.n <= b.n GROUP BY ALL)
+SELECT n, member, avg(spread) AS spread, count(mean) AS n_cells,
+       count(*) FILTER (WHERE abs(mean - last) <= {CLOSENESS} * abs(last) OR n = (SELECT max(n) FROM members) AND mean IS NOT NULL)
+       AS n_settled
+FROM so_far JOIN final USING (k, j, i) GROUP BY n, member
+"""
