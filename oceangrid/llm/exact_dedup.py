@@ -1,10 +1,12 @@
 """Exact de-duplication against a persistent index of text digests.
 
-The index is a table with one row per distinct text: its SHA-256 digest, the
-document that stands for it, and how many rows of its batch held it. It is
-bucketed and sorted by digest, so a new batch is compared with it by a
-sort-merge anti-join that reads the index in place, without shuffling it.
-Texts that the index lacks are appended; all others are known already.
+The index is two tables, bucketed and sorted by digest. One has a row for each
+distinct text: its SHA-256 digest, the document that stands for it, how many
+rows held it, and the batch that brought it. A new batch is compared with it by
+a sort-merge anti-join that reads the index in place, without shuffling it;
+texts that the index lacks are appended. What a batch adds to known texts is
+appended to the second table, so no batch rewrites the index, and both tables
+together always tell which document of all batches stays.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oceangrid.llm.tables import materialise, read_documents, text_hash
+from oceangrid.session import scratch_dir
 
-INDEX_COLUMNS = "digest STRING, keep_id BIGINT, group_size BIGINT"
+INDEX_COLUMNS = "digest STRING, keep_id BIGINT, group_size BIGINT, batch STRING"
 
 
 def text_digest(text: Column) -> Column:
@@ -24,6 +27,10 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
+def _repeats(table: str) -> str:
+    return f"{table}_repeats"
+
+
 def open_index(spark: SparkSession, table: str, buckets: int = 64, path: str | None = None) -> None:
     """Create the index `table` if the catalog has none of that name.
 
@@ -31,9 +38,10 @@ def open_index(spark: SparkSession, table: str, buckets: int = 64, path: str | N
     the same number of buckets. Give an index about one bucket per 100 million
     texts, and at least as many as a batch has tasks.
     """
-    place = f"LOCATION '{path}'" if path else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({INDEX_COLUMNS}) USING parquet "
-              f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS {place}")
+    for name, folder in ((table, "texts"), (_repeats(table), "repeats")):
+        place = f"LOCATION '{path.rstrip('/')}/{folder}'" if path else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({INDEX_COLUMNS}) USING parquet "
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS {place}")
 
 
 def distinct_texts(digests: DataFrame) -> DataFrame:
@@ -46,28 +54,49 @@ def distinct_texts(digests: DataFrame) -> DataFrame:
                                          F.count("*").alias("group_size"))
 
 
-def _property(spark: SparkSession, table: str, name: str) -> str:
-    return spark.sql(f"DESCRIBE EXTENDED {table}").where(F.col("col_name") == name).first()["data_type"]
+def _append(rows: DataFrame, table: str) -> None:
+    spark = rows.sparkSession
+    buckets = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'").first()["data_type"]
+    rows.select("digest", "keep_id", "group_size", "batch").repartition(
+        int(buckets), "digest").write.insertInto(table)
+
+
+def add_batch(batch: DataFrame, table: str, name: str) -> None:
+    """Add the rows of `batch` (digest, doc_id) to the index `table`.
+
+    `name` tells this batch from all others. A batch whose addition stopped
+    half-way can be added again under its name: its rows count once.
+    """
+    texts = materialise(distinct_texts(batch).withColumn("batch", F.lit(name)))
+    known = batch.sparkSession.table(table).select("digest").hint("merge")
+    _append(texts.join(known, "digest", "left_semi"), _repeats(table))
+    _append(texts.join(known, "digest", "left_anti"), table)
 
 
-def add_batch(batch: DataFrame, table: str) -> None:
-    """Append the texts of `batch` (digest, doc_id) that the index `table` lacks."""
-    spark = batch.sparkSession
-    known = spark.table(table).select("digest")
-    new = distinct_texts(batch).join(known.hint("merge"), "digest", "left_anti")
-    buckets = int(_property(spark, table, "Num Buckets"))
-    new.select("digest", "keep_id", "group_size").repartition(buckets, "digest").write.insertInto(table)
+def index_state(spark: SparkSession, table: str) -> DataFrame:
+    """`digest`, `keep_id` and `group_size` of every text over all batches of the index.
+
+    Both tables are joined bucket by bucket, without a shuffle. Rows that a
+    batch left twice, because its addition was repeated, count once.
+    """
+    later = spark.table(_repeats(table)).distinct().select(
+        "digest", F.col("keep_id").alias("later_id"), F.col("group_size").alias("later_size"),
+        F.col("batch").alias("later_batch"))
+    both = spark.table(table).join(later.hint("merge"), "digest", "left")
+    other = F.col("later_batch") != F.col("batch")
+    return both.groupBy("digest").agg(
+        F.max(F.greatest("keep_id", F.when(other, F.col("later_id")))).alias("keep_id"),
+        (F.max("group_size") + F.coalesce(F.sum(F.when(other, F.col("later_size"))), F.lit(0))).alias("group_size"))
 
 
 def match_index(digests: DataFrame, table: str) -> DataFrame:
-    """Every row of `digests` with the index row of its text.
+    """Every row of `digests` with the state of its text in the index.
 
-    The index is read as plain files here, without its buckets: with both sides
-    shuffled, adaptive execution can split the partition of a text that very
-    many rows share.
+    The state is materialised first, which gives up its buckets: with both
+    sides of the join shuffled, adaptive execution can split the partition of a
+    text that very many rows share.
     """
-    spark = digests.sparkSession
-    return digests.join(spark.read.schema(INDEX_COLUMNS).parquet(_property(spark, table, "Location")), "digest")
+    return digests.join(materialise(index_state(digests.sparkSession, table)), "digest")
 
 
 def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,20 +110,27 @@ def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
-def deduplicate(docs: DataFrame) -> DataFrame:
+def deduplicate(docs: DataFrame, batches: int = 2) -> DataFrame:
     """`doc_id`, `text_hash`, `digest`, `keep_id`, `group_size` and `kept` of every row of `docs`.
 
-    The rows are added as one batch to a new index, which is dropped again.
+    The rows are added to a new index in `batches` parts, the later ones against
+    what the earlier ones left; the number of parts does not change the result.
+    The index lives in the shared folder, in a database of its own that is
+    dropped again with its files.
     """
     spark = docs.sparkSession
     digests = materialise(docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"),
                                       text_digest(F.col("text")).alias("digest")))
-    table = f"text_digests_{uuid.uuid4().hex}"
-    open_index(spark, table, buckets=max(8, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    database = f"text_index_{uuid.uuid4().hex}"
+    table = f"{database}.texts"
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_dir(spark, 'text-index')}'")
     try:
-        add_batch(digests, table)
+        open_index(spark, table, buckets=max(8, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        for number in range(batches):
+            add_batch(digests.where(part == number), table, str(number))
         matched = materialise(match_index(digests, table).withColumn(
             "kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))))
     finally:
-        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"DROP DATABASE {database} CASCADE")
     return matched

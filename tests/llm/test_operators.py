@@ -73,16 +73,33 @@ def test_exact_copies_leave_the_largest_id(odd, empty):
     assert exact_dedup.deduplicate(empty).count() == 0
 
 
-def test_index_takes_only_new_texts(spark, odd):
-    batch = odd.select("doc_id", exact_dedup.text_digest(F.col("text")).alias("digest"))
-    exact_dedup.open_index(spark, "test_digests", 4)
+def test_index_takes_only_new_texts_and_merges_known_ones(spark, tmp_path):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "doc_id long, text string").select(
+            "doc_id", exact_dedup.text_digest(F.col("text")).alias("digest"))
+
+    def state():
+        return {(r["keep_id"], r["group_size"]) for r in exact_dedup.index_state(spark, "test_digests").collect()}
+
+    exact_dedup.open_index(spark, "test_digests", 4, str(tmp_path))
     try:
-        exact_dedup.add_batch(batch.where("doc_id < 5"), "test_digests")
-        exact_dedup.add_batch(batch, "test_digests")
-        index = spark.table("test_digests")
-        assert index.count() == index.select("digest").distinct().count() == batch.select("digest").distinct().count()
+        exact_dedup.add_batch(batch((1, "a"), (2, "a"), (3, "b"), (None, "c")), "test_digests", "monday")
+        assert state() == {(2, 2), (3, 1), (None, 1)}
+        for _ in range(2):  # adding a batch again changes nothing
+            exact_dedup.add_batch(batch((9, "a"), (0, "b"), (5, "d"), (5, "d")), "test_digests", "tuesday")
+            assert state() == {(9, 3), (3, 2), (None, 1), (5, 2)}
+        assert spark.table("test_digests").count() == 4
     finally:
         spark.sql("DROP TABLE test_digests")
+        spark.sql("DROP TABLE test_digests_repeats")
+
+
+def test_number_of_batches_does_not_change_exact_copies(spark, odd):
+    def found(batches):
+        return sorted(map(str, exact_dedup.deduplicate(odd, batches).collect()))
+
+    assert found(1) == found(2) == found(5)
+    assert not [d for d in spark.catalog.listDatabases() if d.name.startswith("text_index")]
 
 
 def test_one_more_shard_only_receives(spark):
