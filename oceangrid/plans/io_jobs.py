@@ -79,14 +79,15 @@ def mld_series_export(spark: SparkSession, tables_dir: str, source_id: str, tile
     """Rewrite a model's whole mixed-layer series so that each spatial tile
     holds all its time steps, each member's ordered by j, i, then time within a tile.
 
-    Tasks hold one member's series of a tile, however many members there are.
+    Rows are split into ranges of cells, sized by the data: a small tile is one
+    file however many members there are, and a large one is split between cells.
     """
     raw = read_table(spark, tables_dir, "surface_monthly").where(F.col("source_id") == source_id)
     rows = with_nan_as_null(raw, ["mlotst"]).distinct()
     out = (rows.withColumn("t_idx", cal.t_idx())
            .withColumn("tile_j", F.floor(F.col("j") / tile_j).cast("int"))
            .withColumn("tile_i", F.floor(F.col("i") / tile_i).cast("int")))
-    (out.repartition("tile_j", "tile_i", "experiment_id", "member_id")
+    (out.repartitionByRange("tile_j", "tile_i", "j", "i")
      .sortWithinPartitions("tile_j", "tile_i", "j", "i", "t_idx", "experiment_id", "member_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tile_j", "tile_i").parquet(target))

@@ -21,7 +21,7 @@ from oceangrid.operators.products import write_columns_as_products, write_produc
 from oceangrid.operators.joins import broadcast_if_small
 from oceangrid.session import checkpoint_dir, scratch_dir
 from oceangrid.sources.fields import (FIELD_ROW_KEYS, SURFACE_ROW_KEYS, distinct_per_cell,
-                                      field_rows, surface_rows)
+                                      field_rows, latest_version_rows, surface_rows)
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, read_table
 
 EXAMPLE_RUN = {"source_id": "KELP-ESM1-0", "experiment_id": "historical",
@@ -250,6 +250,12 @@ def _grid_rows(spark, tables_dir, source_id=None):
     return with_nan_as_null(g, ["dht", "areacello", "volcello"])
 
 
+def _volume_weighted(rows: DataFrame, grid: DataFrame) -> DataFrame:
+    out = rows.join(grid, ["source_id", "k", "j", "i"], "inner")
+    return out.select(*RUN_KEYS, "year", "month", "k", "j", "i",
+                      (F.col("thetao").cast("double") * F.col("volcello")).alias("value"))
+
+
 def combine_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume-weighted temperature: thetao times the cell volume, per field row.
 
@@ -257,11 +263,21 @@ def combine_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     The geometry (one row per grid cell) is broadcast if it is measured small.
     """
     rows = field_rows(spark, tables_dir, variables=["thetao"])
-    rows = rows.distinct()
-    grid = broadcast_if_small(_grid_rows(spark, tables_dir).select("source_id", "k", "j", "i", "volcello"))
-    out = rows.join(grid, ["source_id", "k", "j", "i"], "inner")
-    return out.select(*RUN_KEYS, "year", "month", "k", "j", "i",
-                      (F.col("thetao").cast("double") * F.col("volcello")).alias("value"))
+    grid = _grid_rows(spark, tables_dir).select("source_id", "k", "j", "i", "volcello")
+    return _volume_weighted(rows.distinct(), broadcast_if_small(grid))
+
+
+def combine_stored_fields(spark: SparkSession, fields: str, grid: str) -> DataFrame:
+    """As `combine_fields_job`, from a field and a geometry table stored by cell.
+
+    Both tables come from `oceangrid.sources.cells.store_by_cell` with the same
+    number of buckets. They are joined bucket by bucket, so the field is not
+    shuffled, however large the grid is.
+    """
+    raw = spark.table(fields)
+    rows = latest_version_rows(raw.select(*FIELD_ROW_KEYS, "thetao"), raw)
+    cells = with_nan_as_null(spark.table(grid), ["volcello"]).select("source_id", "k", "j", "i", "volcello")
+    return _volume_weighted(with_nan_as_null(rows, ["thetao"]).distinct(), cells.hint("merge"))
 
 
 COMBINE_FIELDS_SQL = f"""

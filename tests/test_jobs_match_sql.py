@@ -7,12 +7,13 @@ exercise the missing-value and de-duplication rules of every job.
 import pytest
 
 from oceangrid.plans import (archive_jobs, audit_jobs, catalog_jobs, ensemble_jobs, io_jobs, refresh_jobs,
-                             pipelines, selection_jobs, spatial_jobs, status_jobs, temporal_jobs)
+                             pipelines, selection_jobs, spatial_jobs, status_jobs, temporal_jobs,
+                             transport_jobs)
 from oceangrid.streaming import jobs as streaming_jobs
 from oceangrid.testing import compare
 
 MODULES = [temporal_jobs, spatial_jobs, catalog_jobs, ensemble_jobs, archive_jobs, audit_jobs,
-           pipelines, io_jobs, refresh_jobs, selection_jobs, status_jobs, streaming_jobs]
+           pipelines, io_jobs, refresh_jobs, selection_jobs, status_jobs, transport_jobs, streaming_jobs]
 
 
 def _pairs():
@@ -30,7 +31,7 @@ PAIRS = _pairs()
 
 
 def test_every_job_has_a_statement_or_a_brute_force_test():
-    assert len(PAIRS) >= 89
+    assert len(PAIRS) >= 91
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
