@@ -6,10 +6,16 @@ end that its own component favours, scores each vector as it first meets it,
 and stops once the best score that an unseen vector could still reach (the
 query against the components at the reading positions) is below its k-th best.
 The best of all blocks are then ranked.
+
+Every vector goes to one block, whose lists are built once. The queries, which
+should be the far smaller side, go to all blocks and stream past the lists, so
+a task holds one block and a few queries, however many there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +26,6 @@ from oceangrid.llm.tables import groups_for, materialise
 from oceangrid.sources.tables import table_path
 
 VECTORS_PER_BLOCK = 8_192
-QUERIES_PER_BLOCK = 2_048
 
 
 def quantised(vector: Column, scale: float = 256.0) -> Column:
@@ -34,9 +39,8 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite, F.lit(False))
 
 
-def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of numbers as rows, shorter ones filled with 0."""
-    vectors = vectors.combine_chunks()
+def matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of at most `width` numbers as rows, shorter ones filled with 0."""
     lengths = np.diff(vectors.offsets.to_numpy())
     rows = np.zeros((len(lengths), width))
     rows[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
@@ -80,31 +84,51 @@ class SortedLists:
         return ids[order], scores[order]
 
 
-def top_k(queries: DataFrame, vectors: DataFrame, rows: int, query_rows: int, k: int = 5,
-          per_block: int = VECTORS_PER_BLOCK, queries_per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
+def runs(batch: pa.RecordBatch) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """The stretches of a batch that hold one block's vectors, or queries to one block."""
+    block, asks = batch["block"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
+    changes = np.flatnonzero((np.diff(block) != 0) | (asks[1:] != asks[:-1])) + 1
+    edges = [0, *changes.tolist(), len(block)] if len(block) else []
+    for start, end in zip(edges, edges[1:]):
+        yield int(block[start]), bool(asks[start]), batch.slice(start, end - start)
+
+
+def top_k(queries: DataFrame, vectors: DataFrame, rows: int, k: int = 5,
+          per_block: int = VECTORS_PER_BLOCK) -> DataFrame:
     """The `k` best `vectors` for each of `queries` (both vec_id, vector of whole numbers).
 
+    `rows` is about the number of vectors; it sets how many blocks there are.
     Returns `query_id`, `rank`, `vec_id` and `score`. Rows with the query's own
     id are no candidates; repeated rows of others count one by one. Shorter
     vectors count as filled with 0. Scores are exact up to 2^53.
     """
-    blocks, query_blocks = groups_for(rows, per_block), groups_for(query_rows, queries_per_block)
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    part = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
-    asked = queries.select("vec_id", "vector", part(query_blocks).alias("q"), every(blocks).alias("b"))
-    stored = vectors.select("vec_id", "vector", part(blocks).alias("b"), every(query_blocks).alias("q"))
-
-    def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64),) * 3]
-        if len(asked) and len(stored):
-            width = max(np.diff(t["vector"].combine_chunks().offsets.to_numpy()).max() for t in (asked, stored))
-            lists = SortedLists(stored["vec_id"].to_numpy(), matrix(stored["vector"], width))
-            for own, query in zip(asked["vec_id"].to_pylist(), matrix(asked["vector"], width)):
-                ids, scores = lists.best(query, own, k)
-                found.append((np.full(len(ids), own), ids, scores.astype(np.int64)))
-        return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
-
-    partial = asked.groupBy("b", "q").cogroup(stored.groupBy("b", "q")).applyInArrow(
+    blocks = groups_for(rows, per_block)
+    stored = vectors.select("vec_id", "vector", F.lit(False).alias("asks"),
+                            F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int").alias("block"))
+    asked = queries.select("vec_id", "vector", F.lit(True).alias("asks"),
+                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    both = stored.unionByName(asked)
+    width = vectors.select("vector").unionByName(queries.select("vector")).agg(F.max(F.size("vector"))).first()[0] or 0
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, lists = None, [], None
+        for batch in batches:
+            for block, asks, part in runs(batch):
+                if block != current:
+                    current, parts, lists = block, [], None
+                if not asks:
+                    parts.append((part["vec_id"].to_numpy(), matrix(part["vector"], width)))
+                elif parts:
+                    lists = lists or SortedLists(*map(np.concatenate, zip(*parts)))
+                    found = [(np.empty(0, np.int64),) * 3]
+                    for own, query in zip(part["vec_id"].to_pylist(), matrix(part["vector"], width)):
+                        ids, scores = lists.best(query, own, k)
+                        found.append((np.full(len(ids), own), ids, scores.astype(np.int64)))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)],
+                                                     names=["query_id", "vec_id", "score"])
+
+    # a block's vectors come before the queries to it
+    partial = both.repartition(blocks, "block").sortWithinPartitions("block", "asks").mapInArrow(
         search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
@@ -121,4 +145,4 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = materialise(table.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
                           .select("vec_id", quantised(F.col("embedding")).alias("vector")))
     queries = vectors.where("vec_id % 50 = 0").groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    return top_k(queries, vectors, vectors.count(), queries.count())
+    return top_k(queries, vectors, vectors.count())

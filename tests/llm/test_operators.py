@@ -176,13 +176,35 @@ def test_top_k_is_exact(spark):
     vectors = draw.integers(-9, 9, (300, 6))
     vectors[7] = 0
     table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, vector array<long>")
-    found = topk.top_k(table.where("vec_id < 20"), table, 300, 20, k=4, per_block=70, queries_per_block=8).collect()
+    found = topk.top_k(table.where("vec_id < 20"), table, 300, k=4, per_block=70).collect()
     scores = vectors @ vectors.T
     expected = {(q, rank + 1, v, int(scores[q, v])) for q in range(20) for rank, v in enumerate(
         [v for v in sorted(range(300), key=lambda v: (-scores[q, v], v)) if v != q][:4])}
     assert {tuple(r) for r in found} == expected
 
 
+def test_top_k_streams_queries_in_small_batches(spark):
+    draw = np.random.default_rng(4)
+    rows = [(k, draw.integers(-9, 9, 1 + k % 5).tolist()) for k in range(200)]
+    table = spark.createDataFrame([*rows, rows[3]], "vec_id long, vector array<long>")  # uneven widths, a repeat
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        found = topk.top_k(table.where("vec_id % 50 = 0"), table, 200, k=3, per_block=40).collect()
+    finally:
+        spark.conf.set(setting, before)
+
+    def score(a, b):
+        return sum(x * y for x, y in zip(a, b))
+
+    for q in (0, 50, 100, 150):
+        ranked = sorted((-score(rows[q][1], v), n) for n, v in [*rows, rows[3]] if n != q)[:3]
+        assert [(-r["score"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"])
+                if r["query_id"] == q] == ranked
+    assert topk.top_k(table.limit(0), table.limit(0), 0).count() == 0
+
+
 def test_packing_is_whole_and_tight(odd, empty):
     pieces = packing.pack_table(odd).toPandas()
     assert pieces["length"].groupby(pieces["sequence_id"]).sum().max() <= 2048
