@@ -13,12 +13,12 @@ import argparse
 import sys
 
 from oceangrid.plans import (archive_jobs, audit_jobs, catalog_jobs, ensemble_jobs, io_jobs,
-                             pipelines, selection_jobs, spatial_jobs, status_jobs, temporal_jobs)
+                             pipelines, selection_jobs, spatial_jobs, status_jobs, transport_jobs, temporal_jobs)
 from oceangrid.session import get_session
 from oceangrid.streaming import jobs as streaming_jobs
 
 MODULES = [temporal_jobs, spatial_jobs, catalog_jobs, ensemble_jobs, archive_jobs, audit_jobs,
-           pipelines, io_jobs, selection_jobs, status_jobs, streaming_jobs]
+           pipelines, io_jobs, selection_jobs, status_jobs, transport_jobs, streaming_jobs]
 
 
 def available_jobs() -> dict:
