@@ -13,7 +13,7 @@ import argparse
 import sys
 
 from oceangrid.plans import (archive_jobs, audit_jobs, catalog_jobs, ensemble_jobs, io_jobs,
-                             pipelines, selection_jobs, spatial_jobs, status_jobs, transport_jobs, temporal_jobs)
+                             pipelines, selection_jobs, spatial_jobs, status_jobs, temporal_jobs, transport_jobs)
 from oceangrid.session import get_session
 from oceangrid.streaming import jobs as streaming_jobs
 
