@@ -8,17 +8,18 @@ are first brought together where equals must meet:
    Neighbouring strings mostly share one, so a text falls into segments, one per
    anchor. Equal strings have equal anchors.
 2. Anchors that occur once in the corpus cannot belong to repeats. Those that
-   occur again are marked in a bitmap of fixed size; a false mark costs work,
-   never correctness.
-3. Marked segments are counted by digest. Those that occur twice are repeats as
-   a whole. Only where different segments share an anchor are their bytes
-   shuffled by anchor, and a suffix array puts equal strings side by side. Of
-   equal segments, the bytes come from one document, however many hold them.
+   occur again are marked in a bitmap, where a false mark costs work, never
+   correctness. When they are too many for the bitmap, segments meet them in a
+   shuffle instead.
+3. The segments left are counted by digest. Those that occur twice are repeats
+   as a whole. Only where different segments share an anchor are their bytes
+   cut out and shuffled by anchor, and a suffix array puts equal strings side by
+   side. Of equal segments, one document sends the bytes, however many hold them.
 4. The spans found return to their documents, which are cut.
 
-An anchor with very many different segments, such as a common phrase in ever
-new surroundings, is not gathered in one task. Its strings are counted by a
-128-bit hash instead.
+An anchor whose different segments have very many bytes, such as a common phrase
+in ever new surroundings, is not gathered in one task. Its strings are counted
+by a 128-bit hash instead.
 """
 
 from __future__ import annotations
@@ -28,21 +29,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oceangrid.llm.features import MIX, Hasher, text_blocks
 from oceangrid.llm.suffix_array import suffix_array
-from oceangrid.llm.tables import materialise, read_documents, text_hash
+from oceangrid.llm.tables import broadcast_arrays_if_small, materialise, read_documents, text_hash
 from oceangrid.operators.joins import broadcast_if_small
 
 LENGTH = 200
 GRAM = 100
 MAP_BITS = 27
 ARRAY_BYTES = 1 << 14
-MOST_SEGMENTS = 2_000
+MOST_BYTES = 1 << 19  # of the segments of one anchor that share a suffix array
+BROADCAST_BYTES = 64 << 20
 PLACE_BITS = np.uint64(20)  # a block has at most 2^20 bytes
-TICKET_SHIFT = np.uint64(32)  # the smallest ticket is chosen, so its leading bits say little
 
 
 def segments(data: np.ndarray, starts: np.ndarray, hasher: Hasher, length: int) -> tuple[np.ndarray, ...]:
@@ -83,8 +84,9 @@ def segments(data: np.ndarray, starts: np.ndarray, hasher: Hasher, length: int)
             moves[ends - 1] - moves[begins] + 1)
 
 
-PLACES = ("doc_id long, text_hash long, anchor long, digest binary, start long, length long, places long, "
-          "ticket long")
+PLACES = "doc_id long, text_hash long, anchor long, digest binary, start long, length long, places long"
+BODIES = "doc_id long, text_hash long, start long, anchor long, copies long, body binary"
+SPANS = "doc_id long, text_hash long, begin long, end long"
 
 
 def bitmap_of(anchors: DataFrame) -> np.ndarray:
@@ -104,13 +106,6 @@ def marked(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
     return bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
 
 
-def tickets(digests: list[bytes], doc_ids: pa.Array, text_hashes: pa.Array) -> np.ndarray:
-    """A number for every pair of a segment and the document that holds it."""
-    owner = doc_ids.fill_null(0).to_numpy().view(np.uint64) * MIX + text_hashes.to_numpy().view(np.uint64)
-    mixed = (np.frombuffer(b"".join(digests), np.uint64)[::2] ^ owner) * MIX
-    return (mixed ^ mixed >> np.uint64(32)) * MIX
-
-
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     """The anchors that have more than one place in the corpus."""
 
@@ -128,44 +123,73 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
             .groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor"))
 
 
-def marked_segments(docs: DataFrame, bitmap: np.ndarray, length: int,
-                    senders: np.ndarray | None = None) -> DataFrame:
-    """The segments of all rows whose anchors are marked in the bitmap.
+def segments_with(docs: DataFrame, anchors: DataFrame, length: int, map_bits: int = MAP_BITS) -> DataFrame:
+    """Where the segments are whose anchors are among `anchors`.
 
-    Without `senders`, where they are. With this bitmap of tickets, the anchor,
-    digest and bytes of the segments whose tickets it marks; a false mark sends
-    a segment once more.
+    If these fill at most half of a bitmap, the bitmap goes to every task, and
+    it lets through a few other segments. Otherwise all segments are joined
+    with the anchors.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((bitmap, senders))  # 2^MAP_BITS bits each
+    fits = 2 * anchors.count() <= 1 << map_bits
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(anchors) if fits else None)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
-        bitmap, senders = shared.value
+        bitmap = shared.value
         for batch in batches:
             for rows, starts, data, before in text_blocks(batch["text"], overlap=length - 1):
-                anchors, begins, ends, texts, places = segments(data, starts, hasher, length)
-                known = marked(bitmap, anchors)
-                anchors, begins, ends, texts, places = (x[known] for x in (anchors, begins, ends, texts, places))
+                found = segments(data, starts, hasher, length)
+                if bitmap is not None:
+                    known = marked(bitmap, found[0])
+                    found = tuple(column[known] for column in found)
+                anchors, begins, ends, texts, places = found
                 content = data.tobytes()
-                found = [content[b:e] for b, e in zip(begins.tolist(), ends.tolist())]
-                digests = [hashlib.blake2b(body, digest_size=16).digest() for body in found]
+                digests = [hashlib.blake2b(content[b:e], digest_size=16).digest()
+                           for b, e in zip(begins.tolist(), ends.tolist())]
                 row = pa.array(rows[texts])
-                doc_ids, text_hashes = batch["doc_id"].take(row), batch["text_hash"].take(row)
-                ticket = tickets(digests, doc_ids, text_hashes)
-                if senders is not None:
-                    once = {digests[k]: k for k in np.flatnonzero(marked(senders, ticket << TICKET_SHIFT)).tolist()}
-                    chosen = list(once.values())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors[chosen].view(np.int64)), pa.array(list(once), pa.binary()),
-                         pa.array([found[k] for k in chosen], pa.binary())], names=["anchor", "digest", "body"])
-                    continue
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids, text_hashes, pa.array(anchors.view(np.int64)),
+                    [batch["doc_id"].take(row), batch["text_hash"].take(row), pa.array(anchors.view(np.int64)),
                      pa.array(digests, pa.binary()), pa.array(begins - starts[texts] + np.where(texts == 0, before, 0)),
-                     pa.array(ends - begins), pa.array(places), pa.array(ticket.view(np.int64))],
-                    names=["doc_id", "text_hash", "anchor", "digest", "start", "length", "places", "ticket"])
+                     pa.array(ends - begins), pa.array(places)],
+                    names=["doc_id", "text_hash", "anchor", "digest", "start", "length", "places"])
+
+    found = docs.mapInArrow(extract, PLACES)
+    # dealt out anew, the anchors are shuffled for the join, which can then split a hot one
+    return found if fits else found.join(anchors.hint("rebalance"), "anchor", "left_semi")
+
+
+def join_texts(texts: DataFrame, found: DataFrame, arrays: str, item_bytes: int, how: str) -> DataFrame:
+    """`texts` with the array that `found` has for each `_id` and `_hash`; broadcast only if measured small."""
+    return texts.join(broadcast_arrays_if_small(found, arrays, item_bytes, BROADCAST_BYTES),
+                      F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), how)
+
 
-    return docs.mapInArrow(extract, PLACES if senders is None else "anchor long, digest binary, body binary")
+def segment_bodies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bytes of the `wanted` segments (sender, length, anchor, copies), cut out of the texts that send them.
+
+    Rows that repeat a document send once per task.
+    """
+    lists = wanted.groupBy(F.col("sender.doc_id").alias("_id"), F.col("sender.text_hash").alias("_hash")).agg(
+        F.collect_list(F.struct("sender.start", "length", "anchor", "copies")).alias("wanted"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
+        for batch in batches:
+            for doc_id, text_hash, text, wanted in zip(*(batch[name] for name in ("doc_id", "text_hash", "text", "wanted"))):
+                name = doc_id.as_py(), text_hash.as_py()
+                if name in sent:
+                    continue
+                sent.add(name)
+                content = text.as_buffer().to_pybytes()
+                items = wanted.values
+                starts, lengths = items.field("start"), items.field("length")
+                bodies = [content[b:b + n] for b, n in zip(starts.to_pylist(), lengths.to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name[0]] * len(bodies), pa.int64()), pa.array([name[1]] * len(bodies), pa.int64()), starts,
+                     items.field("anchor"), items.field("copies"), pa.array(bodies, pa.binary())],
+                    names=["doc_id", "text_hash", "start", "anchor", "copies", "body"])
+
+    return join_texts(texts, lists, "wanted", 56, "inner").select("doc_id", "text_hash", "text", "wanted").mapInArrow(cut, BODIES)
 
 
 def repeated_strings(bodies: list[bytes], length: int) -> list[np.ndarray]:
@@ -195,77 +219,67 @@ def covered(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[first].tolist(), (starts[last] + length).tolist()))
 
 
-SPANS = "anchor long, digest binary, begin long, end long"
-
-
-def _span_batch(rows: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * 4
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64()))],
-        names=["anchor", "digest", "begin", "end"])
-
-
-def repeated_spans(bodies: DataFrame, copies: DataFrame, length: int) -> DataFrame:
-    """The repeated spans of segments that occur once, found by comparing all segments of an anchor.
-
-    `bodies` (anchor, digest, body) may repeat a segment; `copies` (anchor,
-    digest, copies) says how often it occurs, and which segments count. The
-    bodies are shuffled once.
-    """
+def repeated_spans(bodies: DataFrame, length: int) -> DataFrame:
+    """The repeated spans of segments that occur once, found by comparing all segments of an anchor."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple[int, bytes, bytes, int]] = []
-        size, name, segment, copies = 0, None, None, None
+        waiting: list[tuple[int, int, int, int, int, bytes]] = []
+        size = 0
 
         def found() -> pa.RecordBatch:
             spans = []
             if waiting:
-                for (anchor, digest, _, copies), starts in zip(waiting, repeated_strings([s[2] for s in waiting], length)):
+                for (doc_id, text_hash, at, _, copies, _), starts in zip(
+                        waiting, repeated_strings([row[-1] for row in waiting], length)):
                     if copies == 1:
-                        spans += [(anchor, digest, b, e) for b, e in covered(starts, length)]
-            return _span_batch(spans)
+                        spans += [(doc_id, text_hash, at + b, at + e) for b, e in covered(starts, length)]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*spans)) or [()] * 4],
+                                              names=["doc_id", "text_hash", "begin", "end"])
 
         for batch in batches:
-            for anchor, digest, body, count in zip(*(column.to_pylist() for column in batch.columns)):
-                if anchor != name and size > ARRAY_BYTES:  # an anchor's segments stay together
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if waiting and row[:4] == waiting[-1][:4]:  # sent by a repeated row
+                    continue
+                if waiting and row[3] != waiting[-1][3] and size > ARRAY_BYTES:  # an anchor's segments stay together
                     yield found()
                     waiting, size = [], 0
-                name = anchor
-                if body is None:  # the count of a segment comes before its bodies
-                    segment, copies = digest, count
-                elif segment == digest:
-                    waiting.append((anchor, digest, body, copies))
-                    size += len(body)
-                    segment = None
+                waiting.append(row)
+                size += len(row[-1])
         yield found()
 
-    counted = copies.select("anchor", "digest", F.lit(None).cast("binary").alias("body"), "copies")
-    return (bodies.withColumn("copies", F.lit(None).cast("long")).unionByName(counted).repartition("anchor")
-            .sortWithinPartitions("anchor", "digest", F.col("copies").asc_nulls_last()).mapInArrow(compare, SPANS))
+    return (bodies.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_hash", "start")
+            .mapInArrow(compare, SPANS))
 
 
-def counted_spans(distinct: DataFrame, length: int) -> DataFrame:
-    """As `repeated_spans`, for anchors with very many segments: every string is counted by its hash."""
+def counted_spans(bodies: DataFrame, length: int) -> DataFrame:
+    """As `repeated_spans`, for anchors with very many bytes: every string is counted by its hash.
+
+    A segment that a repeated row sends again occurs more than once anyway.
+    """
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchor, digest, body, copies in zip(*(column.to_pylist() for column in batch.columns)):
-                names = [hashlib.blake2b(body[k:k + length], digest_size=16).digest()
-                         for k in range(len(body) - length + 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([anchor] * len(names), pa.int64()), pa.array([digest] * len(names), pa.binary()),
-                     pa.array(range(len(names)), pa.int64()), pa.array(names, pa.binary()),
-                     pa.array([copies] * len(names), pa.int64())],
-                    names=["anchor", "digest", "begin", "string", "copies"])
-
-    named = materialise(distinct.select("anchor", "digest", "body", "copies").mapInArrow(
-        strings, "anchor long, digest binary, begin long, string binary, copies long"))
-    again = named.groupBy("string").agg(F.sum("copies").alias("copies")).where("copies > 1").select("string")
-    return named.join(again, "string", "left_semi").select(
-        "anchor", "digest", "begin", (F.col("begin") + length).alias("end"))
-
-
-def remove_repeats(docs: DataFrame, length: int = LENGTH, most_segments: int = MOST_SEGMENTS) -> DataFrame:
+            for doc_id, text_hash, start, _, copies, body in zip(*(column.to_pylist() for column in batch.columns)):
+                for at in range(0, len(body) - length + 1, 10_000):
+                    places = range(at, min(at + 10_000, len(body) - length + 1))
+                    names = [hashlib.blake2b(body[k:k + length], digest_size=16).digest() for k in places]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([value] * len(names), pa.int64()) for value in (doc_id, text_hash, copies)]
+                        + [pa.array(range(start + at, start + at + len(names)), pa.int64()), pa.array(names, pa.binary())],
+                        names=["doc_id", "text_hash", "copies", "begin", "string"])
+
+    named = materialise(bodies.mapInArrow(
+        strings, "doc_id long, text_hash long, copies long, begin long, string binary"))
+    again = named.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    found = named.where("copies = 1").join(
+        broadcast_if_small(again.hint("rebalance"), BROADCAST_BYTES), "string", "left_semi")
+    # strings that start less than their length apart cover one run
+    return found.groupBy("doc_id", "text_hash", F.expr(f"begin div {length}").alias("near")).agg(
+        F.min("begin").alias("begin"), (F.max("begin") + length).alias("end")).drop("near")
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, most_bytes: int = MOST_BYTES,
+                   map_bits: int = MAP_BITS) -> DataFrame:
     """Every row's text without the bytes that strings repeated anywhere in `docs` cover.
 
     Returns `doc_id`, `text_hash`, `n_bytes`, `spans` (the maximal runs
@@ -277,35 +291,26 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_segments: int = M
         raise ValueError(f"strings need at least {GRAM} bytes")
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(F.col("text")).alias("text_hash"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = materialise(marked_segments(texts, bitmap_of(repeated_anchors(texts, length)), length))
+    found = materialise(segments_with(texts, materialise(repeated_anchors(texts, length)), length, map_bits))
     distinct = materialise(found.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.max("length").alias("length"), F.max("places").alias("places"),
-        F.min("ticket").alias("ticket")))
-    whole = distinct.where("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("begin"),
-                                                F.col("length").alias("end"))
+        F.min(F.struct("doc_id", "text_hash", "start")).alias("sender")))
     # anchors whose segments differ, or lie so that a string may recur within one
-    mixed = materialise(distinct.groupBy("anchor").agg(
-        F.count("*").alias("n"), F.max(F.when(F.col("copies") == 1, F.col("places"))).alias("places"))
-        .where("n > 1 or places > 1").select("anchor", "n"))
-    copies = distinct.join(mixed, "anchor").select("anchor", "digest", "copies", "n", "ticket")
-    few = F.col("n") <= most_segments
-
-    def bodies_of(which: Column) -> DataFrame:
-        senders = copies.where(which).select(F.shiftleft("ticket", int(TICKET_SHIFT)).alias("anchor"))
-        return marked_segments(texts, bitmap_of(mixed.where(which)), length, bitmap_of(senders))
-
-    spans = whole.unionByName(repeated_spans(bodies_of(few), copies.where(few), length))
-    common = mixed.where(~few)
-    if not common.isEmpty():
-        bodies = bodies_of(~few).groupBy("anchor", "digest").agg(F.first("body").alias("body"))
-        spans = spans.unionByName(counted_spans(bodies.join(copies.where(~few), ["anchor", "digest"]), length).join(
-            whole.select("anchor", "digest"), ["anchor", "digest"], "left_anti"))
-    per_text = found.select("doc_id", "text_hash", "anchor", "digest", "start").join(spans, ["anchor", "digest"]).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-        F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")).alias("span"))
-    per_text = per_text.groupBy("_id", "_hash").agg(F.array_sort(F.collect_set("span")).alias("spans"))
-    matched = texts.join(broadcast_if_small(per_text),
-                         F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    mixed = distinct.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.max(F.when(F.col("copies") == 1, F.col("places"))).alias("places"),
+        F.sum("length").alias("bytes")).where("n > 1 or places > 1").select("anchor", "bytes")
+    wanted = materialise(distinct.join(mixed.hint("rebalance"), "anchor").select(
+        "anchor", "copies", "length", "sender", "bytes"))
+    few = F.col("bytes") <= most_bytes
+    spans = repeated_spans(segment_bodies(texts, wanted.where(few)), length)
+    if not wanted.where(~few).isEmpty():
+        spans = spans.unionByName(counted_spans(segment_bodies(texts, wanted.where(~few)), length))
+    copied = distinct.where("copies > 1").select("anchor", "digest").hint("rebalance")
+    spans = spans.unionByName(found.join(copied, ["anchor", "digest"], "left_semi").select(
+        "doc_id", "text_hash", F.col("start").alias("begin"), (F.col("start") + F.col("length")).alias("end")))
+    per_text = spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
+    matched = join_texts(texts, per_text, "spans", 32, "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

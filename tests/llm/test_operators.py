@@ -62,11 +62,26 @@ def test_repeated_passages_are_cut_everywhere(spark, odd):
             for d, k in found:
                 gone[d].update(range(k, k + 200))
     expected = {d: bytes(b for k, b in enumerate(text) if k not in gone[d]) for d, text in enumerate(rows)}
-    for most in (1, 2000):  # by hashes of all strings, and by suffix arrays
-        kept = suffix_dedup.remove_repeats(documents(spark, texts), most_segments=most).collect()
+    docs = documents(spark, texts)
+    # by suffix arrays, by hashes of all strings, and with more anchors than the bitmap holds
+    for limits in ({}, {"most_bytes": 1}, {"map_bits": 6}):
+        kept = suffix_dedup.remove_repeats(docs, **limits).collect()
         assert {r["doc_id"]: bytes(r["kept"]) for r in kept} == expected
 
 
+def test_repeated_rows_lose_all_and_long_runs_are_cut(spark):
+    """One letter over and over, longer than a block, and a phrase in ever new surroundings."""
+    phrase = words(50, 31)
+    texts = ["a" * 1_200_000, "b" * 199, *(f"{words(40, 40 + k)} {edge}{phrase}{edge} {words(40, 80 + k)}" for k, edge in enumerate("ABCDEFGH"))]
+    docs = documents(spark, texts)
+    docs = docs.unionByName(docs.where("doc_id = 2"))
+    for most in (1 << 10, 1 << 19):
+        kept = [(r["doc_id"], bytes(r["kept"])) for r in suffix_dedup.remove_repeats(docs, most_bytes=most).collect()]
+        assert sorted(kept)[:4] == [(0, b""), (1, b"b" * 199), (2, b""), (2, b"")]
+        for doc_id, rest in sorted(kept)[4:]:
+            assert rest.decode() == texts[doc_id].replace(phrase, "")
+
+
 def test_exact_copies_leave_the_largest_id(odd, empty):
     found = {(r["doc_id"], r["kept"], r["keep_id"], r["group_size"]) for r in exact_dedup.deduplicate(odd).collect()}
     assert {(0, False, 1, 2), (1, True, 1, 2), (6, False, 7, 3), (7, True, 7, 3), (None, False, 3, 2)} <= found
