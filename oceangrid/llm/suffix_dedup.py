@@ -278,6 +278,32 @@ def counted_spans(bodies: DataFrame, length: int) -> DataFrame:
         F.min("begin").alias("begin"), (F.max("begin") + length).alias("end")).drop("near")
 
 
+def removed_runs(spans: DataFrame) -> DataFrame:
+    """The maximal runs of bytes that the spans of each document cover, in order.
+
+    The spans of neighbouring segments overlap, so the runs are far fewer.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = []
+            for spans in batch["spans"].to_pylist():
+                runs: list[dict[str, int]] = []
+                for span in spans:
+                    if runs and span["begin"] <= runs[-1]["end"]:
+                        runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+                    else:
+                        runs.append(span)
+                merged.append(runs)
+            yield pa.RecordBatch.from_arrays(
+                [batch["_id"], batch["_hash"], pa.array(merged, batch.schema.field("spans").type)],
+                names=["_id", "_hash", "spans"])
+
+    return (spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+            .agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
+            .mapInArrow(merge, "_id long, _hash long, spans array<struct<begin: long, end: long>>"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, most_bytes: int = MOST_BYTES,
                    map_bits: int = MAP_BITS) -> DataFrame:
     """Every row's text without the bytes that strings repeated anywhere in `docs` cover.
@@ -308,27 +334,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, most_bytes: int = MOST
     copied = distinct.where("copies > 1").select("anchor", "digest").hint("rebalance")
     spans = spans.unionByName(found.join(copied, ["anchor", "digest"], "left_semi").select(
         "doc_id", "text_hash", F.col("start").alias("begin"), (F.col("start") + F.col("length")).alias("end")))
-    per_text = spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
-    matched = join_texts(texts, per_text, "spans", 32, "left")
+    matched = join_texts(texts, removed_runs(spans), "spans", 32, "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, spans in zip(batch["text"], batch["spans"]):
+            for text, runs in zip(batch["text"], batch["spans"].to_pylist()):
                 content = text.as_buffer().to_pybytes()
-                runs: list[list[int]] = []
-                for span in spans.as_py() or []:
-                    if runs and span["begin"] <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], span["end"])
-                    else:
-                        runs.append([span["begin"], span["end"]])
                 at, parts = 0, []
-                for begin, end in runs:
-                    parts.append(content[at:begin])
-                    at = end
+                for run in runs or []:
+                    parts.append(content[at:run["begin"]])
+                    at = run["end"]
                 sizes.append(len(content))
-                removed.append([{"begin": b, "end": e} for b, e in runs])
+                removed.append(runs or [])
                 kept.append(b"".join([*parts, content[at:]]))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()),
