@@ -130,25 +130,29 @@ OTHER_RUN = {"source_id": DEFAULT_MODEL, "experiment_id": "historical", "member_
 STEP_KEYS = ["year", "month", "k", "j", "i"]
 
 
-def verify_equal(rows: DataFrame, version_a: str, version_b: str) -> DataFrame:
-    """Exact per-variable comparison of two versions of a run's rows."""
+def verify_equal(rows: DataFrame, version_a: str, version_b: str | None) -> DataFrame:
+    """Exact per-variable comparison of two versions of a run's rows.
+
+    Without a second version, all coordinates are on the first side only.
+    """
     a = rows.where(F.col("version") == version_a).distinct()
-    b = rows.where(F.col("version") == version_b).distinct()
+    b = rows.where(F.col("version") == F.lit(version_b)).distinct()
     return au.compare_versions(a, b, STEP_KEYS, FIELD_VARIABLES)
 
 
-def two_newest_versions(rows: DataFrame) -> tuple[str, str]:
-    """The two greatest version labels of a run (a handful of strings)."""
+def two_newest_versions(rows: DataFrame) -> tuple[str, str | None]:
+    """The two greatest version labels of a run (a handful of strings); the
+    second is None if the run has been delivered only once."""
     vs = [r["version"] for r in rows.select("version").distinct()
           .orderBy(F.col("version").desc()).limit(2).collect()]
-    if len(vs) < 2:
-        raise ValueError("the run has fewer than two versions to compare")
-    return vs[0], vs[1]
+    if not vs:
+        raise ValueError("the run has no rows to compare")
+    return vs[0], vs[1] if len(vs) > 1 else None
 
 
 def verify_equal_job(spark: SparkSession, tables_dir: str, run: dict | None = None,
                      versions: tuple[str, str] | None = None) -> DataFrame:
-    """Compare the newest version of a run with the one before it."""
+    """Compare the newest version of a run with the one before it, if there is one."""
     rows = field_rows(spark, tables_dir, filters=run or EXAMPLE_RUN, latest_only=False)
     va, vb = versions or two_newest_versions(rows)
     return verify_equal(rows, va, vb).select("variable", "only_a", "only_b", "n_diff", "equal")

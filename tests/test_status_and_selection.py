@@ -3,7 +3,7 @@
 import pytest
 
 from oceangrid.operators.selection import rename_variables, select_variables
-from oceangrid.plans import selection_jobs
+from oceangrid.plans import audit_jobs, selection_jobs
 from oceangrid.plans.pipelines import raw_run_mean_state
 from oceangrid.plans.status_jobs import build_status, data_gaps, expected_products, water_age_change
 from oceangrid.sources.scans import scan_names
@@ -116,3 +116,14 @@ def test_selection_opens_only_the_runs_and_variables_listed(spark, odd_dir, work
     assert "thetao" in scan and "so#" in scan and "umo" not in scan
     expected = selection_jobs.selected_values(spark, odd_dir, facets)
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty() and not found.isEmpty()
+
+
+def test_a_run_with_one_version_differs_from_none_in_every_cell(spark, workdir):
+    rows = [("S", "h", "r1", version, 2000, month, 0, 0, 0, "noleap", 1.0, None, 1.0, 1.0, 1.0, 1.0, 1.0)
+            for version, month in [("v2", 1), ("v2", 2), ("v2", 2)]]
+    spark.createDataFrame(rows, SCHEMAS["field_monthly"]).write.parquet(f"{workdir}/field_monthly.parquet")
+    run = {"source_id": "S", "experiment_id": "h", "member_id": "r1"}
+    found = audit_jobs.verify_equal_job(spark, workdir, run).collect()
+    assert len(found) == 7 and {tuple(r)[1:] for r in found} == {(2, 0, 0, False)}
+    with pytest.raises(ValueError):
+        audit_jobs.verify_equal_job(spark, workdir, run | {"member_id": "r2"})
