@@ -64,11 +64,9 @@ def climb(nodes: list[str], levels: int, fanout: int) -> tuple[str, list[list[tu
     return nodes[0], steps
 
 
-def fold(node: str, steps: list[tuple[str, str]]) -> str:
+def fold(leaf: Column, proof: Column) -> Column:
     """The root that follows from a leaf and its proof."""
-    for before, after in steps:
-        node = digest(before + node + after)
-    return node
+    return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
 
 
 def butterfly(blocks: DataFrame, rounds: int, fanout: int) -> DataFrame:
@@ -115,7 +113,8 @@ def build_manifest(docs: DataFrame, fields: tuple[str, ...] = LEAF_FIELDS, group
     by `key` within it, null first, then by their digests. `proof` lists the
     digests before and after the row's ancestors, from the leaf upwards.
     `folded_root` is the root that follows from the proof and the row as it is
-    now: `altered` gives the present values of fields that have changed.
+    now: `altered` gives the present values of fields that have changed. It is
+    worked out for every row, changed or not, so it also tests the proofs.
     No rows, no manifest.
     """
     now = row_digest([(altered or {}).get(f, F.col(f)) for f in fields])
@@ -157,17 +156,17 @@ def build_manifest(docs: DataFrame, fields: tuple[str, ...] = LEAF_FIELDS, group
         rows, _, steps = subtree(rows)
         [upper] = above.to_pylist()
         shared = [(s["before"], s["after"]) for s in upper["upper"]]
-        leaf, now = rows["leaf"].to_pylist(), rows["now"].to_pylist()
-        found = [upper["root"] if a == b else fold(b, path + shared) for a, b, path in zip(leaf, now, steps)]
         return pa.table({
-            "key": rows["key"], "leaf": leaf, "subroot": [upper["subroot"]] * len(leaf),
-            "root": [upper["root"]] * len(leaf),
+            "key": rows["key"], "leaf": rows["leaf"], "now": rows["now"],
+            "subroot": [upper["subroot"]] * len(rows), "root": [upper["root"]] * len(rows),
             "proof": pa.array([[{"before": b, "after": a} for b, a in path + shared] for path in steps],
-                              above.schema.field("upper").type), "folded_root": found})
+                              above.schema.field("upper").type)})
 
-    return leaves.groupBy("group", "block").cogroup(uppers.groupBy("group", "block")).applyInArrow(
-        prove, f"key {docs.schema[key].dataType.simpleString()}, leaf string, subroot string, root string, "
-               f"proof array<{STEP}>, folded_root string").withColumnRenamed("key", key)
+    proven = leaves.groupBy("group", "block").cogroup(uppers.groupBy("group", "block")).applyInArrow(
+        prove, f"key {docs.schema[key].dataType.simpleString()}, leaf string, now string, subroot string, root string, "
+               f"proof array<{STEP}>")
+    return proven.select(F.col("key").alias(key), "leaf", "subroot", "root", "proof",
+                         fold(F.col("now"), F.col("proof")).alias("folded_root"))
 
 
 def check_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,6 +186,15 @@ def test_manifest_finds_changed_rows(spark, docs, stored):
     assert {r.verified for r in found} == {True, False}
 
 
+def test_a_wrong_proof_does_not_lead_to_the_root(spark, docs):
+    made = manifest.build_manifest(docs)
+    spoilt = F.transform("proof", lambda step, at: F.when(at == 0, F.struct(
+        F.concat(step["before"], F.lit("0")).alias("before"), step["after"])).otherwise(step))
+    found = made.select("root", "folded_root", manifest.fold(F.col("leaf"), F.col("proof")).alias("right"),
+                        manifest.fold(F.col("leaf"), spoilt).alias("wrong")).collect()
+    assert found and all(r.right == r.folded_root == r.root != r.wrong for r in found)
+
+
 def test_numbers_follow_the_order(spark):
     rows = spark.range(500).select((F.col("id") * 7 % 10).alias("v"))
     found = tables.number_in_order(rows, [F.col("v").desc()], 500, "n", per_task=60).orderBy("n").collect()
