@@ -1,15 +1,16 @@
 """Streaming forms of three jobs whose inputs keep arriving.
 
-Each job reads its table folder as a file stream, keeps its running state in
-Structured Streaming's state store, and appends the changed result rows to a
-Parquet table from ``foreachBatch``; readers take each key's latest row.
-Progress (offsets and state) lives in a checkpoint folder, so a stopped job
-resumes where it stopped without losing or double-counting rows.
-
-Repeated rows are removed with a streaming de-duplication on the row key.
-No sample is ever dropped for arriving late, so there is no watermark and
-that de-duplication state grows with the distinct keys seen; on a cluster,
-use the RocksDB state store provider so it lives on local disk, not the heap.
+Each job reads its table folder as a file stream and appends the changed result
+rows to a Parquet table from ``foreachBatch``; readers take each key's latest
+row. Progress lives in a checkpoint folder, so a stopped job resumes where it
+stopped without losing or double-counting rows.
+
+The field means find in their own results which months they hold. The other
+jobs keep their running state in Structured Streaming's state store and remove
+repeated rows with a streaming de-duplication on the row key. No sample is ever
+dropped for arriving late, so there is no watermark and that state grows with
+the distinct keys seen; on a cluster, use the RocksDB state store provider so it
+lives on local disk, not the heap.
 """
 
 from __future__ import annotations
@@ -49,7 +50,11 @@ def append_changes(batch: DataFrame, batch_id: int, target: str) -> None:
 
 def current_rows(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
     """The result table: for each key, its row of the latest batch that changed it."""
-    changes = spark.read.parquet(target)
+    return newest_rows(spark.read.parquet(target), keys)
+
+
+def newest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, its row of the latest of the batches in `changes`."""
     others = [c for c in changes.columns if c not in {*keys, "batch"}]
     return (changes.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}") for c in others]))
@@ -102,37 +107,64 @@ FROM wr WHERE uas IS NOT NULL AND vas IS NOT NULL GROUP BY ALL
 
 # ---------------------------------------------------------------- field means
 
-RUNNING_SUM_KEYS = [*RUN_KEYS, "version", "k", "j", "i"]
+RUNNING_SUM_KEYS = [*RUN_KEYS, "version", "k", "j", "i", "year"]
+
+
+def add_months(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Add a batch's months to the running sums under `target`, each month of a cell once.
+
+    A row of sums holds a year of a cell, and in `seen` a bit for each month in
+    it. That is all that must be known of earlier batches, so no row is kept,
+    and a new month touches only the sums of its own year.
+    """
+    rows = batch.withColumn("w", cal.days_in_month("year", "month", "calendar")).drop("calendar")
+    # spread by the keys of the sums, so that removing copies and adding up share one shuffle
+    rows = rows.repartition(*RUNNING_SUM_KEYS).dropDuplicates([*RUNNING_SUM_KEYS, "month"])
+    rows = with_nan_as_null(rows, FIELD_VARIABLES)
+    month = F.expr("shiftleft(1, month)")
+    sums = [F.bit_or(month).alias("seen")]
+    for v in FIELD_VARIABLES:
+        sums += [F.sum(F.col(v).cast("double") * F.col("w")).alias(f"{v}__xw"),
+                 F.sum(F.when(F.col(v).isNotNull(), F.col("w"))).alias(f"{v}__w"),
+                 F.count(v).alias(f"{v}__n")]
+    added = rows.groupBy(*RUNNING_SUM_KEYS).agg(*sums)
+    if batch_id > 0:
+        # a batch that runs again must not find its own rows
+        earlier = batch.sparkSession.read.schema(added.withColumn("batch", F.lit(0)).schema).parquet(target).where(
+            F.col("batch") < batch_id)
+        old = newest_rows(earlier, RUNNING_SUM_KEYS)
+        seen = old.select(*RUNNING_SUM_KEYS, F.col("seen").alias("_seen"))
+        new = rows.join(seen, RUNNING_SUM_KEYS, "left").where(
+            F.coalesce(F.col("_seen").bitwiseAND(month), F.lit(0)) == 0)
+        added = new.groupBy(*RUNNING_SUM_KEYS).agg(*sums)
+        names = [c for c in added.columns if c not in RUNNING_SUM_KEYS]
+        added = added.join(old.select(*RUNNING_SUM_KEYS, *[F.col(c).alias(f"_{c}") for c in names]),
+                           RUNNING_SUM_KEYS, "left").select(*RUNNING_SUM_KEYS, *[
+            F.coalesce(F.col(c) + F.col(f"_{c}"), F.col(c), F.col(f"_{c}")).alias(c) for c in names])
+    append_changes(added, batch_id, target)
 
 
 def field_running_mean_stream(spark: SparkSession, tables_dir: str, state_dir: str,
                               result_dir: str) -> None:
-    """Per run, version and cell, running sums of x*w and w for every variable.
+    """Per run, version, cell and year, running sums of x*w and w for every variable.
 
     Sums are kept per version, so when a newer version of a run arrives its
     own sums build up beside the older ones; the served result takes each
-    run's newest version.
+    run's newest version. The sums themselves tell which months are in them, so
+    the stream needs no state besides its place in the input.
     """
-    rows = table_stream(spark, tables_dir, "field_monthly")
-    rows = rows.dropDuplicates([*RUN_KEYS, "version", "year", "month", "k", "j", "i"])
-    rows = with_nan_as_null(rows, FIELD_VARIABLES)
-    w = cal.days_in_month("year", "month", "calendar")
-    aggs = []
-    for v in FIELD_VARIABLES:
-        aggs += [F.sum(F.col(v).cast("double") * w).alias(f"{v}__xw"),
-                 F.sum(F.when(F.col(v).isNotNull(), w)).alias(f"{v}__w"),
-                 F.count(v).alias(f"{v}__n")]
-    agg = rows.groupBy(*RUNNING_SUM_KEYS).agg(*aggs)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, batch_id, result_dir)
+        add_months(batch, batch_id, result_dir)
 
-    run_until_caught_up(agg, f"{state_dir}/fields", on_batch)
+    run_until_caught_up(table_stream(spark, tables_dir, "field_monthly"), f"{state_dir}/fields", on_batch, "append")
 
 
 def running_means(sums: DataFrame) -> DataFrame:
     """The served result: each run's newest version, one row per variable and cell."""
     cur = sums.join(run_table(newest_versions(sums)), [*RUN_KEYS, "version"], "left_semi")
+    cur = cur.groupBy(*RUN_KEYS, "k", "j", "i").agg(*[
+        F.sum(f"{v}__{part}").alias(f"{v}__{part}") for v in FIELD_VARIABLES for part in ("xw", "w", "n")])
     long = cur.select(*RUN_KEYS, "k", "j", "i", F.explode(F.array(*[
         F.struct(F.lit(v).alias("variable"),
                  F.try_divide(F.col(f"{v}__xw"), F.col(f"{v}__w")).alias("value"),

@@ -178,6 +178,22 @@ def test_field_stream_replaces_an_older_version(spark, odd_dir, workdir):
     assert ok, msg
 
 
+def test_field_stream_counts_late_and_repeated_months_once(spark, workdir):
+    inbox, state, result = (os.path.join(workdir, name) for name in ("inbox", "state", "result"))
+    os.makedirs(inbox)
+    deliveries = [[(2001, 3), (2001, 3), (2002, 1)], [(2001, 1), (2001, 3)], [(2001, 1), (2001, 2), (2002, 1)]]
+    for n, months in enumerate(deliveries):
+        rows = [("S", "h", "r1", "v1", year, month, 0, 0, 0, "noleap", float(month), None, *[1.0] * 5) for year, month in months]
+        spark.createDataFrame(rows, SCHEMAS["field_monthly"]).coalesce(1).write.parquet(os.path.join(workdir, f"p{n}"))
+        _move_parquet(os.path.join(workdir, f"p{n}"), inbox, f"field_monthly-{n}.parquet")
+        st.field_running_mean_stream(spark, inbox, state, result)
+    got = {r["variable"]: (r["value"], r["n_months"]) for r in
+           st.running_means(st.current_rows(spark, result, st.RUNNING_SUM_KEYS)).collect()}
+    assert got["umo"] == (pytest.approx((31 * 1 + 28 * 2 + 31 * 3 + 31 * 1) / (31 + 28 + 31 + 31)), 4)
+    assert got["vmo"] == (None, 0) and got["so"] == (1.0, 4)
+    assert not os.path.exists(os.path.join(state, "fields", "state"))  # no row is kept to know repeats by
+
+
 def test_catalog_opens_from_a_json_descriptor_naming_a_csv(spark, workdir):
     import json
     # made-up catalog rows for the test, one of them repeated
