@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from oceangrid.functions import calendar as cal
 from oceangrid.functions.labels import with_nan_as_null
-from oceangrid.operators.archive import unpivot_variables
-from oceangrid.operators.products import write_products
+from oceangrid.operators.products import write_columns_as_products
 from oceangrid.plans.sql_fragments import CLEAN_FIELD_CTE, FIELD_VALUES, nan_null
 from oceangrid.session import scratch_dir
 from oceangrid.sources.blocks import blocks_to_cells
@@ -55,13 +54,10 @@ def write_product_job(spark: SparkSession, tables_dir: str, window: str = "2010-
                       rewrite_member: str = "r1i1p1f1") -> DataFrame:
     """Write every run's field rows as products, rewrite one member's products,
     and read the whole folder back: the rewrite must leave the rest untouched."""
-    rows = field_rows(spark, tables_dir).distinct()
-    long = unpivot_variables(rows, [*RUN_KEYS, "year", "month", "k", "j", "i"], FIELD_VARIABLES) \
-        .withColumn("window", F.lit(window))
-    target = scratch_dir(spark, "field-products")
-    write_products(spark, long, target, sort_by=["year", "month", "k", "j", "i"], resume=False)
-    write_products(spark, long.where(F.col("member_id") == rewrite_member), target,
-                   sort_by=["year", "month", "k", "j", "i"], resume=False)
+    rows = field_rows(spark, tables_dir).distinct().withColumn("window", F.lit(window))
+    target, run, step = scratch_dir(spark, "field-products"), [*RUN_KEYS, "window"], ["year", "month", "k", "j", "i"]
+    for part in (rows, rows.where(F.col("member_id") == rewrite_member)):
+        write_columns_as_products(spark, part, target, [*run, *step], FIELD_VARIABLES, run, sort_by=step)
     back = spark.read.parquet(target)
     return back.select(*RUN_KEYS, "window", "variable", "year", "month", "k", "j", "i", "value")
 

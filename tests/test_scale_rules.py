@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from oceangrid.operators import products
 from oceangrid.plans import ensemble_jobs, pipelines, spatial_jobs
 from oceangrid.session import size_shuffles
 from oceangrid.sources.tables import SCHEMAS, read_table
@@ -67,3 +68,19 @@ def test_reading_a_table_sizes_shuffles(spark, workdir):
         assert spark.conf.get(setting) == raised  # never lowered
     finally:
         spark.conf.set(setting, before)
+
+
+def planned_write(monkeypatch, module):
+    """Collects the plans of the products that `module` would write."""
+    plans = []
+    monkeypatch.setattr(module, "write_products", lambda spark, rows, *args, **options: plans.append(
+        spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "extended")))
+    return plans
+
+
+def test_columns_are_shuffled_before_they_are_unpivoted(spark, workdir, monkeypatch):
+    plans = planned_write(monkeypatch, products)
+    wide = spark.createDataFrame([("r", 0, 1.0, 2.0)], "run string, k int, a double, b double")
+    products.write_columns_as_products(spark, wide, workdir, ["run", "k"], ["a", "b"], ["run"])
+    physical = plans[0].split("== Physical Plan ==")[1]
+    assert physical.index("Expand") < physical.index("Exchange")
