@@ -18,7 +18,7 @@ from oceangrid.operators.products import write_products
 from oceangrid.plans.pipelines import field_means_long
 from oceangrid.plans.sql_fragments import DAYS_IN_MONTH_SQL, FIELD_VALUES, nan_null
 from oceangrid.session import scratch_dir
-from oceangrid.sources.fields import FIELD_ROW_KEYS, distinct_per_cell, newest_versions, run_table
+from oceangrid.sources.fields import FIELD_ROW_KEYS, newest_versions, run_table
 from oceangrid.sources.run_index import VERSION_KEYS
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, read_table
 
@@ -38,7 +38,8 @@ def refresh_mean_states(spark: SparkSession, fields: DataFrame, target: str,
     def write(runs: list[Row]) -> None:
         rows = fields.where(is_one_of(runs, VERSION_KEYS)).select(*FIELD_ROW_KEYS, "calendar", *FIELD_VARIABLES)
         cell = [*VERSION_KEYS, "k", "j", "i"]
-        rows = distinct_per_cell(with_nan_as_null(rows, FIELD_VARIABLES), cell, FIELD_ROW_KEYS)
+        # spread by cell first, so that removing copies and taking means share one shuffle of plain rows
+        rows = with_nan_as_null(rows, FIELD_VARIABLES).repartition(*cell).distinct()
         write_products(spark, field_means_long(rows, cell, FIELD_VARIABLES).drop("reduction"), target,
                        keys=[*VERSION_KEYS, "variable"], sort_by=["k", "j", "i"])
 

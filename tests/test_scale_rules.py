@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oceangrid.operators import products
-from oceangrid.plans import ensemble_jobs, pipelines, spatial_jobs
+from oceangrid.plans import ensemble_jobs, pipelines, refresh_jobs, spatial_jobs
 from oceangrid.session import size_shuffles
 from oceangrid.sources.tables import SCHEMAS, read_table
 from oceangrid.streaming.jobs import run_until_caught_up, table_stream
@@ -84,3 +84,11 @@ def test_columns_are_shuffled_before_they_are_unpivoted(spark, workdir, monkeypa
     products.write_columns_as_products(spark, wide, workdir, ["run", "k"], ["a", "b"], ["run"])
     physical = plans[0].split("== Physical Plan ==")[1]
     assert physical.index("Expand") < physical.index("Exchange")
+
+
+def test_refreshed_means_gather_no_rows_of_a_cell(spark, workdir, monkeypatch):
+    plans = planned_write(monkeypatch, refresh_jobs)
+    fields = spark.createDataFrame([("S", "h", "r1", "v1", 2000, 1, 0, 0, 0, "noleap", *[1.0] * 7)], SCHEMAS["field_monthly"])
+    refresh_jobs.refresh_mean_states(spark, fields, workdir)
+    physical = plans[0].split("== Physical Plan ==")[1]
+    assert "collect_set" not in physical and physical.count("Exchange hashpartitioning") == 1
