@@ -70,6 +70,19 @@ def test_reading_a_table_sizes_shuffles(spark, workdir):
         spark.conf.set(setting, before)
 
 
+@pytest.mark.parametrize("setting", ["spark.sql.adaptive.advisoryPartitionSizeInBytes"])
+def test_reading_a_table_keeps_tasks_small(spark, workdir, setting):
+    write(spark, workdir, "density_transport", [("run", 2000, 1, 0, 0, 0, 1.0, None)])
+    before = spark.conf.get(setting)
+    try:
+        for given, kept in (("256MB", str(16 << 20)), ("1m", "1m")):  # never raised
+            spark.conf.set(setting, given)
+            read_table(spark, workdir, "density_transport")
+            assert spark.conf.get(setting) == kept
+    finally:
+        spark.conf.set(setting, before)
+
+
 def planned_write(monkeypatch, module):
     """Collects the plans of the products that `module` would write."""
     plans = []
