@@ -70,7 +70,7 @@ def test_reading_a_table_sizes_shuffles(spark, workdir):
         spark.conf.set(setting, before)
 
 
-@pytest.mark.parametrize("setting", ["spark.sql.adaptive.advisoryPartitionSizeInBytes"])
+@pytest.mark.parametrize("setting", ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"])
 def test_reading_a_table_keeps_tasks_small(spark, workdir, setting):
     write(spark, workdir, "density_transport", [("run", 2000, 1, 0, 0, 0, 1.0, None)])
     before = spark.conf.get(setting)
