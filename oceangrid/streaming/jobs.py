@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from oceangrid.functions import calendar as cal
 from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.operators import audit as au
-from oceangrid.session import checkpoint_dir, scratch_dir
+from oceangrid.session import checkpoint_dir, scratch_dir, size_shuffles
 from oceangrid.sources.fields import newest_versions, run_table
 from oceangrid.sources.run_index import merge_months, month_table, run_index
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, SCHEMAS
@@ -157,6 +157,7 @@ def field_running_mean_stream(spark: SparkSession, tables_dir: str, state_dir: s
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         add_months(batch, batch_id, result_dir)
 
+    size_shuffles(spark, tables_dir)
     run_until_caught_up(table_stream(spark, tables_dir, "field_monthly"), f"{state_dir}/fields", on_batch, "append")
 
 
