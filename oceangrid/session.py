Add up field_running_mean_stream in smaller tasks

Symptom: field_running_mean_stream spilled to disk while it removed copies of field rows.
Evidence: A task got 16 MB of the stored table or more and held its rows unpacked in hash tables. With a 2000 MB heap and 27.9 M rows, 2082 MB spilled, all of it in that stage.
Fix: While the stream runs, a task reads and adds up about 4 MB of the stored table. The session's own settings return afterwards, so later jobs keep their task sizes.
Effect: at 1 GB of input CPU 789 -> 711 s, shuffle 2.52 -> 2.62 GB, spill 2.02 -> 0.00 GB, read 0.86 -> 0.96 GB, longest task 35 -> 5 s, peak JVM execution memory of a task 1221 -> 403 MB; at 6 GB of input CPU 3510 -> 3540 s, shuffle 16.89 -> 19.21 GB, spill 13.04 -> 0.00 GB, read 6.02 -> 6.61 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 1476 -> 822 MB; with hot keys, at 1 GB of input CPU 694 -> 868 s, shuffle 2.52 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.93 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 1254 -> 260 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -88,6 +90,17 @@ def keep_tasks_small(spark: SparkSession, setting: str, most_bytes: int = 16 <<
         spark.conf.set(setting, str(most_bytes))
 
 
+@contextmanager
+def restored_settings(spark: SparkSession, *settings: str) -> Iterator[None]:
+    """Give the session's `settings` their present values again at the end of the block."""
+    before = {setting: spark.conf.get(setting) for setting in settings}
+    try:
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+
+
 def size_shuffles(spark: SparkSession, path: str, target_bytes: int = 16 << 20,
                   minimum: int = 8) -> int:
     """Set the shuffle partition count from the size of the input under `path`.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from oceangrid.functions import calendar as cal
 from oceangrid.functions.labels import with_nan_as_null
 from oceangrid.operators import audit as au
-from oceangrid.session import checkpoint_dir, scratch_dir, size_shuffles
+from oceangrid.session import checkpoint_dir, keep_tasks_small, restored_settings, scratch_dir, size_shuffles
 from oceangrid.sources.fields import newest_versions, run_table
 from oceangrid.sources.run_index import merge_months, month_table, run_index
 from oceangrid.sources.tables import FIELD_VARIABLES, RUN_KEYS, SCHEMAS
@@ -108,6 +108,9 @@ FROM wr WHERE uas IS NOT NULL AND vas IS NOT NULL GROUP BY ALL
 # ---------------------------------------------------------------- field means
 
 RUNNING_SUM_KEYS = [*RUN_KEYS, "version", "k", "j", "i", "year"]
+# Bytes of the stored table for one task. To find copies, a task holds each of its
+# rows unpacked and with its keys, in some fifty times as much memory.
+ADDED_BYTES = 4 << 20
 
 
 def add_months(batch: DataFrame, batch_id: int, target: str) -> None:
@@ -158,7 +161,12 @@ def field_running_mean_stream(spark: SparkSession, tables_dir: str, state_dir: s
         add_months(batch, batch_id, result_dir)
 
     size_shuffles(spark, tables_dir)
-    run_until_caught_up(table_stream(spark, tables_dir, "field_monthly"), f"{state_dir}/fields", on_batch, "append")
+    task_sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    with restored_settings(spark, *task_sizes, "spark.sql.shuffle.partitions"):
+        for setting in task_sizes:
+            keep_tasks_small(spark, setting, ADDED_BYTES)
+        size_shuffles(spark, tables_dir, ADDED_BYTES)
+        run_until_caught_up(table_stream(spark, tables_dir, "field_monthly"), f"{state_dir}/fields", on_batch, "append")
 
 
 def running_means(sums: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from oceangrid.operators import products
 from oceangrid.plans import ensemble_jobs, pipelines, refresh_jobs, spatial_jobs
 from oceangrid.session import size_shuffles
 from oceangrid.sources.tables import SCHEMAS, read_table
+from oceangrid.streaming import jobs as streams
 from oceangrid.streaming.jobs import run_until_caught_up, table_stream
 
 
@@ -83,6 +84,29 @@ def test_reading_a_table_keeps_tasks_small(spark, workdir, setting):
         spark.conf.set(setting, before)
 
 
+def test_running_means_are_added_up_in_small_tasks(spark, workdir, monkeypatch):
+    write(spark, workdir, "field_monthly", [("S", "h", "r1", "v1", 2000, 1, 0, 0, i, "noleap", *[1.0] * 7) for i in range(500)])
+    sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = {s: spark.conf.get(s) for s in [*sizes, "spark.sql.shuffle.partitions"]}
+    seen = []
+    add_months = streams.add_months
+
+    def watched(batch, batch_id, target):
+        seen.append({s: batch.sparkSession.conf.get(s) for s in before})
+        add_months(batch, batch_id, target)
+
+    monkeypatch.setattr(streams, "add_months", watched)
+    monkeypatch.setattr(streams, "ADDED_BYTES", 100)
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        streams.field_running_mean_stream(spark, workdir, f"{workdir}/state", f"{workdir}/result")
+        assert [seen[0][s] for s in sizes] == ["100", "100"] and int(seen[0]["spark.sql.shuffle.partitions"]) > 8
+        assert {s: spark.conf.get(s) for s in sizes} == {s: before[s] for s in sizes}  # later jobs keep their own
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before["spark.sql.shuffle.partitions"])
+
+
 def planned_write(monkeypatch, module):
     """Collects the plans of the products that `module` would write."""
     plans = []
