Sort only text that may recur in op3_suffix_dedup

Symptom: op3_suffix_dedup spent most of its CPU time on suffix arrays.
Evidence: The stage that compares segments took 248 task seconds on 0.51 GB of documents, more than all others together. In a sample of its input, over a third of the bytes only surround a common passage and cannot belong to a repeat.
Fix: The suffix array of some segments is built over the stretches whose 100-byte grams all occur again among them. It still finds the repeated strings, and the results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1079 -> 951 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 104 -> 76 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 11207 -> 7973 s, shuffle 28.52 -> 28.52 GB, spill 0.00 -> 0.00 GB, read 30.20 -> 30.20 GB, longest task 279 -> 155 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 621 -> 492 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -192,21 +192,45 @@ def segment_bodies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_texts(texts, lists, "wanted", 56, "inner").select("doc_id", "text_hash", "text", "wanted").mapInArrow(cut, BODIES)
 
 
+def recurring(joined: np.ndarray, length: int) -> np.ndarray:
+    """Where strings of `length` start all of whose grams occur again; only these can be repeated."""
+    hasher = Hasher(len(joined))
+    sums = hasher.sums(joined)
+    grams = (sums[GRAM:] - sums[:-GRAM]) * hasher.down[:len(joined) - GRAM + 1]
+    _, owner, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    before = np.concatenate([[0], np.cumsum(counts[owner] > 1)])
+    window = length - GRAM + 1
+    found = np.zeros(len(joined), dtype=bool)
+    found[:len(joined) - length + 1] = before[window:] - before[:-window] == window
+    return found
+
+
 def repeated_strings(bodies: list[bytes], length: int) -> list[np.ndarray]:
-    """For each of `bodies`, where strings of `length` bytes start that start elsewhere among them too."""
+    """For each of `bodies`, where strings of `length` bytes start that start elsewhere among them too.
+
+    The suffix array is built over the stretches whose grams recur. The rest of
+    the bytes surround a common passage and differ from body to body.
+    """
     joined = np.concatenate([np.append(np.frombuffer(b, np.uint8).astype(np.int16) + 1, 0) for b in bodies])
     edges = np.cumsum([0] + [len(b) + 1 for b in bodies])
     whole = np.zeros(len(joined), dtype=bool)
     for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
         whole[begin:end - length] = True
-    order = suffix_array(joined.tolist())
-    order = order[whole[order]]
-    strings = np.lib.stride_tricks.sliding_window_view(joined, length)
     repeated = np.zeros(len(joined), dtype=bool)
-    for at in range(0, len(order) - 1, 10_000):
-        part = order[at:at + 10_001]
-        same = (strings[part[:-1]] == strings[part[1:]]).all(axis=1)
-        repeated[part[:-1][same]] = repeated[part[1:][same]] = True
+    if whole.any():
+        whole &= recurring(joined, length)
+    stretches = covered(np.flatnonzero(whole), length)
+    if stretches:
+        places = np.concatenate([np.arange(begin, end + 1) for begin, end in stretches])
+        text = joined[places]
+        text[np.cumsum([end + 1 - begin for begin, end in stretches]) - 1] = 0  # ends each stretch
+        order = places[suffix_array(text.tolist())]
+        order = order[whole[order]]
+        strings = np.lib.stride_tricks.sliding_window_view(joined, length)
+        for at in range(0, len(order) - 1, 10_000):
+            part = order[at:at + 10_001]
+            same = (strings[part[:-1]] == strings[part[1:]]).all(axis=1)
+            repeated[part[:-1][same]] = repeated[part[1:][same]] = True
     return [np.flatnonzero(repeated[b:e]) for b, e in zip(edges[:-1], edges[1:])]
 
 

@@ -48,6 +48,19 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda k: text[k:])
 
 
+def test_only_text_that_may_recur_is_sorted(monkeypatch):
+    """Of a common passage in different surroundings, the surroundings stay out of the suffix array."""
+    sizes = []
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda text: sizes.append(len(text)) or suffix_array(text))
+    shared = words(60, 4).encode()[:250]
+    bodies = [words(60, 50 + k).encode()[:180] + edge + shared + edge for k, edge in enumerate((b"A", b"B", b"C"))]
+    found = suffix_dedup.repeated_strings([*bodies, b"ab" * 110, words(60, 9).encode()[:200]], 200)
+    assert [f.tolist() for f in found] == [[*range(181, 232)]] * 3 + [[*range(21)], []]
+    assert sizes == [3 * 251 + 221]
+    assert [f.tolist() for f in suffix_dedup.repeated_strings([shared, bodies[0][:200]], 200)] == [[], []]
+    assert len(sizes) == 1
+
+
 def test_repeated_passages_are_cut_everywhere(spark, odd):
     shared, loop = words(60, 4), "ab" * 150
     texts = [f"{words(40, 5)} {shared} {words(40, 6)}", f"{words(30, 7)} {shared}", loop, words(90, 8), *ODD]
